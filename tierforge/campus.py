@@ -2,7 +2,7 @@
 
 from tierforge.functions.sql_text import literals
 from tierforge.functions.stages import Stage, select_by_name
-from tierforge.operators.profile import Block, Profile
+from tierforge.operators.profile import Block, Money, Profile
 from tierforge.operators.ranking import RANKING_SUFFIX
 
 # Transaction types as the card system writes them.
@@ -51,7 +51,7 @@ IS_LISTED = f"category IN ({literals(CATEGORIES)})"
 CARD_PROFILE = Profile(
     key="id",
     gate=f"txn_type IS NOT NULL AND {IS_LISTED}",
-    decimals=2,
+    arithmetic=Money(),
     blocks=(
         *[
             Block(f"{english}_pos", f"{IS_PURCHASE} AND category = '{category}'", "amount")
@@ -64,7 +64,7 @@ CARD_PROFILE = Profile(
         Block("of_close_card", f"txn_type = '{CARD_CLOSED}'", "amount", ("num",)),
         Block("of_lost_card", f"txn_type = '{CARD_LOST}'", "amount", ("num",)),
         Block("account_recharge", f"txn_type = '{RECHARGE}'", "amount"),
-        Block("diff_recharge", f"txn_type = '{RECHARGE}'", "diff", ("max", "min", "avg", "sum")),
+        Block("diff_recharge", f"txn_type = '{RECHARGE}'", "diff", ("max", "min", "avg", "sum"), digits=19),
         Block("balance", "true", "balance", ("max", "min", "avg")),
     ),
 )

@@ -2,6 +2,8 @@
 
 # A double holds every whole number below this one.
 EXACT_DOUBLES = 2**53
+BILLION = 10**9
+_MANTISSA = 2**52
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -31,6 +33,23 @@ def exact_mean(total: str, count: str, decimals: int = 2) -> str:
     )
 
 
+def steady_mean(value: str, weight: str) -> str:
+    """An aggregate: the weighted mean of doubles. Whole parts are summed apart, so huge values swamp no fractions."""
+    total = f"sum(rint({value}) * {weight}) + sum(({value} - rint({value})) * {weight})"
+    return ratio(total, f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)")
+
+
+def to_sortable_double(number: str) -> str:
+    """A double of its own, in the same order, for each whole number from 0 to 10^18, for sketches that hold doubles."""
+    return f"(({number}) % {_MANTISSA} + {_MANTISSA}) * pow(4, ({number}) div {_MANTISSA})"
+
+
+def from_sortable_double(code: str) -> str:
+    """The inverse of :func:`to_sortable_double`."""
+    exponent = f"floor((log2({code} / {_MANTISSA}) + 0.5) / 2)"
+    return f"bigint({code} / pow(4, {exponent})) + ({exponent} - 1) * {_MANTISSA}"
+
+
 def minor_units(amount: str, decimals: int = 2) -> str:
     """A decimal as a whole number of its smallest unit, such as cents."""
     return f"bigint(({amount}) * {10**decimals})"
@@ -41,13 +60,22 @@ def major_units(units: str, precision: int, decimals: int = 2) -> str:
     return f"CAST(({units}) * 1E-{decimals}BD AS DECIMAL({precision}, {decimals}))"
 
 
-def wide_sum(units: str) -> str:
-    """The exact sum of 64-bit integers as a decimal.
+def split_sum(units: str) -> tuple[str, str]:
+    """Aggregates that sum 64-bit integers without overflow: one for their billions and one for the rest.
 
-    Two integer sums, of the billions and of the rest, are several times faster than one decimal sum.
+    Together they are several times faster than a sum of decimals.
     """
-    billion = 10**9
-    return f"CAST(sum(({units}) div {billion}) AS DECIMAL(19, 0)) * {billion} + sum(({units}) % {billion})"
+    return f"sum(({units}) div {BILLION})", f"sum(({units}) % {BILLION})"
+
+
+def join_sum(billions: str, rest: str) -> str:
+    """The two parts of a :func:`split_sum` as one decimal."""
+    return f"CAST({billions} AS DECIMAL(19, 0)) * {BILLION} + {rest}"
+
+
+def money_sum(cents: str, precision: int = 28) -> str:
+    """An aggregate: the exact sum of amounts given in cents, as a decimal."""
+    return major_units(join_sum(*split_sum(cents)), precision)
 
 
 def equal_width_bin(value: str, low: int, high: int, bins: int) -> str:

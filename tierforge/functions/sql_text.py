@@ -17,3 +17,8 @@ def literal(value: str | int) -> str:
 def literals(values: Iterable[str | int]) -> str:
     """Comma-separated literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(literal, values))
+
+
+def let(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

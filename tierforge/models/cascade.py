@@ -7,16 +7,16 @@ tier by tier, whether an entity stays here or goes higher, and trains each quest
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.functions.sql_text import literals, quoted
+from tierforge.functions.sql_text import literal, literals, quoted
 from tierforge.functions.stages import Stage, last_stage_reached, routed_tier
-from tierforge.models.forest import BalancedForest, BalancedForestModel, ClassCount, ForestSettings
-from tierforge.session import in_parallel, small_frame
+from tierforge.models.forest import BalancedForest, BalancedForestModel, ClassCount, FittedForest, ForestSettings
+from tierforge.session import checkpoint, in_parallel, small_frame
 from tierforge.sources.tables import StoredTable
 
 
@@ -78,6 +78,23 @@ class CascadeModel(Model):
             }
         )
 
+    def route(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` with ``prediction``, ``last_stage`` and that stage's ``probability``.
+
+        The tiers are those of :meth:`transform` at about half the cost, because each stage scores only the rows
+        that reach it. The stages run straight away, so this is for tables and not for streams.
+        """
+        settled = []
+        for index, (stage, forest) in enumerate(zip(self.stages, self.forests)):
+            needed_later = [name for later in self.stages[index + 1 :] for name in later.inputs]
+            carried = map(quoted, dict.fromkeys([*keep, *needed_later]))
+            scored = checkpoint(forest.transform(rows).selectExpr(*carried, "probabilities[1] AS probability"))
+            tier = f"IF(probability > 0.5, {self.top_tier}, {stage.tier}) AS prediction"
+            here = scored if stage == self.stages[-1] else scored.where("probability <= 0.5")
+            settled.append(here.selectExpr(*map(quoted, keep), tier, f"{literal(stage.name)} AS last_stage", "probability"))
+            rows = scored.where("probability > 0.5").drop("probability")
+        return reduce(DataFrame.union, settled)
+
     def class_counts(self) -> list[tuple[str, int, int, int]]:
         """Stage, label, and the size of that class before and after balancing."""
         return [
@@ -113,7 +130,7 @@ class CascadeStore:
         description = json.loads(self._description.read().first().description)
 
         def load_forest(stage: dict) -> BalancedForestModel:
-            forest = RandomForestClassificationModel.load(f"{self._path}/{stage['folder']}")
+            forest = FittedForest.load(f"{self._path}/{stage['folder']}")
             return BalancedForestModel(stage["inputs"], forest, [ClassCount(*row) for row in stage["class_counts"]])
 
         stages = [Stage(stage["name"], stage["tier"], tuple(stage["inputs"])) for stage in description["stages"]]

@@ -7,7 +7,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +54,26 @@ class MissingClassError(ValueError):
     """The training rows hold no example of some class."""
 
 
+class FittedForest(RandomForestClassificationModel):
+    """MLlib's forest, without the ten seconds that PySpark otherwise spends on wrapping 500 trees one by one.
+
+    PySpark looks for parameters by reading every attribute that is not a plain property, ``trees`` included.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> "FittedForest":
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
+
+class _ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> FittedForest:
+        return FittedForest(java_model)
+
+
 def _feature_vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
     missing = sorted(set(inputs) - set(rows.columns))
     if missing:
@@ -102,7 +126,7 @@ class BalancedForest(Estimator):
             .repartition(_training_tasks(sum(draw.after.values())), self.key)
             .sortWithinPartitions(self.key)
         )
-        learner = RandomForestClassifier(
+        learner = _ForestLearner(
             featuresCol="_features",
             labelCol="_label",
             probabilityCol="_probabilities",
@@ -121,9 +145,7 @@ class BalancedForest(Estimator):
 class BalancedForestModel(Model):
     """Adds ``probabilities``, an array with one entry per class."""
 
-    def __init__(
-        self, inputs: Sequence[str], forest: RandomForestClassificationModel, class_counts: Sequence[ClassCount]
-    ):
+    def __init__(self, inputs: Sequence[str], forest: FittedForest, class_counts: Sequence[ClassCount]):
         super().__init__()
         self.inputs = tuple(inputs)
         self.forest = forest

@@ -1,12 +1,18 @@
-"""Moving between a wide feature table and its cells, so that one shuffle serves all the columns at once."""
+"""Moving between a wide feature table and its cells, so that one shuffle serves all the columns at once.
 
-from collections.abc import Sequence
+The code that Spark generates for a whole stage over a hundred columns is too long for the JVM to compile, and
+loops inside it crawl. The wide side of each step here therefore ends or starts with one array, built by
+``transform``, which Spark keeps out of that code.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from tierforge.functions.sql_text import literals, quoted
+from tierforge.functions.sql_text import let, literals, quoted
+from tierforge.session import checkpoint
 
 # Together these two columns of a cell order and identify its number exactly.
 NUMBER = ["value", "residue"]
@@ -22,25 +28,27 @@ def fill_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*[filled(name, kind) if name in columns else quoted(name) for name, kind in rows.dtypes])
 
 
-def as_array(columns: Sequence[str], kind: str = "double") -> str:
-    """SQL for the columns as one array of the given type."""
-    return f"array({', '.join(f'CAST({quoted(name)} AS {kind})' for name in columns)})"
+def as_array(columns: Sequence[str], kind: str = "double", each: str = "cell") -> str:
+    """SQL for the columns as one array, with the expression ``each`` applied to every ``cell``."""
+    return f"transform(array({', '.join(f'CAST({quoted(name)} AS {kind})' for name in columns)}), cell -> {each})"
 
 
 def as_filled_array(columns: Sequence[str]) -> str:
     """SQL for the columns as one array of doubles, with 0 for null and NaN."""
-    return f"array({', '.join(f'coalesce(nanvl(double({quoted(name)}), 0D), 0D)' for name in columns)})"
+    return as_array(columns, each="coalesce(nanvl(cell, 0D), 0D)")
 
 
-def melt(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], kind: str = "double") -> DataFrame:
-    """One row per row and column: the keys, ``feature`` (the column's index) and ``value``."""
-    return wide.selectExpr(*keys, f"posexplode({as_array(columns, kind)}) AS (feature, value)")
+def melt(wide: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
+    """One row per element of the SQL array ``values``: the keys, ``feature`` (the element's index) and ``value``."""
+    packed = wide.selectExpr(*keys, f"{values} AS _values")
+    return packed.selectExpr(*keys, "posexplode_outer(_values) AS (feature, value)")
 
 
-def exact_cells(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Like :func:`melt`, with a ``residue``: what the double lacks of a decimal or 64-bit integer.
+def exact_cells(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], reused: bool = False) -> DataFrame:
+    """The cells of numeric columns, missing ones as 0, each with the ``residue`` that its double lacks.
 
-    The residue is 0, and costs next to nothing, for numbers of up to 15 digits.
+    The residue is 0, and costs next to nothing, unless a decimal or an integer has more than 15 digits.
+    Cells that will be ``reused`` are checkpointed while they are still packed.
     """
     types = {field.name: field.dataType for field in wide.schema}
     decimals = max([types[name].scale for name in columns if isinstance(types[name], DecimalType)], default=0)
@@ -49,20 +57,29 @@ def exact_cells(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         f"CAST({quoted(name) if isinstance(types[name], (DecimalType, LongType)) else 'NULL'} AS {exact_type})"
         for name in columns
     )
+    residue = f"coalesce(bigint((cell - CAST(double(cell) AS {exact_type})) * {10**decimals}), 0L)"
     has_long_number = f"greatest(array_max(_values), -array_min(_values)) >= 1E{15 - decimals}"
-    residue = f"(_exact[feature] - try_cast(value AS {exact_type})) * {10**decimals}"
+    residues = f"IF({has_long_number}, transform(array({exact}), cell -> {residue}), NULL)"
+    both = let("_values", as_filled_array(columns), f"struct(_values AS values, {residues} AS residues)")
+    packed = wide.selectExpr(*keys, f"{both} AS _packed").select(*keys, "_packed.*")
     return (
-        wide.selectExpr("*", f"{as_array(columns)} AS _values")
-        .selectExpr(*keys, "_values", f"IF({has_long_number}, array({exact}), NULL) AS _exact")
-        .selectExpr(*keys, "_exact", "posexplode_outer(_values) AS (feature, value)")
-        .selectExpr(*keys, "feature", "value", f"IF(_exact IS NULL, 0L, coalesce(bigint({residue}), 0L)) AS residue")
+        (checkpoint(packed) if reused else packed)
+        .selectExpr(*keys, "residues", "posexplode_outer(values) AS (feature, value)")
+        .selectExpr(*keys, "feature", "value", "coalesce(residues[feature], 0L) AS residue")
     )
 
 
-def widen(cells: DataFrame, key: str, value: str, names: Sequence[str]) -> DataFrame:
-    """The inverse of :func:`melt`. Every key has exactly one cell per name, which bounds the collected list."""
-    gathered = cells.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct(feature, {value}))).{value} AS _row"))
-    return gathered.selectExpr(key, *[f"_row[{index}] AS {quoted(name)}" for index, name in enumerate(names)])
+def gathered(index: str, value: str, size: int) -> str:
+    """An aggregate: an array of ``size`` values, each at its index. A group has at most one row per index."""
+    by_index = f"map_from_entries(collect_list(({index}, {value})))"
+    return let("found", by_index, f"transform(sequence(0, {size - 1}), at -> found[at])")
+
+
+def widen(cells: DataFrame, key: str, value: str, defaults: Mapping[str, int]) -> DataFrame:
+    """The inverse of :func:`melt`. ``defaults`` names the columns in order, each with its value for absent cells."""
+    rows = cells.groupBy(key).agg(F.expr(f"{gathered('feature', value, len(defaults))} AS _row"))
+    columns = [f"coalesce(_row[{at}], {default}) AS {quoted(name)}" for at, (name, default) in enumerate(defaults.items())]
+    return rows.selectExpr(key, *columns)
 
 
 def name_features(cells: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -30,9 +30,7 @@ def with_month(transactions: DataFrame) -> DataFrame:
     return transactions.selectExpr("*", MONTH)
 
 
-def unseen_transactions(
-    offered: DataFrame, history: DataFrame, earliest: Sequence[str] = (), broadcast_hashes: int = BROADCAST_HASHES
-) -> DataFrame:
+def unseen_transactions(offered: DataFrame, history: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
     """The distinct offered rows that have an id and are not in the history.
 
     ``history`` has the column of :func:`with_month`, and only the months that are offered are read from it.
@@ -42,7 +40,7 @@ def unseen_transactions(
     columns = [name for name in offered.columns if name not in earliest]
     per_month = dict(with_month(offered).groupBy("month").count().collect())
     history = history.where(F.col("month").isin(list(per_month))).select(*columns)
-    if sum(per_month.values()) <= broadcast_hashes:
+    if sum(per_month.values()) <= BROADCAST_HASHES:
         hashes = offered.select(F.xxhash64(*columns).alias("_hash"))
         history = history.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
     # Grouping compares whole rows, treats nulls as equal and folds any mass of copies on the map side.

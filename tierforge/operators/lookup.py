@@ -1,38 +1,40 @@
-"""A left join onto a table of distinct values that stays even however common some values are."""
+"""Joins onto summary tables that stay even however common some keys are, and broadcast only what was measured."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup rows are a few numbers wide, so this many make a broadcast of some tens of megabytes.
+from tierforge.session import checkpoint
+
+# Summary rows are a few numbers wide, so this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str, read_twice: bool = False) -> DataFrame:
     """Add the other columns of ``table`` to the rows that match it; the rest get nulls.
 
-    ``table`` is stored or checkpointed and has one row per key, whose ``frequency`` says how many of the rows
-    have that key. A small table is broadcast whole. Of a large one only the common keys are, and the shuffle
-    that finds the rare ones sees no key with more than ``1 / broadcast_rows`` of the rows.
+    ``table`` is cheap to read again and has one row per key, whose ``frequency`` says how many of the rows have
+    that key. A small table is broadcast whole. Of a large one only the common keys are, and the shuffle that
+    finds the rare ones sees no key with more than ``1 / BROADCAST_ROWS`` of the rows. With ``read_twice``, for
+    rows that are cheap to read too, those with common keys stay out of that shuffle altogether.
     """
     on = list(on)
     found = [name for name in table.columns if name not in (*on, frequency)]
     n_keys, n_rows = table.agg(F.count("*"), F.sum(frequency)).first()
-    if n_keys <= broadcast_rows:
+    if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.drop(frequency)), on, "left").select(*rows.columns, *found)
 
-    # Fewer than broadcast_rows keys can each hold more than that share of the rows.
-    is_common = F.col(frequency) > n_rows / broadcast_rows
+    # Fewer than BROADCAST_ROWS keys can each hold more than that share of the rows.
+    is_common = F.col(frequency) > n_rows / BROADCAST_ROWS
     common = table.where(is_common).select(*on, F.struct(*found).alias("_common"))
-    rare = table.where(~is_common).select(*on, F.expr("0L AS _salt"), F.struct(*found).alias("_rare"))
-    # Rows that the second join can tell nothing are scattered by their content, the same way on every retry.
+    # Without the checkpoint the optimizer would fold the constant salt away.
+    rare = checkpoint(table.where(~is_common).select(*on, F.expr("0L AS _salt"), F.struct(*found).alias("_rare")))
+    tried = rows.join(F.broadcast(common), on, "left")
     settled = F.expr(" OR ".join(["_common IS NOT NULL", *[f"{name} IS NULL" for name in on]]))
-    return (
-        rows.join(F.broadcast(common), on, "left")
-        .withColumn("_salt", F.when(settled, F.xxhash64(*rows.columns)).otherwise(0))
-        .join(rare, [*on, "_salt"], "left")
-        .select(*rows.columns, *[F.expr(f"coalesce(_common, _rare).{name} AS {name}") for name in found])
-    )
+    # Settled rows that do go through the shuffle are scattered by their content, the same way on every retry.
+    salted = tried.withColumn("_salt", F.when(settled, F.xxhash64(*rows.columns)).otherwise(0))
+    joined = (salted.where(~settled) if read_twice else salted).join(rare.hint("merge"), [*on, "_salt"], "left")
+    if read_twice:
+        joined = joined.unionByName(tried.where(settled), allowMissingColumns=True)
+    return joined.select(*rows.columns, *[F.expr(f"coalesce(_common, _rare).{name} AS {name}") for name in found])

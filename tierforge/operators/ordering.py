@@ -9,9 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierforge.operators.lookup import lookup
 from tierforge.session import checkpoint
 
 
+def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The rows in sorted slices, with their ``_slice``, their ``_group`` and a ``_row`` that counts up in a slice."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    # A struct makes null a group like any other in joins.
+    group = F.struct(*by) if by else F.lit(0)
+    # Slice borders come from a sample, so they are fixed in a checkpoint before anything is derived from them.
+    return checkpoint(
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_group": group, "_row": F.monotonically_increasing_id()})
+    )
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], weights: Sequence[str]
 ) -> DataFrame:
@@ -20,12 +32,7 @@ def running_totals(
     ``order`` must tell the rows of a group apart: count repeated values first, or end it with a key.
     That is also what keeps the slices even when one value is very common.
     """
-    # Slice borders come from a sample, so they are fixed in a checkpoint before they are used twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
-    )
+    sliced = _sliced(rows, by, order)
     # Only groups that cross a border carry anything, and each border cuts one group: two rows per slice at most.
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
@@ -61,8 +68,15 @@ def with_position(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1 along ``order``, which must tell them apart."""
-    numbered = running_totals(rows.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return numbered.select(*rows.columns, F.expr("_row_before + 1").alias(name))
+    sliced = _sliced(rows, by, order)
+    # The window sees one row per slice that the group reaches into.
+    shifts = (
+        sliced.groupBy("_slice", "_group")
+        .agg(F.expr("count(*) AS _size"), F.expr("max(_row) AS _last"))
+        .selectExpr("* EXCEPT (_last)", "sum(_size) OVER (PARTITION BY _group ORDER BY _slice) - _last AS _shift")
+    )
+    numbered = lookup(sliced, checkpoint(shifts), ["_slice", "_group"], "_size")
+    return numbered.select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
 def exact_median(counts: DataFrame, by: Sequence[str], value: str, weight: str, *others: Column) -> DataFrame:

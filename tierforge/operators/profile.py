@@ -11,25 +11,74 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.arithmetic import exact_mean, major_units, minor_units, ratio, wide_sum
-from tierforge.functions.sql_text import literal, literals, quoted
+from tierforge.functions.arithmetic import exact_mean, join_sum, major_units, minor_units, ratio, split_sum
+from tierforge.functions.sql_text import literal, quoted
+from tierforge.operators.cells import gathered, melt
 
 STATISTICS = ("max", "min", "avg", "sum", "num")
 
 # How two totals of the same entity and block combine.
-_MERGE = {"qualifies": "bool_or", "max": "max", "min": "min", "sum": "sum", "num": "sum"}
+_MERGE = {"qualifies": "bool_or", "max": "max", "min": "min", "sum": "sum", "billions": "sum", "num": "sum"}
 # Holds the rows that are in no block, so that they can still pass the gate.
 _NO_BLOCK = -1
+_MASK_BITS = 63
+
+
+class Doubles:
+    """The arithmetic of floating-point measures, as SQL expressions."""
+
+    def prepare(self, measure: str) -> str:
+        return f"double({measure})"
+
+    def totals(self, value: str) -> str:
+        return f"struct(max({value}) AS max, min({value}) AS min, sum({value}) AS sum, count({value}) AS num)"
+
+    def whole_sum(self) -> str:
+        return "sum"
+
+    def mean(self, total: str, count: str) -> str:
+        return ratio(total, count)
+
+    def restore(self, value: str, digits: int) -> str:
+        return value
+
+
+@dataclass(frozen=True)
+class Money:
+    """The exact arithmetic of decimal measures: whole cents in 64-bit integers while rows are many."""
+
+    decimals: int = 2
+
+    def prepare(self, measure: str) -> str:
+        return minor_units(measure, self.decimals)
+
+    def totals(self, value: str) -> str:
+        billions, rest = split_sum(value)
+        extremes = f"max({value}) AS max, min({value}) AS min"
+        return f"struct({extremes}, {billions} AS billions, {rest} AS sum, count({value}) AS num)"
+
+    def whole_sum(self) -> str:
+        return major_units(join_sum("billions", "sum"), 29, self.decimals)
+
+    def mean(self, total: str, count: str) -> str:
+        return exact_mean(total, count, self.decimals)
+
+    def restore(self, value: str, digits: int) -> str:
+        return major_units(value, digits, self.decimals)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Statistics of the SQL expression ``measure`` over the rows that meet the SQL condition ``where``."""
+    """Statistics of the SQL expression ``measure`` over the rows that meet the SQL condition ``where``.
+
+    ``digits`` is the precision of a measure that is money.
+    """
 
     name: str
     where: str
     measure: str
     statistics: tuple[str, ...] = STATISTICS
+    digits: int = 18
 
     def column(self, statistic: str) -> str:
         return f"{statistic}_{self.name}"
@@ -37,15 +86,12 @@ class Block:
 
 @dataclass(frozen=True)
 class Profile:
-    """What to compute per ``key``. Only entities with a row that meets the SQL condition ``gate`` get a profile.
-
-    ``decimals`` is the scale of measures that are exact decimals of up to 18 digits, or None for doubles.
-    """
+    """What to compute per ``key``. Only entities with a row that meets the SQL condition ``gate`` get a profile."""
 
     key: str
     blocks: tuple[Block, ...]
     gate: str = "true"
-    decimals: int | None = None
+    arithmetic: Doubles | Money = Doubles()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -61,90 +107,97 @@ def entity_profile(rows: DataFrame, profile: Profile) -> DataFrame:
 
 
 def block_totals(rows: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
-    """Mergeable totals per entity, ``by`` columns and block index, also of entities that do not pass the gate."""
-    memberships = [f"IF({block.where}, {index}, NULL)" for index, block in enumerate(profile.blocks)]
-    in_any = " OR ".join(f"({block.where})" for block in profile.blocks)
-    memberships.append(f"IF({in_any}, NULL, {_NO_BLOCK})")
-
-    if profile.decimals is None:
-        measures = [block.measure for block in profile.blocks]
-        totals = {"max": "max(_measure)", "min": "min(_measure)", "sum": "sum(_measure)"}
-    else:
-        measures = [minor_units(block.measure, profile.decimals) for block in profile.blocks]
-        totals = {
-            "max": major_units("max(_measure)", 19, profile.decimals),
-            "min": major_units("min(_measure)", 19, profile.decimals),
-            "sum": major_units(wide_sum("_measure"), 29, profile.decimals),
-        }
-    branches = " ".join(
-        f"WHEN block IN ({literals(index for index, used in enumerate(measures) if used == measure)}) THEN {measure}"
-        for measure in dict.fromkeys(measures)
-    )
+    """Mergeable totals per entity, ``by`` columns and block index, also of entities that do not pass the gate.
+
+    A row is in several blocks. Instead of being repeated for each, it is grouped by a bit mask of the conditions
+    that it meets, and only the totals of those groups are handed out to their blocks.
+    """
+    conditions = [*[block.where for block in profile.blocks], profile.gate]
+    masks = {
+        f"_mask{word}": " + ".join(f"IF({condition}, {2**bit}L, 0L)" for bit, condition in enumerate(chunk))
+        for word, chunk in enumerate(conditions[at : at + _MASK_BITS] for at in range(0, len(conditions), _MASK_BITS))
+    }
+    *in_block, passes_gate = [f"bit_get(_mask{at // _MASK_BITS}, {at % _MASK_BITS}) = 1" for at in range(len(conditions))]
+    memberships = [f"IF({is_member}, {index}, NULL)" for index, is_member in enumerate(in_block)]
+    memberships.append(f"IF({' OR '.join(in_block)}, NULL, {_NO_BLOCK})")
+
+    measures = {measure: f"_measure{at}" for at, measure in enumerate(dict.fromkeys(b.measure for b in profile.blocks))}
+    of_block = " ".join(f"WHEN {index} THEN {measures[block.measure]}" for index, block in enumerate(profile.blocks))
     keys = [profile.key, *by]
-    return (
-        rows.selectExpr("*", f"({profile.gate}) IS TRUE AS _qualifies")
+    per_mask = (
+        rows.selectExpr(
+            *keys,
+            *[f"{mask} AS {name}" for name, mask in masks.items()],
+            *[f"{profile.arithmetic.prepare(measure)} AS {name}" for measure, name in measures.items()],
+        )
+        .groupBy(*keys, *masks)
+        .agg(*[F.expr(f"{profile.arithmetic.totals(name)} AS {name}") for name in measures.values()])
+    )
+    handed_out = (
+        per_mask.repartition(profile.key)
         .selectExpr("*", f"explode(array({', '.join(memberships)})) AS block")
         .where("block IS NOT NULL")
-        .selectExpr(*keys, "block", "_qualifies", f"CASE {branches} END AS _measure")
-        .groupBy(*keys, "block")
-        .agg(
-            F.expr("bool_or(_qualifies) AS qualifies"),
-            *[F.expr(f"{total} AS {name}") for name, total in totals.items()],
-            F.expr("count(_measure) AS num"),
-        )
+        .selectExpr(*keys, "block", f"{passes_gate} AS qualifies", f"CASE block {of_block} END AS totals")
+        .select(*keys, "block", "qualifies", "totals.*")
     )
+    return _combine(handed_out, [*keys, "block"])
+
+
+def _merges(totals: DataFrame) -> dict[str, str]:
+    return {name: f"{_MERGE[name]}({name})" for name in totals.columns if name in _MERGE}
+
+
+def _combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return totals.groupBy(*keys).agg(*[F.expr(f"{merge} AS {name}") for name, merge in _merges(totals).items()])
 
 
 def merge_totals(totals: DataFrame, profile: Profile) -> DataFrame:
     """Combine the :func:`block_totals` of loads that share no rows."""
-    types = dict(totals.dtypes)
-    merged = [F.expr(f"CAST({merge}({name}) AS {types[name]}) AS {name}") for name, merge in _MERGE.items()]
     # An entity has one row per load and block, and finishing the profile reuses this partitioning.
-    return totals.repartition(profile.key).groupBy(profile.key, "block").agg(*merged)
+    return _combine(totals.repartition(profile.key), [profile.key, "block"])
 
 
 def accumulate_totals(totals: DataFrame, profile: Profile, period: str, last_period: int) -> DataFrame:
     """Turn totals per numbered period into totals up to each period, from a block's first to ``last_period``."""
-    types = dict(totals.dtypes)
     in_order = f"PARTITION BY {profile.key}, block ORDER BY {period}"
-    running = [
-        f"CAST({merge}({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {types[name]}) AS {name}"
-        for name, merge in _MERGE.items()
-    ]
+    merges = _merges(totals)
+    running = [f"{merge} OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name, merge in merges.items()]
     valid_until = f"coalesce(lead({period}) OVER ({in_order}) - 1, {last_period}) AS _until"
-    # An entity has one row per period and block, and finishing the profile reuses this partitioning.
-    return (
-        totals.repartition(profile.key)
-        .selectExpr(profile.key, "block", period, valid_until, *running)
-        .selectExpr(profile.key, "block", f"explode(sequence({period}, _until)) AS {period}", *_MERGE)
+    return totals.selectExpr(profile.key, "block", period, valid_until, *running).selectExpr(
+        profile.key, "block", f"explode(sequence({period}, _until)) AS {period}", *merges
     )
 
 
 def finish_profile(totals: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
     """Apply the gate to totals and spread them into one column per feature."""
-    mean = ratio("sum", "num") if profile.decimals is None else exact_mean("sum", "num", profile.decimals)
-    keys = [*by, profile.key]
-    gathered = totals.groupBy(*keys).agg(
-        F.expr("bool_or(qualifies) AS qualifies"),
-        F.expr(f"map_from_entries(collect_list((block, struct(max, min, {mean} AS avg, sum, num)))) AS blocks"),
+    keys, arithmetic = [*by, profile.key], profile.arithmetic
+    statistics = f"struct(max, min, {arithmetic.mean('sum', 'num')} AS avg, sum, num)"
+    entities = (
+        totals.withColumn("sum", F.expr(arithmetic.whole_sum()))
+        .groupBy(*keys)
+        .agg(
+            F.expr("bool_or(qualifies) AS qualifies"),
+            F.expr(f"{gathered('block', statistics, len(profile.blocks))} AS blocks"),
+        )
     )
-    features = [
-        f"blocks[{index}].{statistic} AS {quoted(block.column(statistic))}"
-        for index, block in enumerate(profile.blocks)
-        for statistic in block.statistics
-    ]
-    return gathered.where("qualifies").selectExpr(*keys, *features)
+
+    def feature(index: int, block: Block, statistic: str) -> str:
+        value = f"blocks[{index}].{statistic}"
+        if statistic in ("max", "min"):
+            value = arithmetic.restore(value, block.digits)
+        return f"{value} AS {quoted(block.column(statistic))}"
+
+    features = [feature(index, block, name) for index, block in enumerate(profile.blocks) for name in block.statistics]
+    return entities.where("qualifies").selectExpr(*keys, *features)
 
 
 def profile_by_block(wide: DataFrame, profile: Profile) -> DataFrame:
     """A profile with one row per entity and ``feature_group``, and a column ``<statistic>_value`` per statistic."""
-    fields = ", ".join(
-        ", ".join(
-            [literal(block.name)]
-            + [quoted(block.column(name)) if name in block.statistics else "NULL" for name in STATISTICS]
-        )
-        for block in profile.blocks
-    )
-    names = ", ".join(["feature_group", *[f"{name}_value" for name in STATISTICS]])
+
+    def row_of(block: Block) -> str:
+        values = [f"{quoted(block.column(s)) if s in block.statistics else 'NULL'} AS {s}_value" for s in STATISTICS]
+        return f"struct({literal(block.name)} AS feature_group, {', '.join(values)})"
+
     others = [name for name in wide.columns if name not in profile.columns]
-    return wide.selectExpr(*others, f"stack({len(profile.blocks)}, {fields}) AS ({names})")
+    blocks = f"transform(array({', '.join(map(row_of, profile.blocks))}), block -> block)"
+    return melt(wide, others, blocks).select(*others, "value.*")

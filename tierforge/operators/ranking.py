@@ -20,8 +20,8 @@ def value_ranks(rows: DataFrame, by: Sequence[str], value: Sequence[str], name:
 
 
 def with_dense_rank(rows: DataFrame, by: Sequence[str], value: Sequence[str], name: str = "ranking") -> DataFrame:
-    """Add the dense rank of the value within its group. ``rows`` is read twice; nulls get no rank."""
-    return lookup(rows, checkpoint(value_ranks(rows, by, value, name)), [*by, *value], "n_rows")
+    """Add the dense rank of the value within its group. ``rows`` is cheap to read again; nulls get no rank."""
+    return lookup(rows, value_ranks(rows, by, value, name), [*by, *value], "n_rows", read_twice=True)
 
 
 def with_column_ranks(rows: DataFrame, columns: Sequence[str], values_from: DataFrame | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def with_column_ranks(rows: DataFrame, columns: Sequence[str], values_from: Data
     source = rows if values_from is None else values_from
 
     def ranks_of(column: str) -> DataFrame:
-        return checkpoint(value_ranks(source, [], [column], column + RANKING_SUFFIX))
+        return value_ranks(source, [], [column], column + RANKING_SUFFIX)
 
     for column, ranks in zip(columns, in_parallel(rows.sparkSession, ranks_of, columns)):
         rows = lookup(rows, ranks, [column], "n_rows")
@@ -41,9 +41,18 @@ def with_column_ranks(rows: DataFrame, columns: Sequence[str], values_from: Data
 
 
 def rank_features(wide: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The key and ``<column>_ranking`` for many numeric columns, in as many shuffles as one column takes."""
-    ranked = with_dense_rank(exact_cells(wide, [key], columns), ["feature"], NUMBER)
-    return widen(ranked, key, "ranking", [name + RANKING_SUFFIX for name in columns])
+    """The key and ``<column>_ranking`` for many numeric columns, in as many shuffles as one column takes.
+
+    ``wide`` has one row per key. Missing values count as 0.
+    """
+    cells = exact_cells(wide, [key], columns, reused=True)
+    ranks = value_ranks(cells, ["feature"], NUMBER)
+    # Half of all cells are 0 and take their feature's default. The first feature keeps every key in the result.
+    rank_of_zero = dict(ranks.where("value = 0").select("feature", "ranking").collect())
+    needed = "value != 0 OR feature = 0"
+    ranked = lookup(cells.where(needed), ranks.where(needed), ["feature", *NUMBER], "n_rows", read_twice=True)
+    defaults = {name + RANKING_SUFFIX: rank_of_zero.get(index, 1) for index, name in enumerate(columns)}
+    return widen(ranked, key, "ranking", defaults)
 
 
 def rank_against(cells: DataFrame, frozen: DataFrame) -> DataFrame:
@@ -59,4 +68,4 @@ def rank_against(cells: DataFrame, frozen: DataFrame) -> DataFrame:
         .where("n_rows > 0")
         .selectExpr(*number, "n_rows", "known_before + 1 AS frozen_rank", "known = 1 AS seen")
     )
-    return lookup(cells, checkpoint(ranks), number, "n_rows")
+    return lookup(cells, checkpoint(ranks), number, "n_rows", read_twice=True)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.arithmetic import equal_width_bin, ratio
+from tierforge.operators.lookup import lookup
+from tierforge.session import checkpoint
 
 
 def with_ratio_to_group_max(rows: DataFrame, group: str, value: str, max_name: str, ratio_name: str) -> DataFrame:
     """Add the group's largest value and the row's ratio to it. Rows without a group get nulls.
 
-    This is a join and not a window, so no task has to hold a whole group: Spark broadcasts the maxima once it
-    has measured them as small, and otherwise splits the partition of a large group.
+    The maxima are looked up instead of taken over a window, so no task has to hold a whole group.
+    ``rows`` is read twice.
     """
-    maxima = rows.groupBy(group).agg(F.max(value).alias(max_name))
-    return rows.join(maxima, group, "left").select(
-        *rows.columns, max_name, F.expr(ratio(value, max_name)).alias(ratio_name)
-    )
+    maxima = checkpoint(rows.groupBy(group).agg(F.max(value).alias(max_name), F.expr("count(*) AS _size")))
+    return lookup(rows, maxima, [group], "_size").withColumn(ratio_name, F.expr(ratio(value, max_name)))
 
 
 def value_range(rows: DataFrame, value: str) -> tuple[int, int]:

@@ -8,8 +8,8 @@ from tierforge.functions.arithmetic import ratio
 from tierforge.functions.sql_text import literal, literals
 from tierforge.operators.ledger import clean_ledger
 from tierforge.operators.sketches import heavy_values
-from tierforge.plans.store import read_scores, read_students
 from tierforge.sources.inputs import read_input
+from tierforge.sources.students import read_scores, read_students
 
 
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import BASE_FEATURES, BIN_COUNTS, RANKING_FEATURES, STAGES
-from tierforge.functions.arithmetic import ratio
+from tierforge.functions.arithmetic import ratio, steady_mean
 from tierforge.functions.sql_text import literal, literals
-from tierforge.operators.cells import NUMBER, as_array, every_feature, exact_cells, melt, name_features
+from tierforge.operators.cells import NUMBER, as_array, as_filled_array, every_feature, exact_cells, melt, name_features
 from tierforge.operators.metrics import pair_share
 from tierforge.operators.ordering import running_totals
 from tierforge.operators.scaling import value_range, with_bin_rows
 from tierforge.operators.sketches import feature_quantiles, with_percentile
-from tierforge.plans.store import FeatureStore, read_students
+from tierforge.plans.store import FeatureStore
 from tierforge.session import checkpoint, small_frame
+from tierforge.sources.students import read_students
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def _mean_of(weight: str) -> str:
     """An aggregate over a feature's distinct values: their mean, each counted ``weight`` times."""
-    return ratio(f"sum(value * {weight})", f"sum({weight})")
+    return steady_mean("value", weight)
 
 
 def id_bin_tier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def feature_stage_separation(spark: SparkSession, data_dir: str, work_dir: str |
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Seven quantiles of every base feature, each at most 0.05% of the students from its true position."""
-    cells = melt(FeatureStore.open(spark, data_dir, work_dir).base(), [], BASE_FEATURES)
+    cells = melt(FeatureStore.open(spark, data_dir, work_dir).base(), [], as_filled_array(BASE_FEATURES))
     quantiles = feature_quantiles(cells, [percent / 100 for percent in PERCENTS], error=0.0005)
     return (
         every_feature(spark, quantiles, BASE_FEATURES)
@@ -99,8 +100,9 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str, work_dir: str |
 
 def feature_ranks_approx(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each student's percentile for every base feature to within 0.01: a stand-in for ranks that sorts nothing."""
-    base = checkpoint(FeatureStore.open(spark, data_dir, work_dir).base())
-    placed = with_percentile(melt(base, ["id"], BASE_FEATURES), error=0.01)
+    base = FeatureStore.open(spark, data_dir, work_dir).base()
+    packed = checkpoint(base.selectExpr("id", f"{as_filled_array(BASE_FEATURES)} AS features"))
+    placed = with_percentile(melt(packed, ["id"], "features"), error=0.01)
     return name_features(placed.drop("value"), BASE_FEATURES)
 
 
@@ -114,7 +116,8 @@ def correlated_feature_pruning(
     names = sorted(RANKING_FEATURES)
     ranks = FeatureStore.open(spark, data_dir, work_dir).ranking()
     # Ranks run from 1, so a column varies exactly if it goes above that.
-    varying = {index for (index,) in melt(ranks, [], names).where("value > 1").select("feature").distinct().collect()}
+    above_one = melt(ranks, [], as_array(names)).where("value > 1")
+    varying = {index for (index,) in above_one.select("feature").distinct().collect()}
     correlations = np.empty(0)
     if len(varying) > 1:
         vectors = ranks.select(array_to_vector(F.expr(as_array(names))).alias("ranks"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact feature diagnostics."""
 
-from tierforge.plans.store_sql import BASE_CELLS, ID_BINS, STAGE_TIERS
+from tierforge.plans.store_sql import BASE_CELLS, ID_BINS, MEAN_VALUE, STAGE_TIERS
 
 ID_BIN_TIER_RATES = f"""
 SELECT n_bins, bin, count(*) AS n_students, count(money) AS n_labelled, count(*) FILTER (money > 0) AS n_paid,
@@ -15,7 +15,7 @@ shares AS (
               - sum(test) OVER up_to / nullif(sum(test) OVER everyone, 0) AS gap
     FROM {BASE_CELLS} JOIN sides USING (id)
     WINDOW everyone AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
-SELECT feature, avg(value) FILTER (train = 1) AS mean_train, avg(value) FILTER (test = 1) AS mean_test,
+SELECT feature, {MEAN_VALUE} FILTER (train = 1) AS mean_train, {MEAN_VALUE} FILTER (test = 1) AS mean_test,
        avg((value = 0)::INT) FILTER (train = 1) AS zero_share_train,
        avg((value = 0)::INT) FILTER (test = 1) AS zero_share_test, max(abs(gap)) AS max_gap
 FROM shares GROUP BY feature
@@ -28,7 +28,7 @@ WITH ranked AS (
            rank() OVER (PARTITION BY stage, feature ORDER BY value)
            + (count(*) OVER (PARTITION BY stage, feature, value) - 1) / 2 AS mid_rank
     FROM {BASE_CELLS} JOIN subsidy_train USING (id) JOIN {STAGE_TIERS} ON money >= tier)
-SELECT stage, feature, avg(value) FILTER (label = 0) AS mean_lower, avg(value) FILTER (label = 1) AS mean_higher,
+SELECT stage, feature, {MEAN_VALUE} FILTER (label = 0) AS mean_lower, {MEAN_VALUE} FILTER (label = 1) AS mean_higher,
        (sum(mid_rank * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc
 FROM ranked GROUP BY ALL
 """

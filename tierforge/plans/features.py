@@ -15,23 +15,17 @@ from tierforge.campus import (
     MATRIX_FEATURES,
     RANKING_FEATURES,
 )
+from tierforge.functions.arithmetic import steady_mean
 from tierforge.functions.sql_text import literal
-from tierforge.operators.cells import NUMBER, every_feature, exact_cells, melt, name_features
+from tierforge.operators.cells import NUMBER, as_array, every_feature, exact_cells, melt, name_features
 from tierforge.operators.ledger import clean_ledger
 from tierforge.operators.profile import STATISTICS, accumulate_totals, block_totals, finish_profile, profile_by_block
 from tierforge.operators.ranking import rank_against, value_ranks
-from tierforge.plans.store import (
-    FeatureStore,
-    card_features,
-    feature_table,
-    id_features,
-    read_scores,
-    read_students,
-    score_features,
-)
-from tierforge.session import checkpoint, work_folder
+from tierforge.plans.store import FeatureStore, card_features, feature_table, id_features, score_features
+from tierforge.session import work_folder
 from tierforge.sources.csv_tables import read_csv_table, write_csv_table
 from tierforge.sources.inputs import read_input
+from tierforge.sources.students import read_scores, read_students
 
 
 def feature_store_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,14 +34,14 @@ def feature_store_build(spark: SparkSession, data_dir: str, work_dir: str | None
     def manifest(family: str, table: DataFrame) -> DataFrame:
         columns = FEATURE_FAMILIES[family]
         summary = (
-            melt(table, [], columns)
+            melt(table, [], as_array(columns))
             .groupBy("feature")
             .agg(
                 F.expr("count(*) AS n_rows"),
                 F.expr("count(value) AS n_filled"),
                 F.expr("min(value) AS min_value"),
                 F.expr("max(value) AS max_value"),
-                F.expr("avg(value) AS mean_value"),
+                F.expr(f"{steady_mean('value', '1')} AS mean_value"),
             )
         )
         return every_feature(spark, summary, columns).selectExpr(f"{literal(family)} AS feature_table", "*")
@@ -75,14 +69,14 @@ def id_features_build(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def ranking_features_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every listed student's dense rank for each base feature, and return one row per rank."""
-    ranks = melt(FeatureStore.open(spark, data_dir, work_dir).ranking(), ["id"], RANKING_FEATURES, "bigint")
+    ranks = melt(FeatureStore.open(spark, data_dir, work_dir).ranking(), ["id"], as_array(RANKING_FEATURES, "bigint"))
     return name_features(ranks, BASE_FEATURES).withColumnRenamed("value", "ranking")
 
 
 def feature_matrix_assemble(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the 189-feature matrix that the models read, and return one row per cell."""
     matrix = FeatureStore.open(spark, data_dir, work_dir).matrix()
-    return name_features(melt(matrix, ["split", "id", "money"], MATRIX_FEATURES), MATRIX_FEATURES)
+    return name_features(melt(matrix, ["split", "id", "money"], as_array(MATRIX_FEATURES)), MATRIX_FEATURES)
 
 
 def feature_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -96,7 +90,7 @@ def feature_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | N
     features = features.toDF(*[chinese.get(name, name) for name in features.columns])
     folder, names = f"{work_folder(spark, work_dir)}/csv", features.columns[1:]
     write_csv_table(features, folder, "card_features")
-    cells = melt(read_csv_table(spark, folder, "card_features", features.schema), ["id"], names)
+    cells = melt(read_csv_table(spark, folder, "card_features", features.schema), ["id"], as_array(names))
     return name_features(cells.where("value IS NOT NULL"), names)
 
 
@@ -136,11 +130,9 @@ def frozen_ranks_for_test_students(spark: SparkSession, data_dir: str, work_dir:
     The training values and their ranks are stored as the feature table ``frozen_ranks``.
     """
     store = FeatureStore.open(spark, data_dir, work_dir)
-    base = checkpoint(store.base())
-    ranks = value_ranks(exact_cells(base.where("in_train"), [], BASE_FEATURES), ["feature"], NUMBER)
+    cells = exact_cells(store.base(), ["id", "in_train", "in_test"], BASE_FEATURES, reused=True)
+    ranks = value_ranks(cells.where("in_train"), ["feature"], NUMBER)
     named = name_features(ranks.selectExpr("*", "feature AS feature_index"), BASE_FEATURES)
     frozen = feature_table(spark, store.work_dir, "frozen_ranks").replace(named)
-    ranked = rank_against(
-        exact_cells(base.where("in_test"), ["id"], BASE_FEATURES), frozen.withColumn("feature", F.col("feature_index"))
-    )
+    ranked = rank_against(cells.where("in_test"), frozen.withColumn("feature", F.col("feature_index")))
     return name_features(ranked, BASE_FEATURES).select("id", "feature", "value", "frozen_rank", "seen")

@@ -8,6 +8,7 @@ from tierforge.plans.store_sql import (
     ID_BINS,
     ID_CELLS,
     MATRIX_CELLS,
+    MEAN_VALUE,
     RANKED_CELLS,
     SCORE_ROWS,
     card_cells,
@@ -29,7 +30,7 @@ FEATURE_MATRIX_ASSEMBLE = f"SELECT * FROM {MATRIX_CELLS}"
 
 FEATURE_STORE_BUILD = f"""
 SELECT feature_table, feature, count(*) AS n_rows, count(value) AS n_filled,
-       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+       min(value) AS min_value, max(value) AS max_value, {MEAN_VALUE} AS mean_value
 FROM (SELECT 'card' AS feature_table, feature, value FROM {card_cells("card_ledger")}
       UNION ALL SELECT 'score', feature, value FROM {score_cells(SCORE_ROWS)}
       UNION ALL SELECT 'id', feature, value FROM {ID_CELLS}

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.sql_text import literals
-from tierforge.plans.store import CampusInputs
 from tierforge.session import in_parallel, work_folder
 from tierforge.sources import raw_text
 from tierforge.sources.files import fingerprint
 from tierforge.sources.inputs import input_path, read_input
 from tierforge.sources.raw_text import RAW_FILES, RawFile
 from tierforge.sources.reports import report
+from tierforge.sources.students import CampusInputs
 from tierforge.sources.tables import StoredTable
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import BIN_COUNTS, IS_LISTED, IS_PURCHASE
-from tierforge.functions.arithmetic import exact_mean, major_units, minor_units, wide_sum
+from tierforge.functions.arithmetic import exact_mean, major_units, minor_units, money_sum
 from tierforge.operators.cells import fill_missing
 from tierforge.operators.ledger import clean_ledger, unsigned
 from tierforge.operators.ranking import with_column_ranks
@@ -15,7 +15,7 @@ from tierforge.sources.inputs import read_input
 def _money_statistics(name: str, precision: int) -> list[Column]:
     """The maximum, minimum, mean and sum of a money column, worked out in cents."""
     cents = minor_units(name)
-    total = major_units(wide_sum(cents), precision + 10)
+    total = money_sum(cents, precision + 10)
     return [
         F.expr(f"{major_units(f'max({cents})', precision)} AS {name}_max"),
         F.expr(f"{major_units(f'min({cents})', precision)} AS {name}_min"),
@@ -72,7 +72,7 @@ def balance_equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(purchase) AS n_purchases"),
-            F.expr(f"{major_units(wide_sum('purchase'), 28)} AS spent"),
+            F.expr(f"{money_sum('purchase')} AS spent"),
         )
     )
     return (

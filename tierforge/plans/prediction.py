@@ -5,14 +5,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierforge.campus import EXPECTED_COUNTS, STAGES, TIERS
+from tierforge.campus import EXPECTED_COUNTS, MATRIX_FEATURES, STAGES, TIERS
 from tierforge.functions.sql_text import literal, literals
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeModel, CascadeStore, probability_column
 from tierforge.models.forest import ForestSettings
 from tierforge.plans.ingest import load_text_inputs, unpack_raw_lines
 from tierforge.plans.store import FeatureStore
-from tierforge.session import checkpoint, in_parallel, small_frame, work_folder
+from tierforge.session import in_parallel, small_frame, work_folder
 from tierforge.sources.csv_tables import export_tiers
 from tierforge.sources.reports import report
 from tierforge.sources.tables import StoredTable, tag_for
@@ -35,7 +35,7 @@ def predict_and_export(
     def predict() -> DataFrame:
         model = subsidy_cascade(settings).fit(store.train())
         _report_class_counts(spark, model, work_dir)
-        return model.transform(store.test()).selectExpr("id AS studentid", "prediction AS subsidy")
+        return model.route(store.test(), ["id"]).selectExpr("id AS studentid", "prediction AS subsidy")
 
     tiers = StoredTable(spark, f"{work_dir}/predictions").ensure(tag_for(store.inputs.version, settings), predict)
     predicted = dict(tiers.groupBy("subsidy").count().collect())
@@ -142,19 +142,19 @@ def prediction_explanations(
     """
     store = FeatureStore.open(spark, data_dir, work_dir)
     model = subsidy_cascade(settings).fit(store.train())
-    scored = checkpoint(model.transform(store.test()))
+    decided = model.route(store.test(), ["id", *MATRIX_FEATURES])
 
     def explain(index: int) -> DataFrame:
         stage = model.stages[index]
         by_weight = "sort_array(transform(contributions, (part, at) -> struct(-abs(part), at))).at"
         return (
-            with_contributions(scored.where(f"last_stage = {literal(stage.name)}"), model.forests[index])
+            with_contributions(decided.where(f"last_stage = {literal(stage.name)}"), model.forests[index])
             .selectExpr(
                 "id AS studentid",
                 "prediction AS subsidy",
                 "last_stage AS stage",
-                f"{probability_column(stage)} AS probability",
-                f"{probability_column(stage)} - aggregate(contributions, 0D, (sum, part) -> sum + part) AS baseline",
+                "probability",
+                "probability - aggregate(contributions, 0D, (sum, part) -> sum + part) AS baseline",
                 "values",
                 "contributions",
                 f"slice({by_weight}, 1, {reasons}) AS strongest",

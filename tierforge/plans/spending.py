@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import CATEGORIES, IS_LISTED, IS_PURCHASE
-from tierforge.functions.arithmetic import exact_mean, major_units, minor_units, wide_sum
+from tierforge.functions.arithmetic import (
+    exact_mean,
+    from_sortable_double,
+    major_units,
+    minor_units,
+    money_sum,
+    to_sortable_double,
+)
 from tierforge.functions.sql_text import literals
 from tierforge.operators.ledger import clean_ledger
 from tierforge.operators.ordering import exact_median
 from tierforge.operators.ranking import with_dense_rank
 from tierforge.operators.scaling import with_ratio_to_group_max
-from tierforge.plans.store import counting_scores, read_scores
+from tierforge.plans.store import counting_scores
 from tierforge.session import checkpoint
 from tierforge.sources.inputs import read_input
+from tierforge.sources.students import read_scores
 
-_TOTAL_AMOUNT = major_units(wide_sum(minor_units("amount")), 28)
+_TOTAL_AMOUNT = money_sum(minor_units("amount"))
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 
@@ -60,10 +68,8 @@ def academy_relative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     students = checkpoint(
         academies.join(totals, "id", "left").selectExpr("id", "academy", "coalesce(spent, 0) AS pos_total")
     )
-    ranked = with_dense_rank(students, ["academy"], ["pos_total"], "spend_rank")
-    return with_ratio_to_group_max(ranked, "academy", "pos_total", "academy_max", "ratio_to_max").select(
-        "id", "academy", "pos_total", "academy_max", "ratio_to_max", "spend_rank"
-    )
+    relative = with_ratio_to_group_max(students, "academy", "pos_total", "academy_max", "ratio_to_max")
+    return with_dense_rank(relative, ["academy"], ["pos_total"], "spend_rank")
 
 
 def category_active_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +90,11 @@ def student_median_spend_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
     Both come from a mergeable summary whose positions are off by at most 0.1% of the holder's purchases.
     """
+    sizes = f"percentile_approx({to_sortable_double(minor_units('amount'))}, array(0.5, 0.9), 1000)"
+    median, p90 = (major_units(from_sortable_double(f"sizes[{at}]"), 18) for at in (0, 1))
     return (
         _purchases(spark, data_dir)
         .groupBy("id")
-        .agg(F.expr("count(*) AS n_purchases"), F.expr("percentile_approx(amount, array(0.5, 0.9), 1000) AS amounts"))
-        .selectExpr("id", "n_purchases", "amounts[0] AS median_amount", "amounts[1] AS p90_amount")
+        .agg(F.expr("count(*) AS n_purchases"), F.expr(f"{sizes} AS sizes"))
+        .selectExpr("id", "n_purchases", f"{median} AS median_amount", f"{p90} AS p90_amount")
     )

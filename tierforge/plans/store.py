@@ -1,71 +1,21 @@
 """The feature store: four feature tables and the matrix that joins them, rebuilt when their inputs change."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import BASE_FEATURES, BIN_COUNTS, CARD_PROFILE, FEATURE_FAMILIES, SCORE_FEATURES
-from tierforge.operators.cells import fill_missing
 from tierforge.operators.ledger import clean_ledger
 from tierforge.operators.profile import entity_profile
 from tierforge.operators.ranking import rank_features
 from tierforge.operators.scaling import value_range, with_bin_columns, with_ratio_to_group_max
-from tierforge.session import checkpoint, in_parallel, work_folder
-from tierforge.sources.files import fingerprint
-from tierforge.sources.inputs import input_path, read_input
+from tierforge.session import in_parallel, spread, work_folder
+from tierforge.sources.students import CampusInputs, listed_students, student_lists
 from tierforge.sources.tables import StoredTable
 
 
-@dataclass(frozen=True)
-class CampusInputs:
-    """What features are made from. ``version`` is any text that changes whenever the rows do."""
-
-    ledger: DataFrame
-    scores: DataFrame
-    labelled: DataFrame
-    unlabelled: DataFrame
-    version: str
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CampusInputs":
-        tables = ("card_ledger", "score_train", "score_test", "subsidy_train", "student_test")
-        ledger, score_train, score_test, labelled, unlabelled = in_parallel(
-            spark, lambda table: read_input(spark, data_dir, table), tables, limit=len(tables)
-        )
-        version = fingerprint(spark, [input_path(data_dir, table) for table in tables])
-        return cls(ledger, score_train.union(score_test), labelled, unlabelled, version)
-
-
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both score tables, repeats included."""
-    return read_input(spark, data_dir, "score_train").union(read_input(spark, data_dir, "score_test"))
-
-
-def read_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listed_students(read_input(spark, data_dir, "subsidy_train"), read_input(spark, data_dir, "student_test"))
-
-
-def student_lists(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Both lists as ``split``, ``id`` and ``money``. An id on both has two rows."""
-    train = labelled.selectExpr("'train' AS split", "id", "money")
-    return train.union(unlabelled.selectExpr("'test'", "id", "int(NULL)"))
-
-
-def listed_students(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """One row per id on either list, with its ``money`` and the flags ``in_train`` and ``in_test``."""
-    return (
-        student_lists(labelled, unlabelled)
-        .groupBy("id")
-        .agg(
-            F.expr("max(money) AS money"),
-            F.expr("bool_or(split = 'train') AS in_train"),
-            F.expr("bool_or(split = 'test') AS in_test"),
-        )
-    )
-
-
 def card_features(ledger: DataFrame) -> DataFrame:
     """The 85 spending, top-up, card-event and balance features of each holder with a listed category."""
     return entity_profile(clean_ledger(ledger), CARD_PROFILE)
@@ -91,14 +41,12 @@ def counting_scores(scores: DataFrame) -> DataFrame:
 
 def join_features(spine: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     """Add the columns of tables with one row per id to every row of the spine."""
-    for table in tables:
-        spine = spine.join(table, "id", "left")
-    return spine
+    return reduce(lambda rows, table: rows.join(table, "id", "left"), tables, spread(spine, "id"))
 
 
 def base_features(students: DataFrame, card: DataFrame, score: DataFrame) -> DataFrame:
-    """The students with their 89 card and score features, 0 where they have none."""
-    return fill_missing(join_features(students, [card, counting_scores(score)]), BASE_FEATURES)
+    """The students with their 89 card and score features, null where they have none."""
+    return join_features(students, [card, counting_scores(score)])
 
 
 def ranking_features(base: DataFrame) -> DataFrame:
@@ -140,7 +88,7 @@ class FeatureStore:
         return base_features(self.students(), *self._side_by_side(self.card, self.score))
 
     def ranking(self) -> DataFrame:
-        return self._stored("ranking", lambda: ranking_features(checkpoint(self.base())))
+        return self._stored("ranking", lambda: ranking_features(self.base()))
 
     def tables(self) -> dict[str, DataFrame]:
         """All four feature tables by family."""

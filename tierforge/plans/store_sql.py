@@ -6,6 +6,8 @@ LISTED = "(" + ", ".join(f"'{category}'" for category in CATEGORIES) + ")"
 CATEGORY_NAMES = "(VALUES " + ", ".join(f"('{zh}', '{en}')" for zh, en in CATEGORIES.items()) + ") AS c(category, english)"
 RESOLUTIONS = "(VALUES " + ", ".join(f"({k}, {n})" for k, n in enumerate(BIN_COUNTS)) + ") AS r(k, n_bins)"
 STAGE_TIERS = "(VALUES ('0vsRest', 0), ('1vs23', 1000), ('2vs3', 1500)) AS s(stage, tier)"
+# Summed as decimals, so that huge values of opposite sign cancel exactly.
+MEAN_VALUE = "avg(value::DECIMAL(38, 15))"
 
 
 def cleaned(ledger: str) -> str:

@@ -10,11 +10,12 @@ from tierforge.functions.arithmetic import ratio
 from tierforge.functions.sql_text import literals
 from tierforge.operators.metrics import class_report, confusion_counts, f1_measures, weighted_f1_error, with_fold_means
 from tierforge.operators.ordering import with_position
-from tierforge.plans.store import counting_scores, read_scores
+from tierforge.plans.store import counting_scores
 from tierforge.session import checkpoint, in_parallel, work_folder
 from tierforge.sources.csv_tables import export_tiers
 from tierforge.sources.inputs import read_input
 from tierforge.sources.reports import MetricsLog
+from tierforge.sources.students import read_scores
 
 GUESS_KEY = ["run_date", "fold", "studentid"]
 _IS_TIER = f"subsidy IN ({literals(TIERS)})"

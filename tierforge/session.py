@@ -55,6 +55,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Divide narrow rows with a unique key among all cores, before they are joined to something much wider.
+
+    Spark sizes partitions by their bytes at the time of a shuffle, and would leave a list of ids in a few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = 4
 ) -> list[Result]:

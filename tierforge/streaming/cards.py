@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import CANTEEN, CARD_CLOSED, CARD_LOST, CARD_OPENED, CARD_PROFILE, IS_PURCHASE
-from tierforge.functions.arithmetic import major_units, minor_units, wide_sum
+from tierforge.functions.arithmetic import major_units, minor_units, money_sum
 from tierforge.functions.sql_text import literals
 from tierforge.operators.ledger import unsigned
 from tierforge.operators.profile import profile_by_block
@@ -82,9 +82,9 @@ def stream_daily_tier_spend(
             .groupBy("id", "day")
             .agg(
                 F.expr("count(*) AS n_purchases"),
-                F.expr(f"{major_units(wide_sum('cents'), 28)} AS total_amount"),
+                F.expr(f"{money_sum('cents')} AS total_amount"),
                 F.expr(f"{major_units('max(cents)', 18)} AS max_amount"),
-                F.expr(f"{major_units(wide_sum('canteen_cents'), 28)} AS canteen_amount"),
+                F.expr(f"{money_sum('canteen_cents')} AS canteen_amount"),
             )
             .join(labelled, "id", "left")
             .drop("id")
