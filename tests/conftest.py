@@ -21,7 +21,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def awkward_campus(data_root, tmp_path_factory) -> str:
+def awkward_campus(spark, data_root, tmp_path_factory) -> str:
     """The smallest campus, with a second file of awkward rows in every table."""
     folder = tmp_path_factory.mktemp("awkward")
     for table, rows in AWKWARD_ROWS.items():

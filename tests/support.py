@@ -53,7 +53,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     for ours, theirs in zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order))):
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 

@@ -52,7 +52,9 @@ def test_active_holders(spark, campus):
 
 
 def _check_purchase_sizes(spark, folder):
-    exact = f"SELECT id, list(amount ORDER BY amount) FROM {CLEAN_LEDGER} WHERE txn_type = 'POS消费' AND amount >= 0 GROUP BY 1"
+    exact = f"""
+        SELECT id, list(amount ORDER BY amount) FROM {CLEAN_LEDGER}
+        WHERE txn_type = 'POS消费' AND amount IS NOT NULL GROUP BY id"""
     amounts, estimates = dict(rows_of(run_sql(folder, exact))), rows_of(student_median_spend_approx(spark, folder))
     assert len(estimates) == len(amounts)
     for holder, n_purchases, median, p90 in estimates:

@@ -53,7 +53,8 @@ def _fields_by_hand(line):
 
 def test_every_short_line_is_split_as_by_hand(spark):
     lines = ["".join(letters) for size in range(8) for letters in itertools.product('a,"', repeat=size)]
-    rows = small_frame(spark, [(line,) for line in lines], "line string").selectExpr("*", f"{split_fields('line')} AS f")
+    rows = small_frame(spark, [(line,) for line in lines], "line string")
+    rows = rows.selectExpr("*", f"{split_fields('line')} AS f")
     split = rows.selectExpr("line", f"IF({is_whole_line('f', 'line')}, transform(f, x -> {field_text('x')}), NULL)")
     assert dict(rows_of(split)) == {line: _fields_by_hand(line) for line in lines}
 

@@ -65,7 +65,8 @@ def test_standard_error_agrees_with_a_bootstrap(spark, campus):
         draws = chance.multinomial(len(students), [1 / len(students)] * len(students), size=1500)
         assert n_students == len(students)
         assert macro_f1 == pytest.approx(float(weighted_f1_by_hand(truth, guess, np.ones(len(run)))))
-        assert std_error == pytest.approx(np.std([float(weighted_f1_by_hand(truth, guess, n[owner])) for n in draws]), 0.08)
+        redrawn = [float(weighted_f1_by_hand(truth, guess, copies[owner])) for copies in draws]
+        assert std_error == pytest.approx(np.std(redrawn), rel=0.08)
 
 
 def test_threshold_search_agrees_with_trying_every_student(spark, awkward_campus):

@@ -39,7 +39,7 @@ def labels(campus):
 
 
 @pytest.fixture(scope="module")
-def half_hidden(campus, labels, tmp_path_factory):
+def half_hidden(spark, campus, labels, tmp_path_factory):
     """Input and work folder of a campus on which every second labelled student is to be predicted instead."""
     folder, students = tmp_path_factory.mktemp("half_hidden"), sorted(labels.items())
     for table in ("card_ledger", "score_train", "score_test"):
@@ -148,7 +148,8 @@ def test_out_of_fold_predictions(spark, campus, campus_work, labels):
 )
 def test_single_stages_beat_chance(spark, campus, campus_work, labels, job, tier, least_auc):
     rows = frame(job(spark, campus, campus_work, SMALL))
-    assert sorted(zip(rows.id, rows.label)) == sorted((key, money > tier) for key, money in labels.items() if money >= tier)
+    expected = [(key, money > tier) for key, money in labels.items() if money >= tier]
+    assert sorted(zip(rows.id, rows.label)) == sorted(expected)
     assert (rows.vote == (rows.probability > 0.5)).all()
     lower, higher = (rows.probability[rows.label == label].to_numpy() for label in (0, 1))
     assert least_auc < (higher[:, None] > lower).mean() < 0.95

@@ -61,7 +61,7 @@ def test_the_model_does_not_depend_on_how_rows_are_stored(accounts, model):
 
 
 def test_a_stored_cascade_scores_alike(spark, tmp_path, accounts, model):
-    assert CascadeStore(spark, str(tmp_path)).tag() is None
+    assert not CascadeStore(spark, str(tmp_path)).exists()
     CascadeStore(spark, str(tmp_path)).save(model)
     loaded = CascadeStore(spark, str(tmp_path)).load()
     assert (loaded.stages, loaded.class_counts()) == (STAGES, model.class_counts())

@@ -61,7 +61,8 @@ def test_exact_median(spark):
 
 def test_feature_ranks_fill_with_zero_and_separate_what_doubles_cannot(spark, either_join):
     money = [Decimal("9999999999999999.99"), Decimal("9999999999999999.98"), None, Decimal("-0.01"), Decimal("0.29")]
-    rows = [(key, x, money[key % 5], 2**63 - 1 - key % 3, [0.5, None, float("nan"), -0.0][key % 4]) for key, _, x in ROWS]
+    rates = [0.5, None, float("nan"), -0.0]
+    rows = [(key, x, money[key % 5], 2**63 - 1 - key % 3, rates[key % 4]) for key, _, x in ROWS]
     rows += [(-1, None, None, None, None), (-2, 0, Decimal("0.29"), 5, 0.0)]
     wide = small_frame(spark, rows, "key bigint, x int, money decimal(18,2), big bigint, rate double")
     columns = list(zip(*sorted(rows)))
@@ -86,9 +87,11 @@ def test_ranks_against_frozen_values(spark, either_join):
 
 
 def test_ratio_to_group_max(spark, either_join):
-    rows = [(1, "a", 1), (2, "a", 4), (3, "zero", 0), (4, None, 3), (5, "a", None), *[(n, str(n), n) for n in range(6, 12)]]
+    rows = [(1, "a", 1), (2, "a", 4), (3, "zero", 0), (4, None, 3), (5, "a", None)]
+    rows += [(n, str(n), n) for n in range(6, 12)]
     related = with_ratio_to_group_max(small_frame(spark, rows, SCHEMA), "team", "x", "top", "share")
-    expected = [(1, 4, 0.25), (2, 4, 1), (3, 0, None), (4, None, None), (5, 4, None), *[(n, n, 1) for n in range(6, 12)]]
+    expected = [(1, 4, 0.25), (2, 4, 1), (3, 0, None), (4, None, None), (5, 4, None)]
+    expected += [(n, n, 1) for n in range(6, 12)]
     assert sorted(rows_of(related.select("key", "top", "share"))) == expected
 
 

@@ -12,7 +12,7 @@ from tierforge.sources.tables import StoredTable
 
 
 @pytest.fixture
-def inputs(tmp_path):
+def inputs(spark, tmp_path):
     return write_inputs(tmp_path / "inputs", AWKWARD_ROWS)
 
 
@@ -25,7 +25,8 @@ def test_feature_store_resumes_and_notices_new_inputs(spark, inputs, work, stop_
     stop_before_publishing("features/ranking")
     with pytest.raises(InterruptedError):
         features.feature_store_build(spark, inputs, work)
-    assert_same_rows(features.feature_store_build(spark, inputs, work), run_sql(inputs, features_sql.FEATURE_STORE_BUILD))
+    manifest = features.feature_store_build(spark, inputs, work)
+    assert_same_rows(manifest, run_sql(inputs, features_sql.FEATURE_STORE_BUILD))
     assert [len(feature_table(spark, work, name).tags()) for name in ("card", "score", "id", "ranking")] == [1] * 4
 
     add_input_file(inputs, "card_ledger", [txn(4711)])

@@ -41,7 +41,7 @@ def test_a_tag_is_appended_once(spark, tmp_path):
 
 
 def test_upserts_win_by_key_also_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_UPSERTS_PER_REWRITE", 2)
+    monkeypatch.setattr(tables, "_ADDITIONS_PER_REWRITE", 2)
     table = StoredTable(spark, str(tmp_path))
     for load in [0, 1, 2, 3, 1]:
         table.upsert(pairs(spark, (load, load), (load + 1, load)), ["id"], str(load))

@@ -42,6 +42,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierforge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -54,10 +58,10 @@ def _parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for option, (parse, text) in _OPTIONS.items():
             if option in parameters:
-                command.add_argument(f"--{option.replace('_', '-')}", type=parse, help=text, default=argparse.SUPPRESS)
+                command.add_argument(_flag(option), type=parse, help=text, default=argparse.SUPPRESS)
         for field in fields(ForestSettings) if "settings" in parameters else ():
             default = getattr(parameters["settings"].default, field.name)
-            command.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=default, help=f"default {default}")
+            command.add_argument(_flag(field.name), type=int, default=default, help=f"default {default}")
     return parser
 
 

@@ -5,6 +5,7 @@ tier by tier, whether an entity stays here or goes higher, and trains each quest
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
@@ -91,7 +92,8 @@ class CascadeModel(Model):
             scored = checkpoint(forest.transform(rows).selectExpr(*carried, "probabilities[1] AS probability"))
             tier = f"IF(probability > 0.5, {self.top_tier}, {stage.tier}) AS prediction"
             here = scored if stage == self.stages[-1] else scored.where("probability <= 0.5")
-            settled.append(here.selectExpr(*map(quoted, keep), tier, f"{literal(stage.name)} AS last_stage", "probability"))
+            outcome = [tier, f"{literal(stage.name)} AS last_stage", "probability"]
+            settled.append(here.selectExpr(*map(quoted, keep), *outcome))
             rows = scored.where("probability > 0.5").drop("probability")
         return reduce(DataFrame.union, settled)
 
@@ -110,21 +112,20 @@ class CascadeStore:
         self._path = path
         self._description = StoredTable(spark, f"{path}/description")
 
-    def tag(self) -> str | None:
-        """The tag of the current cascade; None if there is none."""
-        return next(reversed(self._description.tags()), None)
+    def exists(self) -> bool:
+        return bool(self._description.tags())
 
-    def save(self, model: CascadeModel, tag: str = "") -> None:
+    def save(self, model: CascadeModel) -> None:
         """Store the forests with their input names and tiers, in place of an earlier cascade."""
 
         def save_stage(index: int) -> dict:
-            folder, fitted = f"forests/{model.uid}/{index}", model.forests[index]
-            fitted.forest.write().overwrite().save(f"{self._path}/{folder}")
+            folder, fitted = f"forests/{uuid.uuid4().hex}", model.forests[index]
+            fitted.forest.save(f"{self._path}/{folder}")
             return asdict(model.stages[index]) | {"folder": folder, "class_counts": fitted.class_counts}
 
         stages = in_parallel(self._spark, save_stage, range(len(model.stages)))
         description = json.dumps({"stages": stages, "top_tier": model.top_tier})
-        self._description.replace(small_frame(self._spark, [[description]], "description string"), tag)
+        self._description.replace(small_frame(self._spark, [[description]], "description string"))
 
     def load(self) -> CascadeModel:
         description = json.loads(self._description.read().first().description)

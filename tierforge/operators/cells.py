@@ -78,7 +78,7 @@ def gathered(index: str, value: str, size: int) -> str:
 def widen(cells: DataFrame, key: str, value: str, defaults: Mapping[str, int]) -> DataFrame:
     """The inverse of :func:`melt`. ``defaults`` names the columns in order, each with its value for absent cells."""
     rows = cells.groupBy(key).agg(F.expr(f"{gathered('feature', value, len(defaults))} AS _row"))
-    columns = [f"coalesce(_row[{at}], {default}) AS {quoted(name)}" for at, (name, default) in enumerate(defaults.items())]
+    columns = [f"coalesce(_row[{at}], {defaults[name]}) AS {quoted(name)}" for at, name in enumerate(defaults)]
     return rows.selectExpr(key, *columns)
 
 
@@ -88,6 +88,6 @@ def name_features(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def every_feature(spark: SparkSession, summary: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the rows of a per-feature summary, adding a row of nulls for each feature that has none."""
+    """Name the rows of a summary with at most one per feature, adding nulls for each feature that has none."""
     indexes = spark.range(len(names), numPartitions=1).selectExpr("int(id) AS feature")
-    return name_features(indexes.join(summary, "feature", "left"), names)
+    return name_features(indexes.join(F.broadcast(summary), "feature", "left"), names)

@@ -38,3 +38,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str,
     if read_twice:
         joined = joined.unionByName(tried.where(settled), allowMissingColumns=True)
     return joined.select(*rows.columns, *[F.expr(f"coalesce(_common, _rare).{name} AS {name}") for name in found])
+
+
+def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, which is cheap to read again. Few keys leave ``rows`` unshuffled."""
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, list(on), "left_semi")

@@ -27,7 +27,8 @@ def class_report(confusion: DataFrame, by: Sequence[str], classes: Mapping[str,
     rows = []
     for name, members in classes.items():
         hit, predicted, true = _class_counts(members)
-        rows.append(f"struct({literal(name)} AS tier_class, {predicted} AS n_predicted, {true} AS n_true, {hit} AS n_hit)")
+        counts = f"{predicted} AS n_predicted, {true} AS n_true, {hit} AS n_hit"
+        rows.append(f"struct({literal(name)} AS tier_class, {counts})")
     return (
         confusion.groupBy(*by)
         .agg(F.expr(f"array({', '.join(rows)}) AS classes"))
@@ -114,8 +115,9 @@ def weighted_f1_error(confusion: DataFrame, by: Sequence[str], unit: str, tiers:
 
 def pair_share(negatives: str, negatives_before: str, positives: str) -> str:
     """An aggregate over distinct scores: the share of positive-negative pairs that are in order, ties as half."""
-    in_order = f"sum(CAST({positives} AS DECIMAL(18, 0)) * CAST(2 * ({negatives_before}) + {negatives} AS DECIMAL(19, 0)))"
-    return ratio(in_order, f"2 * double(sum({positives})) * sum({negatives})")
+    halves_per_positive = f"CAST(2 * ({negatives_before}) + {negatives} AS DECIMAL(19, 0))"
+    halves = f"sum(CAST({positives} AS DECIMAL(18, 0)) * {halves_per_positive})"
+    return ratio(halves, f"2 * double(sum({positives})) * sum({negatives})")
 
 
 def area_under_roc(scored: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:

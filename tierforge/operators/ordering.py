@@ -18,10 +18,9 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # A struct makes null a group like any other in joins.
     group = F.struct(*by) if by else F.lit(0)
+    place = {"_slice": F.spark_partition_id(), "_group": group, "_row": F.monotonically_increasing_id()}
     # Slice borders come from a sample, so they are fixed in a checkpoint before anything is derived from them.
-    return checkpoint(
-        in_order.withColumns({"_slice": F.spark_partition_id(), "_group": group, "_row": F.monotonically_increasing_id()})
-    )
+    return checkpoint(in_order.withColumns(place))
 
 
 def running_totals(

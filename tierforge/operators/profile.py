@@ -112,12 +112,7 @@ def block_totals(rows: DataFrame, profile: Profile, by: Sequence[str] = ()) -> D
     A row is in several blocks. Instead of being repeated for each, it is grouped by a bit mask of the conditions
     that it meets, and only the totals of those groups are handed out to their blocks.
     """
-    conditions = [*[block.where for block in profile.blocks], profile.gate]
-    masks = {
-        f"_mask{word}": " + ".join(f"IF({condition}, {2**bit}L, 0L)" for bit, condition in enumerate(chunk))
-        for word, chunk in enumerate(conditions[at : at + _MASK_BITS] for at in range(0, len(conditions), _MASK_BITS))
-    }
-    *in_block, passes_gate = [f"bit_get(_mask{at // _MASK_BITS}, {at % _MASK_BITS}) = 1" for at in range(len(conditions))]
+    masks, (*in_block, passes_gate) = _bit_masks([*[block.where for block in profile.blocks], profile.gate])
     memberships = [f"IF({is_member}, {index}, NULL)" for index, is_member in enumerate(in_block)]
     memberships.append(f"IF({' OR '.join(in_block)}, NULL, {_NO_BLOCK})")
 
@@ -143,6 +138,16 @@ def block_totals(rows: DataFrame, profile: Profile, by: Sequence[str] = ()) -> D
     return _combine(handed_out, [*keys, "block"])
 
 
+def _bit_masks(conditions: Sequence[str]) -> tuple[dict[str, str], list[str]]:
+    """SQL for named integers with one bit per condition, and for reading each condition back from them."""
+    bits, tests = {}, []
+    for index, condition in enumerate(conditions):
+        word, bit = divmod(index, _MASK_BITS)
+        bits.setdefault(f"_mask{word}", []).append(f"IF({condition}, {2**bit}L, 0L)")
+        tests.append(f"bit_get(_mask{word}, {bit}) = 1")
+    return {name: " | ".join(parts) for name, parts in bits.items()}, tests
+
+
 def _merges(totals: DataFrame) -> dict[str, str]:
     return {name: f"{_MERGE[name]}({name})" for name in totals.columns if name in _MERGE}
 

@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.sql_text import literal
-
 # The summaries of all input splits are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
@@ -25,11 +23,11 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float, error: f
             rows.selectExpr(name, f"spark_partition_id() % {_MERGE_GROUPS} AS _group")
             .groupBy("_group")
             .agg(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-            .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-            .where("n > 0")
-            .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {tracked}))")
+            .groupBy(F.lit(name).alias("key_kind"))
+            .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
+            .selectExpr("key_kind", "n", f"inline(approx_top_k_estimate(sketch, {tracked}))")
             .where(f"item IS NOT NULL AND count >= n * {share - error}D")
-            .selectExpr(f"{literal(name)} AS key_kind", "string(item) AS key_value", "count AS n_rows")
+            .selectExpr("key_kind", "string(item) AS key_value", "count AS n_rows")
         )
 
     return reduce(DataFrame.union, map(of_column, columns))

@@ -83,7 +83,7 @@ def card_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             "id",
             "money",
-            "CASE WHEN n IS NULL THEN 'no_rows' WHEN any_listed THEN 'null_type' ELSE 'no_listed_category' END AS reason",
+            "IF(n IS NULL, 'no_rows', IF(any_listed, 'null_type', 'no_listed_category')) AS reason",
             "coalesce(n, 0) AS n_rows",
             "coalesce(total, 0) AS ignored_amount",
         )

@@ -71,8 +71,8 @@ def feature_stage_separation(spark: SparkSession, data_dir: str, work_dir: str |
     labelled = FeatureStore.open(spark, data_dir, work_dir).base().where("in_train")
     class_sizes, measures = [], []
     for index, stage in enumerate(STAGES):
-        lower, higher = f"lower{index}", f"higher{index}"
-        class_sizes += [f"count_if(({stage.label('money')}) = {at}) AS {name}" for at, name in enumerate((lower, higher))]
+        lower, higher, label = f"lower{index}", f"higher{index}", stage.label("money")
+        class_sizes += [f"count_if({label} = 0) AS {lower}", f"count_if({label} = 1) AS {higher}"]
         auc = pair_share(lower, f"{lower}_before", higher)
         measures.append(
             f"struct({_mean_of(lower)} AS mean_lower, {_mean_of(higher)} AS mean_higher, {auc} AS auc) AS stage{index}"

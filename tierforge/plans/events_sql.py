@@ -6,7 +6,8 @@ def _count(kind: str) -> str:
 
 
 def _statistics(kind: str) -> str:
-    measures = [f"{name}(size) FILTER (event_type = '{kind}') AS {name}_{kind}" for name in ("max", "min", "avg", "sum")]
+    of_kind = f"FILTER (event_type = '{kind}')"
+    measures = [f"{name}(size) {of_kind} AS {name}_{kind}" for name in ("max", "min", "avg", "sum")]
     return ", ".join([*measures, _count(kind)])
 
 

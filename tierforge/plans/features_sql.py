@@ -21,7 +21,8 @@ CARD_FEATURES_BUILD = f"SELECT * EXCLUDE (reported) FROM {card_groups(CLEAN_LEDG
 SCORE_FEATURES_BUILD = f"SELECT * FROM {SCORE_ROWS}"
 
 ID_FEATURES_BUILD = f"""
-SELECT id, {", ".join(f"max(bin) FILTER (k = {k}) AS id_{k}" for k in range(len(BIN_COUNTS)))} FROM {ID_BINS} GROUP BY id
+SELECT id, {", ".join(f"max(bin) FILTER (k = {k}) AS id_{k}" for k in range(len(BIN_COUNTS)))}
+FROM {ID_BINS} GROUP BY id
 """
 
 RANKING_FEATURES_BUILD = f"SELECT id, feature, ranking FROM {RANKED_CELLS}"

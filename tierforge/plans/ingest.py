@@ -73,10 +73,8 @@ def text_version(spark: SparkSession, text_dir: str, raw_files: Sequence[RawFile
 def unpack_raw_lines(spark: SparkSession, data_dir: str, work_dir: str, table: str | None = None) -> str:
     """Turn the table ``raw_lines`` back into text files, all six or those of one table, and return their folder."""
     version = fingerprint(spark, [input_path(data_dir, "raw_lines")])
-    text_dir = f"{work_dir}/text/{table or 'all'}-{version}"
-    lines = read_input(spark, data_dir, "raw_lines")
-    raw_text.lay_out_lines(lines, text_dir, raw_text.files_of(table) if table else RAW_FILES)
-    return text_dir
+    lines, raw_files = read_input(spark, data_dir, "raw_lines"), raw_text.files_of(table) if table else RAW_FILES
+    return raw_text.lay_out_lines(lines, f"{work_dir}/text/{table or 'all'}-{version}", raw_files)
 
 
 def _ingest(spark: SparkSession, data_dir: str, work_dir: str | None, table: str) -> DataFrame:

@@ -20,7 +20,8 @@ FROM {CLEAN_LEDGER} WHERE txn_type IS NOT NULL GROUP BY ALL
 """
 
 LEDGER_DENSE_RANKS = f"""
-SELECT *, dense_rank() OVER (ORDER BY amount) AS amount_ranking, dense_rank() OVER (ORDER BY balance) AS balance_ranking,
+SELECT *, dense_rank() OVER (ORDER BY amount) AS amount_ranking,
+       dense_rank() OVER (ORDER BY balance) AS balance_ranking,
        CASE WHEN ts IS NOT NULL THEN dense_rank() OVER (ORDER BY ts NULLS LAST) END AS ts_ranking
 FROM (SELECT id, ts, coalesce(amount, 0) AS amount, coalesce(balance, 0) AS balance FROM {CLEAN_LEDGER})
 """

@@ -3,7 +3,7 @@
 from tierforge.campus import BIN_COUNTS, CATEGORIES
 
 LISTED = "(" + ", ".join(f"'{category}'" for category in CATEGORIES) + ")"
-CATEGORY_NAMES = "(VALUES " + ", ".join(f"('{zh}', '{en}')" for zh, en in CATEGORIES.items()) + ") AS c(category, english)"
+CATEGORY_NAMES = "(VALUES " + ", ".join(map(str, CATEGORIES.items())) + ") AS c(category, english)"
 RESOLUTIONS = "(VALUES " + ", ".join(f"({k}, {n})" for k, n in enumerate(BIN_COUNTS)) + ") AS r(k, n_bins)"
 STAGE_TIERS = "(VALUES ('0vsRest', 0), ('1vs23', 1000), ('2vs3', 1500)) AS s(stage, tier)"
 # Summed as decimals, so that huge values of opposite sign cancel exactly.
@@ -65,8 +65,9 @@ def card_cells(ledger: str) -> str:
     """The 85 card features as ``id``, ``feature`` and ``value``."""
     return f"""(
         SELECT id, statistic || '_' || feature_group AS feature,
-               CASE statistic WHEN 'max' THEN max_value::DOUBLE WHEN 'min' THEN min_value::DOUBLE WHEN 'avg' THEN avg_value
-                              WHEN 'sum' THEN sum_value::DOUBLE ELSE num_value::DOUBLE END AS value
+               CASE statistic WHEN 'max' THEN max_value::DOUBLE WHEN 'min' THEN min_value::DOUBLE
+                              WHEN 'avg' THEN avg_value WHEN 'sum' THEN sum_value::DOUBLE
+                              ELSE num_value::DOUBLE END AS value
         FROM (SELECT *, unnest(string_split(reported, ' ')) AS statistic FROM {card_groups(cleaned(ledger))}))"""
 
 
@@ -86,7 +87,8 @@ SCORE_ROWS = """(
                     AS nstudent_of_academy
           FROM (FROM score_train UNION FROM score_test)))"""
 COUNTING_SCORES = f"""(
-    FROM {SCORE_ROWS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY score_rank NULLS LAST, academy NULLS LAST) = 1)"""
+    FROM {SCORE_ROWS}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY score_rank NULLS LAST, academy NULLS LAST) = 1)"""
 ID_BINS = f"(SELECT id, k, n_bins, {bin_of('id')} AS bin FROM {STUDENTS}, {RESOLUTIONS})"
 ID_CELLS = f"(SELECT id, 'id_' || k AS feature, bin::DOUBLE AS value FROM {ID_BINS})"
 

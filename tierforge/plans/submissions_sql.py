@@ -12,7 +12,8 @@ def _f1(test: str) -> str:
     return f"coalesce(2 * count(*) FILTER (subsidy {test} AND money {test}) / nullif({predicted} + {true}, 0), 0)"
 
 
-WEIGHTED_F1 = "(" + " + ".join(f"count(*) FILTER (money = {t}) * {_f1(f'= {t}')}" for t in (1000, 1500, 2000)) + ") / count(*)"
+_CREDIT = " + ".join(f"count(*) FILTER (money = {tier}) * {_f1(f'= {tier}')}" for tier in (1000, 1500, 2000))
+WEIGHTED_F1 = f"({_CREDIT}) / count(*)"
 
 SUBMISSION_SCORE_LOG = f"""
 WITH folds AS (
@@ -73,7 +74,8 @@ WITH handed_in AS (
 repeats AS (SELECT run_date, repeat_no, count(*) AS n_rows, count(*) FILTER (NOT usable) AS n_invalid
             FROM handed_in GROUP BY ALL),
 students AS (
-    SELECT run_date, repeat_no, studentid, count(*) AS n, count(DISTINCT subsidy) AS tiers, count(DISTINCT fold) AS folds
+    SELECT run_date, repeat_no, studentid, count(*) AS n, count(DISTINCT subsidy) AS tiers,
+           count(DISTINCT fold) AS folds
     FROM handed_in WHERE usable GROUP BY ALL),
 counts AS (
     SELECT run_date, repeat_no, n_rows, n_invalid, (SELECT count(*) FROM subsidy_train) - count(id) AS n_missing,
@@ -86,7 +88,8 @@ SELECT *, n_invalid + n_missing + n_unknown + n_repeated + n_conflicting + n_in_
 
 SUBMISSION_VOTE_EXPORT = f"""
 WITH winners AS (
-    SELECT run_date, studentid, subsidy, sum(n_agree) OVER (PARTITION BY run_date, studentid)::BIGINT AS n_folds, n_agree
+    SELECT run_date, studentid, subsidy,
+           sum(n_agree) OVER (PARTITION BY run_date, studentid)::BIGINT AS n_folds, n_agree
     FROM (SELECT run_date, studentid, subsidy, count(*) AS n_agree FROM {_GUESSES} GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY run_date, studentid ORDER BY n_agree DESC, subsidy) = 1)
 SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY studentid) AS line_no FROM winners

@@ -21,11 +21,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder, which must be free of commas; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The JVM writes the paths as "{first,second}", which takes one call however long the listing is.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    parent = file_system.makeQualified(location).toString()
+    return [path.rpartition("/")[2] for path in listing.replace(parent, "").split(",") if path]
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

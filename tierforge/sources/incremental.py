@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierforge.operators.ledger import distinct_transactions, unseen_transactions, with_month
+from tierforge.operators.lookup import matching
 from tierforge.operators.profile import Profile, block_totals, finish_profile, merge_totals
 from tierforge.sources.inputs import LEDGER_SCHEMA
 from tierforge.sources.tables import StoredTable
@@ -64,7 +65,9 @@ class ProfileTable:
         if tag in self.tags():
             return
         key = self._profile.key
+        if self._totals.is_fragmented():
+            self._totals.replace(merge_totals(self._totals.read(), self._profile))
         totals = self._totals.append(block_totals(rows, self._profile), tag)
         if self._totals.tags() != [tag]:
-            totals = merge_totals(self._totals.read().join(totals.select(key), key, "left_semi"), self._profile)
+            totals = merge_totals(matching(self._totals.read(), totals, [key]), self._profile)
         self._features.upsert(finish_profile(totals, self._profile).withColumns(dict(stamps or {})), [key], tag)

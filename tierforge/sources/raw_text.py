@@ -1,5 +1,6 @@
 """The six headerless text files that a campus delivers, and the rules by which a line is accepted."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -69,15 +70,20 @@ def _is_one_of(raw_files: Sequence[RawFile]) -> str:
     return f"file_name IN ({literals(file.name for file in raw_files)})"
 
 
-def lay_out_lines(lines: DataFrame, folder: str, raw_files: Sequence[RawFile] = RAW_FILES) -> None:
-    """Unpack a table of ``file_name`` and ``line`` into text inputs in one pass, unless that was already done."""
-    spark, marker = lines.sparkSession, f"{folder}/_laid_out"
-    if files.exists(spark, marker):
-        return
-    lines.where(_is_one_of(raw_files)).write.mode("overwrite").partitionBy("file_name").text(folder)
+def lay_out_lines(lines: DataFrame, parent: str, raw_files: Sequence[RawFile] = RAW_FILES) -> str:
+    """Unpack a table of ``file_name`` and ``line`` into text inputs, in one pass, and return their folder.
+
+    If ``parent`` already holds a finished layout, that one is returned.
+    """
+    spark = lines.sparkSession
+    if finished := files.list_names(spark, f"{parent}/_finished"):
+        return f"{parent}/{finished[0]}"
+    attempt = uuid.uuid4().hex
+    lines.where(_is_one_of(raw_files)).write.partitionBy("file_name").text(f"{parent}/{attempt}")
     for file in raw_files:
-        files.create_folder(spark, f"{folder}/file_name={file.name}")
-    files.create_empty_file(spark, marker)
+        files.create_folder(spark, f"{parent}/{attempt}/file_name={file.name}")
+    files.create_empty_file(spark, f"{parent}/_finished/{attempt}")
+    return f"{parent}/{attempt}"
 
 
 def locate(spark: SparkSession, folder: str, file: RawFile) -> str:
@@ -105,7 +111,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     widths, checks = [], []
     for fields in dict.fromkeys(file.fields for file in RAW_FILES):
         applies = _is_one_of([file for file in RAW_FILES if file.fields == fields])
-        valid = [field_matches(f"fields[{at}]", field.pattern) for at, field in enumerate(fields) if at and field.pattern]
+        valid = [field_matches(f"fields[{at}]", f.pattern) for at, f in enumerate(fields) if f.pattern and f != _ID]
         widths.append(f"WHEN {applies} THEN {len(fields)}")
         checks.append(f"WHEN {applies} THEN {' AND '.join(valid) or 'true'}")
     reason = f"""
@@ -116,7 +122,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
              WHEN NOT CASE {" ".join(checks)} END THEN 'value'
         END"""
     # Later filters cannot be pushed through a generator, so a line is split once and not once per check.
-    return lines.selectExpr("*", f"explode(array({split_fields('line')})) AS fields").withColumn("reason", F.expr(reason))
+    split = lines.selectExpr("*", f"explode(array({split_fields('line')})) AS fields")
+    return split.withColumn("reason", F.expr(reason))
 
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:

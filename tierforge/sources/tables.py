@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tierforge.sources import files
 
 _WHOLE, _PART = "whole", "part"
-# Upserts are merged when the table is read. After this many, the merged table is written instead.
-_UPSERTS_PER_REWRITE = 16
+# Additions are merged when the table is read. After this many, it pays to write the merged table instead.
+_ADDITIONS_PER_REWRITE = 16
 
 
 def tag_for(*ingredients: object) -> str:
@@ -82,10 +82,13 @@ class StoredTable:
         """Replace the rows with these non-null keys and insert the others, unless the tag was used before."""
         if tag in self.tags():
             return
-        if len(self._live_versions()) > _UPSERTS_PER_REWRITE:
+        if self.is_fragmented():
             self.replace(self.read(key))
         self._write(rows, _PART, tag)
 
+    def is_fragmented(self) -> bool:
+        return len(self._live_versions()) > _ADDITIONS_PER_REWRITE
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned versions, which may be removed once no job is using the table."""
         live = {f"version={version.number}" for version in self._live_versions()}

@@ -31,7 +31,11 @@ def stream_file_ingest(
     accepted = (
         reduce(DataFrame.union, map(accepted_lines, TABLE_FIELDS, typed))
         .groupBy("file_name", "outcome")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("count(DISTINCT id) AS n_ids"), F.expr("sum(amount) AS total_amount"))
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("count(DISTINCT id) AS n_ids"),
+            F.expr("sum(amount) AS total_amount"),
+        )
     )
     rejected = quarantine.groupBy("file_name", F.expr("reason AS outcome")).agg(F.expr("count(*) AS n_lines"))
     return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tierforge.campus import TIERS
 from tierforge.models.cascade import CascadeStore
 from tierforge.models.forest import ForestSettings
+from tierforge.operators.lookup import matching
 from tierforge.operators.metrics import weighted_f1
 from tierforge.plans.prediction import subsidy_cascade
-from tierforge.plans.store import FeatureStore
+from tierforge.plans.store import FeatureStore, join_features
 from tierforge.plans.submissions import GUESS_KEY, paired_guesses
 from tierforge.session import checkpoint, work_folder
 from tierforge.sources.inputs import read_input, stream_input
 from tierforge.sources.tables import StoredTable
-from tierforge.streaming.running import append_to_table, for_each_batch
+from tierforge.streaming.running import for_each_batch
 
 _RAISED_SCHEMA = "fold int, studentid bigint, money int, subsidy int, replaces int, run_date date"
 _CONFUSION_SCHEMA = "run_date date, truth int, guess int, n_pairs bigint"
@@ -59,8 +60,7 @@ def _raised_guesses(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived guesses that are new or higher than the stored ones, with the tier that each ``replaces``."""
     run_dates = [day for (day,) in arrived.select("run_date").distinct().collect()]
     earlier = (
-        stored.where(F.col("run_date").isin(run_dates))
-        .join(arrived, GUESS_KEY, "left_semi")
+        matching(stored.where(F.col("run_date").isin(run_dates)), arrived, GUESS_KEY)
         .groupBy(*GUESS_KEY)
         .agg(F.expr("max(subsidy) AS replaces"))
     )
@@ -77,21 +77,29 @@ def stream_cascade_scoring(
 ) -> DataFrame:
     """Give each student a tier as their request arrives, from stored features and a cascade fitted beforehand.
 
-    A resumed stream keeps its cascade. A request without stored features is scored as all zeros.
-    ``batch_subsidy`` is what the same cascade gives the stored request outside the stream, as a check.
+    A resumed stream keeps its cascade, and a student who asks again keeps their tier. Features are brought up to
+    date at each start; a student who joins the list while the stream is running is scored as all zeros.
+    ``batch_subsidy`` is what the same cascade gives the same features outside the stream, as a check.
     """
     store = FeatureStore.open(spark, data_dir, work_dir)
     folder = f"{store.work_dir}/streams/cascade_scoring"
     models = CascadeStore(spark, f"{folder}/cascade")
-    if models.tag() is None:
+    if models.exists():
+        model = models.load()
+    else:
         model = subsidy_cascade(settings).fit(store.train())
         models.save(model)
-    else:
-        model = models.load()
 
     features = store.test().drop("split", "money")
-    requests = stream_input(spark, data_dir, "student_test").join(features, "id", "left")
     # Each tier is stored with the features that led to it, since later students shift the stored ranks and bins.
-    decided = model.transform(requests).selectExpr("prediction AS subsidy", *features.columns)
-    decisions = append_to_table(decided, f"{folder}/predictions", interval)
-    return model.transform(decisions).selectExpr("id AS studentid", "subsidy", "prediction AS batch_subsidy")
+    decisions = StoredTable(spark, f"{folder}/predictions", f"{features.schema.toDDL()}, subsidy int")
+
+    def apply(requests: DataFrame, tag: str) -> None:
+        answered = matching(decisions.read().select("id"), requests, ["id"])
+        students = requests.distinct().join(answered, "id", "left_anti")
+        routed = model.route(join_features(students, [matching(features, requests, ["id"])]), features.columns)
+        decisions.append(routed.selectExpr(*features.columns, "prediction AS subsidy"), tag)
+
+    for_each_batch(stream_input(spark, data_dir, "student_test"), apply, folder, interval)
+    checked = model.route(decisions.read(), ["id", "subsidy"])
+    return checked.selectExpr("id AS studentid", "subsidy", "prediction AS batch_subsidy")
