@@ -62,6 +62,15 @@ def test_prediction_finds_hidden_paid_students_and_exports_them(spark, labels, h
     assert [row["n_typical"] for row in read_csv_folder(f"{work}/reports/tier_counts")] == ["9325", "741", "465", "354"]
 
 
+def test_budget_is_kept_and_goes_to_paid_students_far_more_often_than_by_chance(spark, labels, half_hidden):
+    rows = frame(prediction.subsidy_budget_assign(spark, *half_hidden, SMALL)).sort_values("claim_position")
+    n_students = len(rows)
+    assert rows.claim_position.tolist() == list(range(1, n_students + 1))
+    assert [(rows.subsidy >= tier).sum() for tier in TIERS[1:]] == [n_students * n // 10885 for n in (1560, 819, 354)]
+    truly_paid = rows.studentid.map(labels) > 0
+    assert (rows.subsidy > 0).is_monotonic_decreasing and truly_paid[rows.subsidy > 0].mean() > 2.5 * truly_paid.mean()
+
+
 def test_streamed_requests_are_scored_once_by_the_same_cascade(spark, labels, half_hidden):
     inputs, work = half_hidden
     first = rows_of(stream_cascade_scoring(spark, inputs, work, settings=SMALL))

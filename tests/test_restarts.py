@@ -1,8 +1,11 @@
 """Jobs that are stopped between two writes, restarted, or run again end with the same tables."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from tests.awkward_rows import AWKWARD_ROWS, FIRST_DAY, txn
+from tests.awkward_rows import AWKWARD_ROWS, BATCHES, FIRST_DAY, LEDGER, txn
 from tests.support import add_input_file, assert_same_rows, run_sql, write_inputs
 from tierforge.plans import deliveries, deliveries_sql, features, features_sql
 from tierforge.plans.store import FeatureStore, feature_table
@@ -40,6 +43,17 @@ def test_matrix_refuses_a_repeated_student(spark, inputs, work):
     assert not feature_table(spark, work, "matrix").tags()
 
 
+def test_rebuilding_one_snapshot_leaves_the_others_untouched(spark, inputs, work):
+    features.card_features_month_end(spark, inputs, work)
+    before = set(Path(work).glob("card_snapshots/*/*.parquet"))
+    add_input_file(inputs, "card_ledger", [txn(4711)])
+    rebuilt = features.card_features_month_end(spark, inputs, work, only=[date(2024, 4, 30)])
+    expected = f"FROM ({features_sql.CARD_FEATURES_MONTH_END}) WHERE month_end = '2024-04-30'"
+    assert_same_rows(rebuilt, run_sql(inputs, expected))
+    changed = before ^ set(Path(work).glob("card_snapshots/*/*.parquet"))
+    assert {file.parent.name for file in changed} == {"month_end=2024-04-30"}
+
+
 def test_merge_stopped_after_inserting_a_delivery(spark, inputs, work, stop_before_publishing):
     stop_before_publishing("receipts", str(FIRST_DAY))
     with pytest.raises(InterruptedError):
@@ -48,10 +62,12 @@ def test_merge_stopped_after_inserting_a_delivery(spark, inputs, work, stop_befo
     for _ in range(2):
         assert_same_rows(deliveries.ledger_batch_merge(spark, inputs, work), expected)
     assert StoredTable(spark, f"{work}/ledger").read().count() == max(expected["n_stored"].to_pylist())
-    assert StoredTable(spark, f"{work}/quarantine/deliveries").read().count() == 2
+    without_id = [row for row in LEDGER + BATCHES if row[0] is None]
+    assert StoredTable(spark, f"{work}/quarantine/deliveries").read().count() == len(without_id)
 
 
-def test_upsert_stopped_before_publishing_a_delivery(spark, inputs, work, stop_before_publishing):
+def test_upsert_stopped_before_publishing_a_delivery(spark, inputs, work, stop_before_publishing, monkeypatch):
+    monkeypatch.setattr("tierforge.sources.tables._ADDITIONS_PER_REWRITE", 1)
     stop_before_publishing("/features/", str(FIRST_DAY))
     with pytest.raises(InterruptedError):
         deliveries.card_features_upsert(spark, inputs, work)

@@ -54,7 +54,7 @@ CARD_PROFILE = Profile(
     arithmetic=Money(),
     blocks=(
         *[
-            Block(f"{english}_pos", f"{IS_PURCHASE} AND category = '{category}'", "amount")
+            Block(f"{english}_pos", f"category = '{category}' AND {IS_PURCHASE}", "amount")
             for category, english in CATEGORIES.items()
         ],
         Block("all_pos", IS_PURCHASE, "amount"),

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.functions.sql_text import literals
 from tierforge.session import in_parallel, work_folder
 from tierforge.sources import raw_text
 from tierforge.sources.files import fingerprint
@@ -71,9 +70,15 @@ def text_version(spark: SparkSession, text_dir: str, raw_files: Sequence[RawFile
 
 
 def unpack_raw_lines(spark: SparkSession, data_dir: str, work_dir: str, table: str | None = None) -> str:
-    """Turn the table ``raw_lines`` back into text files, all six or those of one table, and return their folder."""
+    """Turn the table ``raw_lines`` back into text files, those of one table or all six, and return their folder.
+
+    When all six are unpacked, lines of any other file go to quarantine.
+    """
     version = fingerprint(spark, [input_path(data_dir, "raw_lines")])
     lines, raw_files = read_input(spark, data_dir, "raw_lines"), raw_text.files_of(table) if table else RAW_FILES
+    if not table:
+        strays = raw_text.rejected_lines(lines.where(f"NOT {raw_text.is_from(RAW_FILES)}"))
+        StoredTable(spark, f"{work_dir}/quarantine/unknown_files").ensure(version, lambda: strays)
     return raw_text.lay_out_lines(lines, f"{work_dir}/text/{table or 'all'}-{version}", raw_files)
 
 
@@ -103,7 +108,7 @@ def raw_line_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None
     lines = read_input(spark, data_dir, "raw_lines")
     rejected = StoredTable(spark, f"{work_dir}/quarantine/all").replace(raw_text.rejected_lines(lines))
     # Unknown names share one row, which keeps the report at seven rows whatever arrives.
-    known_name = f"IF(file_name IN ({literals(file.name for file in RAW_FILES)}), file_name, 'other') AS file_name"
+    known_name = f"IF({raw_text.is_from(RAW_FILES)}, file_name, 'other') AS file_name"
     counts = (
         lines.selectExpr(known_name, "1 AS line", "0 AS rejected")
         .union(rejected.selectExpr(known_name, "0", "1"))

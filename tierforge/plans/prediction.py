@@ -1,6 +1,7 @@
 """Jobs that fit the cascade on the labelled students and give the unlabelled ones a tier."""
 
 import datetime
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tierforge.functions.sql_text import literal, literals
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeModel, CascadeStore, probability_column
 from tierforge.models.forest import ForestSettings
+from tierforge.operators.quotas import assign_by_quota
 from tierforge.plans.ingest import load_text_inputs, unpack_raw_lines
 from tierforge.plans.store import FeatureStore
 from tierforge.session import in_parallel, small_frame, work_folder
@@ -96,6 +98,24 @@ def raw_files_to_predictions(
     return text_files_to_predictions(spark, unpack_raw_lines(spark, data_dir, work_dir), work_dir, run_date, settings)
 
 
+def subsidy_budget_assign(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+    shares: Mapping[int, int] = EXPECTED_COUNTS,
+) -> DataFrame:
+    """Tiers for the unlabelled students under a fixed budget, handed out by the cascade's probabilities.
+
+    The majority rule of balanced forests pays about twice as many students as a typical intake has paid ones.
+    Here the tiers are filled in the proportions of ``shares``, and ``claim_position`` orders a waiting list.
+    """
+    store = FeatureStore.open(spark, data_dir, work_dir)
+    scored = subsidy_cascade(settings).fit(store.train()).transform(store.test())
+    tiers = assign_by_quota(scored, "id", [probability_column(stage) for stage in STAGES], shares)
+    return tiers.selectExpr("id AS studentid", "claim_position", "tier AS subsidy")
+
+
 def cascade_model_save_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import EXPECTED_COUNTS, STAGES, TIERS
-from tierforge.functions.arithmetic import f1_score
+from tierforge.functions.arithmetic import equal_width_bin, f1_score, ratio
 from tierforge.functions.sql_text import literal, literals
 from tierforge.functions.stages import last_stage_reached, routed_tier
-from tierforge.operators.ordering import with_position
+from tierforge.operators.quotas import assign_by_quota
 from tierforge.session import checkpoint, small_frame
 from tierforge.sources.inputs import read_input
 
@@ -43,6 +43,15 @@ def _labelled_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _student_votes(spark, data_dir).join(labelled, "studentid")
 
 
+def _stage_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``stage``, ``votes`` and true ``label`` of every student who has both at a stage."""
+    per_stage = ", ".join(
+        f"{literal(stage.name)}, {votes}, {stage.label('money')}" for stage, votes in zip(STAGES, _VOTES)
+    )
+    stacked = _labelled_votes(spark, data_dir).selectExpr(f"stack({len(STAGES)}, {per_stage}) AS (stage, votes, label)")
+    return stacked.dropna()
+
+
 def cascade_route_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tier per student: that of the first stage without a majority for going higher.
 
@@ -58,22 +67,15 @@ def cascade_route_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's hits and errors at every vote threshold. Balanced training makes a majority pay too many."""
-    per_stage = ", ".join(
-        f"{literal(stage.name)}, {votes}, {stage.label('money')}" for stage, votes in zip(STAGES, _VOTES)
-    )
-    students = (
-        _labelled_votes(spark, data_dir)
-        .selectExpr(f"stack({len(STAGES)}, {per_stage}) AS (stage, threshold, label)")
-        .where("threshold IS NOT NULL AND label IS NOT NULL")
-    )
     every_threshold = spark.range(TREES + 1, numPartitions=1).selectExpr(
         f"explode(array({_STAGE_NAMES}))", "int(id)", "int(NULL)"
     )
     # The windows run over one row per threshold, not over students.
     up_to, whole = "OVER (PARTITION BY stage ORDER BY threshold)", "OVER (PARTITION BY stage)"
     return (
-        students.union(every_threshold)
-        .groupBy("stage", "threshold")
+        _stage_examples(spark, data_dir)
+        .union(every_threshold)
+        .groupBy("stage", F.expr("votes AS threshold"))
         .agg(F.expr("count_if(label = 0) AS negatives"), F.expr("count_if(label = 1) AS positives"))
         .selectExpr(
             "stage",
@@ -87,27 +89,38 @@ def stage_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stage_vote_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether each stage's votes can be read as probabilities, per band of votes.
+
+    A forest trained on equal classes overstates the rarer one. ``corrected_share`` undoes that by scaling the odds
+    with the stage's real class sizes; unlike ``vote_share`` it should come close to ``observed_share``.
+    """
+    # The windows run over one row per vote count, not over students.
+    for_higher = "votes * sum(higher) OVER (PARTITION BY stage)"
+    for_lower = f"({TREES} - votes) * sum(n - higher) OVER (PARTITION BY stage)"
+    return (
+        _stage_examples(spark, data_dir)
+        .groupBy("stage", "votes")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS higher"))
+        .selectExpr("*", f"{ratio(for_higher, f'{for_higher} + {for_lower}')} AS corrected")
+        .groupBy("stage", F.expr(f"{equal_width_bin('votes', 0, TREES, bands)} AS band"))
+        .agg(
+            F.expr("sum(n) AS n_students"),
+            F.expr(f"sum(votes * n) / ({TREES} * sum(n)) AS vote_share"),
+            F.expr("sum(corrected * n) / sum(n) AS corrected_share"),
+            F.expr("sum(higher) / sum(n) AS observed_share"),
+        )
+    )
+
+
 def tier_quota_assign(spark: SparkSession, data_dir: str, shares: Mapping[int, int] = EXPECTED_COUNTS) -> DataFrame:
     """Hand out tiers in the proportions of ``shares``, as a fixed budget demands.
 
     Each stage passes on its quota of the students with the most votes. ``claim_position`` is a student's place
     in the first stage's queue.
     """
-    queue = checkpoint(_student_votes(spark, data_dir).dropna())
-    n_students = queue.count()
-    settled = []
-    for stage, votes in zip(STAGES, _VOTES):
-        quota = n_students * sum(n for tier, n in shares.items() if tier > stage.tier) // sum(shares.values())
-        placed = with_position(queue, [], [F.desc(votes), "studentid"])
-        if not settled:
-            placed = placed.withColumn("claim_position", F.col("position"))
-        placed = checkpoint(placed)
-        settled.append(placed.where(f"position > {quota}").selectExpr("studentid", "claim_position", str(stage.tier)))
-        queue = placed.where(f"position <= {quota}").drop("position")
-    tiers = queue.selectExpr("studentid", "claim_position", f"{TIERS[-1]} AS subsidy")
-    for lower in settled:
-        tiers = tiers.union(lower)
-    return tiers
+    complete = _student_votes(spark, data_dir).dropna()
+    return assign_by_quota(complete, "studentid", _VOTES, shares).withColumnRenamed("tier", "subsidy")
 
 
 def cascade_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,17 @@ WITH outcomes AS (
 SELECT *, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1 FROM outcomes
 """
 
+STAGE_VOTE_CALIBRATION = f"""
+WITH examples AS (
+    SELECT stage, votes / 500 AS p, greatest(ceil(votes / 50) - 1, 0)::INT AS band, (money > tier)::INT AS label,
+           avg((money > tier)::INT) OVER (PARTITION BY stage) AS base_rate
+    FROM {COUNTING_VOTES} JOIN subsidy_train ON id = studentid JOIN {STAGE_TIERS} USING (stage) WHERE money >= tier)
+SELECT stage, band, count(*) AS n_students, avg(p) AS vote_share,
+       sum(p * base_rate / nullif(p * base_rate + (1 - p) * (1 - base_rate), 0)) / count(*) AS corrected_share,
+       avg(label) AS observed_share
+FROM examples GROUP BY ALL
+"""
+
 TIER_QUOTA_ASSIGN = f"""
 WITH first_queue AS (
     SELECT *, count(*) OVER () AS n, row_number() OVER (ORDER BY a DESC, studentid) AS claim_position

@@ -55,6 +55,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new place in the shared folder for something that only this application reads."""
+    return f"{shared_folder(spark)}/tierforge/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
+def checkpoint_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for wide rows of which most readers need only a few columns."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Divide narrow rows with a unique key among all cores, before they are joined to something much wider.
 

@@ -66,7 +66,8 @@ def table_schema(table: str) -> str:
     return ", ".join(["split string", *[f"{field.name} {field.kind}" for field in TABLE_FIELDS[table]]])
 
 
-def _is_one_of(raw_files: Sequence[RawFile]) -> str:
+def is_from(raw_files: Sequence[RawFile]) -> str:
+    """SQL for whether a line belongs to one of the files."""
     return f"file_name IN ({literals(file.name for file in raw_files)})"
 
 
@@ -79,7 +80,7 @@ def lay_out_lines(lines: DataFrame, parent: str, raw_files: Sequence[RawFile] =
     if finished := files.list_names(spark, f"{parent}/_finished"):
         return f"{parent}/{finished[0]}"
     attempt = uuid.uuid4().hex
-    lines.where(_is_one_of(raw_files)).write.partitionBy("file_name").text(f"{parent}/{attempt}")
+    lines.where(is_from(raw_files)).write.partitionBy("file_name").text(f"{parent}/{attempt}")
     for file in raw_files:
         files.create_folder(spark, f"{parent}/{attempt}/file_name={file.name}")
     files.create_empty_file(spark, f"{parent}/_finished/{attempt}")
@@ -110,12 +111,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` and the first ``reason`` to reject it, which is null for a sound line."""
     widths, checks = [], []
     for fields in dict.fromkeys(file.fields for file in RAW_FILES):
-        applies = _is_one_of([file for file in RAW_FILES if file.fields == fields])
+        applies = is_from([file for file in RAW_FILES if file.fields == fields])
         valid = [field_matches(f"fields[{at}]", f.pattern) for at, f in enumerate(fields) if f.pattern and f != _ID]
         widths.append(f"WHEN {applies} THEN {len(fields)}")
         checks.append(f"WHEN {applies} THEN {' AND '.join(valid) or 'true'}")
     reason = f"""
-        CASE WHEN NOT {_is_one_of(RAW_FILES)} THEN 'unknown_file'
+        CASE WHEN NOT {is_from(RAW_FILES)} THEN 'unknown_file'
              WHEN line = '' THEN 'blank'
              WHEN size(fields) != CASE {" ".join(widths)} END OR NOT {is_whole_line("fields", "line")} THEN 'shape'
              WHEN NOT {field_matches("fields[0]", _ID.pattern)} THEN 'id'
@@ -134,7 +135,7 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
         f"try_cast({field_text(f'get(fields, {at})')} AS {field.kind}) AS {field.name}"
         for at, field in enumerate(TABLE_FIELDS[table])
     ]
-    sound = judge_lines(lines.where(_is_one_of(raw_files))).where("reason IS NULL")
+    sound = judge_lines(lines.where(is_from(raw_files))).where("reason IS NULL")
     return sound.selectExpr(f"CASE file_name {split} END AS split", *typed)
 
 

@@ -1,4 +1,8 @@
-"""Starting streams and waiting for them."""
+"""Starting streams and waiting for them.
+
+A stream works off the waiting input and stops, keeping its progress in ``folder``. With an ``interval`` such as
+'1 minute' it instead keeps looking for input until it is stopped.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,22 +14,9 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run(writer: DataStreamWriter, folder: str, interval: str | None = None) -> None:
-    """Work off the waiting input, with progress kept in ``folder``.
-
-    With an ``interval`` such as '1 minute' the stream instead keeps looking for input until it is stopped.
-    """
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", f"{folder}/progress").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def append_to_table(stream: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Run a stream into Spark's exactly-once Parquet sink and return all rows stored so far."""
-    run(stream.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, interval)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, interval)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
@@ -34,11 +25,21 @@ def for_each_batch(
 ) -> None:
     """Call ``apply`` with each micro-batch and a tag, which is the same when the batch is replayed after a stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(rows, f"batch {number}"))
-    run(writer, folder, interval)
+    _run(stream.sparkSession, writer, folder, interval)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _state_on_disk(spark):
+        query = triggered.option("checkpointLocation", f"{folder}/progress").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started here in RocksDB instead of the heap, unless the session has made a choice."""
     if spark.conf.get(_STATE_PROVIDER, None):
         yield
