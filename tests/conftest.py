@@ -12,7 +12,13 @@ from tierforge.sources import files
 
 @pytest.fixture(scope="session")
 def spark():
-    return get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    return get_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

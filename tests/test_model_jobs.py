@@ -38,16 +38,20 @@ def labels(campus):
     return dict(rows_of(run_sql(campus, "FROM subsidy_train")))
 
 
-@pytest.fixture(scope="module")
-def half_hidden(spark, campus, labels, tmp_path_factory):
+def hide_half(campus, labels, folder):
     """Input and work folder of a campus on which every second labelled student is to be predicted instead."""
-    folder, students = tmp_path_factory.mktemp("half_hidden"), sorted(labels.items())
+    students = sorted(labels.items())
     for table in ("card_ledger", "score_train", "score_test"):
         (folder / f"{table}.parquet").symlink_to(f"{campus}/{table}.parquet")
     write_inputs(folder, {"subsidy_train": students[::2], "student_test": [(key,) for key, _ in students[1::2]]})
     return str(folder), str(folder / "work")
 
 
+@pytest.fixture(scope="module")
+def half_hidden(spark, campus, labels, tmp_path_factory):
+    return hide_half(campus, labels, tmp_path_factory.mktemp("half_hidden"))
+
+
 def test_prediction_finds_hidden_paid_students_and_exports_them(spark, labels, half_hidden):
     inputs, work = half_hidden
     tiers = dict(rows_of(prediction.subsidy_predict_export(spark, inputs, work, date(2024, 9, 1), SMALL)))
@@ -71,12 +75,12 @@ def test_budget_is_kept_and_goes_to_paid_students_far_more_often_than_by_chance(
     assert (rows.subsidy > 0).is_monotonic_decreasing and truly_paid[rows.subsidy > 0].mean() > 2.5 * truly_paid.mean()
 
 
-def test_streamed_requests_are_scored_once_by_the_same_cascade(spark, labels, half_hidden):
-    inputs, work = half_hidden
+def test_streamed_requests_are_scored_once_by_the_same_cascade(spark, campus, labels, tmp_path):
+    inputs, work = hide_half(campus, labels, tmp_path)
     first = rows_of(stream_cascade_scoring(spark, inputs, work, settings=SMALL))
     assert paid_and_unpaid_recall([labels[row[0]] for row in first], [row[1] for row in first]) >= 0.65
 
-    add_input_file(inputs, "student_test", [(1,)])
+    add_input_file(inputs, "student_test", [(1,), first[0][:1]])
     resumed = rows_of(stream_cascade_scoring(spark, inputs, work, settings=ForestSettings(trees=1, seed=0)))
     assert [row[0] for row in set(resumed) - set(first)] == [1] and len(resumed) == len(first) + 1
     assert all(streamed == batch and streamed in TIERS for _, streamed, batch in resumed)

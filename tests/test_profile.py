@@ -65,8 +65,8 @@ def test_profile_with_many_blocks_and_a_gate_outside_them(spark):
     assert filled == [{"shop": "a", "sum_aisle0": 1.5, "sum_aisle69": 5.0}, {"shop": "c"}]
 
 
-@pytest.mark.parametrize("broadcast_hashes", [0, 1000])
-def test_unseen_transactions_with_and_without_the_sieve(spark, monkeypatch, broadcast_hashes):
+@pytest.mark.parametrize("broadcast_hashes", [0, 3, 1000], ids=["no day sifted", "quiet days sifted", "all sifted"])
+def test_unseen_transactions_are_the_set_difference(spark, monkeypatch, broadcast_hashes):
     monkeypatch.setattr(ledger, "BROADCAST_HASHES", broadcast_hashes)
     offered = [row[:-1] for row in BATCHES]
     history = ledger.with_month(small_frame(spark, LEDGER, LEDGER_SCHEMA))

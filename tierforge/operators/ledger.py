@@ -1,12 +1,14 @@
 """Cleaning transactions, and telling new ones from those already known."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# The calendar month of a transaction as a number, 0 without a time. Equal rows always share their month.
-MONTH = "coalesce(year(date(ts)) * 100 + month(date(ts)), 0) AS month"
+# The month and day of a transaction as numbers, 0 without a time. Equal rows always share both.
+_MONTH = "coalesce(year(date(ts)) * 100 + month(date(ts)), 0)"
+_DAY = "coalesce(unix_date(date(ts)), 0)"
 # Up to this many 64-bit row hashes are broadcast to sift the history before it is shuffled.
 BROADCAST_HASHES = 2_000_000
 
@@ -27,22 +29,18 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def with_month(transactions: DataFrame) -> DataFrame:
-    return transactions.selectExpr("*", MONTH)
+    return transactions.selectExpr("*", f"{_MONTH} AS month")
 
 
 def unseen_transactions(offered: DataFrame, history: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
     """The distinct offered rows that have an id and are not in the history.
 
-    ``history`` has the column of :func:`with_month`, and only the months that are offered are read from it.
-    The columns in ``earliest`` describe the delivery instead of the transaction; each keeps its least value.
+    ``history`` has the column of :func:`with_month`. The columns in ``earliest`` describe the delivery instead
+    of the transaction; each keeps its least value.
     """
     offered = offered.where("id IS NOT NULL")
     columns = [name for name in offered.columns if name not in earliest]
-    per_month = dict(with_month(offered).groupBy("month").count().collect())
-    history = history.where(F.col("month").isin(list(per_month))).select(*columns)
-    if sum(per_month.values()) <= BROADCAST_HASHES:
-        hashes = offered.select(F.xxhash64(*columns).alias("_hash"))
-        history = history.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    history = _possible_copies(history, offered, columns)
     # Grouping compares whole rows, treats nulls as equal and folds any mass of copies on the map side.
     return (
         offered.withColumn("_known", F.lit(False))
@@ -52,3 +50,24 @@ def unseen_transactions(offered: DataFrame, history: DataFrame, earliest: Sequen
         .where("NOT _known")
         .drop("_known")
     )
+
+
+def _possible_copies(history: DataFrame, offered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A part of the history, found without shuffling it, that has every row equal to an offered one.
+
+    Only the offered days can have any. Most of those get just a few late rows, whose hashes sift the day's history;
+    days with too many offered rows for that are taken whole.
+    """
+    # One row per calendar day, the quietest first.
+    days = with_month(offered).groupBy("month", F.expr(f"{_DAY} AS day")).agg(F.expr("count(*) AS n_rows")).collect()
+    days.sort(key=lambda day: day.n_rows)
+    n_quiet = sum(total <= BROADCAST_HASHES for total in accumulate(day.n_rows for day in days))
+
+    def on_days(rows: DataFrame, chosen: Sequence[Row]) -> DataFrame:
+        in_months = F.col("month").isin(sorted({day.month for day in chosen}))
+        return rows.where(in_months & F.expr(_DAY).isin([day.day for day in chosen])).select(*columns)
+
+    row_hash = F.xxhash64(*columns)
+    hashes = on_days(with_month(offered), days[:n_quiet]).select(row_hash.alias("_hash"))
+    sifted = on_days(history, days[:n_quiet]).join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+    return sifted.union(on_days(history, days[n_quiet:]))

@@ -44,3 +44,12 @@ def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     """The rows whose key is in ``wanted``, which is cheap to read again. Few keys leave ``rows`` unshuffled."""
     keys = wanted.select(*on)
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, list(on), "left_semi")
+
+
+def require_same_keys(left: DataFrame, right: DataFrame, on: Sequence[str], complaint: str) -> None:
+    """Fail unless both sides hold the same non-null keys, once each."""
+    sides = left.selectExpr(*on, "1 AS side").union(right.selectExpr(*on, "-1"))
+    is_faulty = " OR ".join(["count(*) != 2", "sum(side) != 0", *[f"{name} IS NULL" for name in on]])
+    n_faulty = sides.groupBy(*on).agg(F.expr(f"{is_faulty} AS faulty")).where("faulty").count()
+    if n_faulty:
+        raise ValueError(f"{complaint}: {n_faulty} keys are null, missing on one side or repeated.")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.session import in_parallel, work_folder
+from tierforge.session import in_parallel, side_by_side, work_folder
 from tierforge.sources import raw_text
 from tierforge.sources.files import fingerprint
 from tierforge.sources.inputs import input_path, read_input
@@ -44,10 +44,14 @@ def load_text_table(spark: SparkSession, text_dir: str, work_dir: str, table: st
     if table == "ledger":
         typed = StoredTable(spark, path, raw_text.table_schema(table), partition_by=["split"])
     else:
-        typed, rows = StoredTable(spark, path), distinct_scores(rows) if table == "scores" else roster(rows)
+        typed = StoredTable(spark, path)
+        rows = distinct_scores(rows) if table == "scores" else roster(rows)
     quarantine = StoredTable(spark, f"{work_dir}/quarantine/{table}")
-    loads = [(typed, rows), (quarantine, raw_text.rejected_lines(lines))]
-    stored, _ = in_parallel(spark, lambda load: load[0].ensure(version, lambda: load[1]), loads)
+    stored, _ = side_by_side(
+        spark,
+        lambda: typed.ensure(version, lambda: rows),
+        lambda: quarantine.ensure(version, lambda: raw_text.rejected_lines(lines)),
+    )
     return stored.select(*rows.columns)
 
 

@@ -14,7 +14,7 @@ from tierforge.models.forest import ForestSettings
 from tierforge.operators.quotas import assign_by_quota
 from tierforge.plans.ingest import load_text_inputs, unpack_raw_lines
 from tierforge.plans.store import FeatureStore
-from tierforge.session import in_parallel, small_frame, work_folder
+from tierforge.session import checkpoint, in_parallel, side_by_side, small_frame, work_folder
 from tierforge.sources.csv_tables import export_tiers
 from tierforge.sources.reports import report
 from tierforge.sources.tables import StoredTable, tag_for
@@ -126,13 +126,17 @@ def cascade_model_save_score(
     store = FeatureStore.open(spark, data_dir, work_dir)
     fitted = subsidy_cascade(settings).fit(store.train())
     models = CascadeStore(spark, f"{store.work_dir}/cascade")
-    models.save(fitted)
-    before = fitted.transform(store.test()).withColumnRenamed("prediction", "subsidy_before_save")
-    return (
-        models.load()
-        .transform(before)
-        .selectExpr("id AS studentid", *map(probability_column, STAGES), "prediction AS subsidy", "subsidy_before_save")
-    )
+
+    def from_reloaded() -> DataFrame:
+        models.save(fitted)
+        scored = models.load().transform(store.test())
+        return checkpoint(scored.selectExpr("id", *map(probability_column, STAGES), "prediction AS subsidy"))
+
+    def from_fitted() -> DataFrame:
+        return fitted.route(store.test(), ["id"]).selectExpr("id", "prediction AS subsidy_before_save")
+
+    after, before = side_by_side(spark, from_reloaded, from_fitted)
+    return after.join(before, "id").withColumnRenamed("id", "studentid")
 
 
 def cascade_feature_importance(
@@ -155,7 +159,7 @@ def prediction_explanations(
     settings: ForestSettings = ForestSettings(),
     reasons: int = 5,
 ) -> DataFrame:
-    """For reviews and appeals: the features that weighed most in the stage that decided each student's tier.
+    """For appeals: the features that weighed most in the stage that decided each student's tier.
 
     A positive ``contribution`` speaks for the higher tier. The contributions of all the stage's inputs lead
     from its ``baseline`` to the student's ``probability``; the largest in either direction are listed by ``place``.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tierforge.campus import BASE_FEATURES, BIN_COUNTS, CARD_PROFILE, FEATURE_FAMILIES, SCORE_FEATURES
 from tierforge.operators.ledger import clean_ledger
+from tierforge.operators.lookup import require_same_keys
 from tierforge.operators.profile import entity_profile
 from tierforge.operators.ranking import rank_features
 from tierforge.operators.scaling import value_range, with_bin_columns, with_ratio_to_group_max
-from tierforge.session import in_parallel, spread, work_folder
+from tierforge.session import side_by_side, spread, work_folder
 from tierforge.sources.students import CampusInputs, listed_students, student_lists
 from tierforge.sources.tables import StoredTable
 
@@ -27,7 +28,7 @@ def score_features(scores: DataFrame) -> DataFrame:
 
 
 def id_features(students: DataFrame) -> DataFrame:
-    """Bin codes of the student number. Numbers are given out by intake and faculty, so neighbours are alike."""
+    """Bin codes of the student number, which let a model pick up whatever neighbouring numbers have in common."""
     ids = students.select("id")
     return with_bin_columns(ids, "id", value_range(ids, "id"), BIN_COUNTS)
 
@@ -85,14 +86,14 @@ class FeatureStore:
 
     def base(self) -> DataFrame:
         """:func:`base_features` from the stored card and score tables."""
-        return base_features(self.students(), *self._side_by_side(self.card, self.score))
+        return base_features(self.students(), *side_by_side(self.spark, self.card, self.score))
 
     def ranking(self) -> DataFrame:
         return self._stored("ranking", lambda: ranking_features(self.base()))
 
     def tables(self) -> dict[str, DataFrame]:
         """All four feature tables by family."""
-        ranking, id_bins = self._side_by_side(self.ranking, self.id_bins)
+        ranking, id_bins = side_by_side(self.spark, self.ranking, self.id_bins)
         return dict(zip(FEATURE_FAMILIES, (self.card(), self.score(), id_bins, ranking)))
 
     def matrix(self) -> DataFrame:
@@ -103,7 +104,10 @@ class FeatureStore:
             tables = self.tables()
             return join_features(spine, list((tables | {"score": counting_scores(tables["score"])}).values()))
 
-        return self._stored("matrix", build, lambda matrix: _check_one_row_each(spine, matrix))
+        def check(matrix: DataFrame) -> None:
+            require_same_keys(spine, matrix, ["split", "id"], "Each student needs exactly one matrix row per list")
+
+        return self._stored("matrix", build, check)
 
     def train(self) -> DataFrame:
         return self.matrix().where("split = 'train'")
@@ -111,9 +115,6 @@ class FeatureStore:
     def test(self) -> DataFrame:
         return self.matrix().where("split = 'test'")
 
-    def _side_by_side(self, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
-        return in_parallel(self.spark, lambda build: build(), builders)
-
     def _stored(
         self, name: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -121,11 +122,3 @@ class FeatureStore:
             table = feature_table(self.spark, self.work_dir, name)
             self._opened[name] = table.ensure(self.inputs.version, build, check)
         return self._opened[name]
-
-
-def _check_one_row_each(spine: DataFrame, matrix: DataFrame) -> None:
-    sides = spine.selectExpr("split", "id", "1 AS side").union(matrix.selectExpr("split", "id", "-1"))
-    counted = sides.groupBy("split", "id").agg(F.expr("count(*) != 2 OR sum(side) != 0 AS faulty"))
-    faulty = counted.where("faulty OR id IS NULL").count()
-    if faulty:
-        raise ValueError(f"{faulty} listed ids are null or do not have exactly one matrix row per list.")

@@ -129,17 +129,17 @@ def cascade_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [F.expr(f"int(ceil({votes} / {THRESHOLD_STEP})) * {THRESHOLD_STEP} AS {votes}") for votes in _VOTES]
     counts = checkpoint(_labelled_votes(spark, data_dir).dropna().groupBy("money", *cells).count())
 
-    thresholds = [MAJORITY] * len(STAGES)
-    sweeps = []
-    while len(sweeps) < 2 or sweeps[-1] != sweeps[-2]:
-        for index, current in enumerate(thresholds):
+    thresholds, previous = [MAJORITY] * len(STAGES), None
+    sweeps = [(0, *thresholds, float(_threshold_scores(counts, thresholds, 0)[MAJORITY]))]
+    while thresholds != previous:
+        previous = list(thresholds)
+        for index, current in enumerate(previous):
             scores = _threshold_scores(counts, thresholds, index)
-            sweeps = sweeps or [(*thresholds, scores[current])]
-            thresholds[index] = max(scores, key=lambda candidate: (scores[candidate], candidate == current, -candidate))
-        sweeps.append((*thresholds, max(scores.values())))
+            # Of equally good candidates the current one stays, or else the lowest is taken.
+            thresholds[index] = max([current, *scores], key=scores.get)
+        sweeps.append((len(sweeps), *thresholds, float(scores[thresholds[-1]])))
     columns = ", ".join(f"threshold_{stage.name.lower()} int" for stage in STAGES)
-    rows = [(number, *sweep[:-1], float(sweep[-1])) for number, sweep in enumerate(sweeps)]
-    return small_frame(spark, rows, f"round_no int, {columns}, macro_f1 double")
+    return small_frame(spark, sweeps, f"round_no int, {columns}, macro_f1 double")
 
 
 def _threshold_scores(counts: DataFrame, thresholds: Sequence[int], index: int) -> dict[int, Fraction]:

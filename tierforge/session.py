@@ -87,6 +87,11 @@ def in_parallel(
             pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once, so that the short stages of one fill the gaps of another."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a local relation, which needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """Scoring as things arrive: students' requests by the cascade, and outside predictions against the truth."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tierforge.plans.store import FeatureStore, join_features
 from tierforge.plans.submissions import GUESS_KEY, paired_guesses
 from tierforge.session import checkpoint, work_folder
 from tierforge.sources.inputs import read_input, stream_input
+from tierforge.sources.students import CampusInputs
 from tierforge.sources.tables import StoredTable
 from tierforge.streaming.running import for_each_batch
 
@@ -81,7 +84,8 @@ def stream_cascade_scoring(
     date at each start; a student who joins the list while the stream is running is scored as all zeros.
     ``batch_subsidy`` is what the same cascade gives the same features outside the stream, as a check.
     """
-    store = FeatureStore.open(spark, data_dir, work_dir)
+    inputs = CampusInputs.read(spark, data_dir)
+    store = FeatureStore(replace(inputs, unlabelled=inputs.unlabelled.distinct()), work_dir)
     folder = f"{store.work_dir}/streams/cascade_scoring"
     models = CascadeStore(spark, f"{folder}/cascade")
     if models.exists():
