@@ -55,7 +55,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
     sortable.sort(key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in sortable]
-    for ours, theirs in zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order))):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for ours, theirs in zip(rows_of(actual), rows_of(expected)):
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 

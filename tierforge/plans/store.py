@@ -42,7 +42,7 @@ def counting_scores(scores: DataFrame) -> DataFrame:
 
 def join_features(spine: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     """Add the columns of tables with one row per id to every row of the spine."""
-    return reduce(lambda rows, table: rows.join(table, "id", "left"), tables, spread(spine, "id"))
+    return reduce(lambda rows, table: rows.join(table, "id", "left"), tables, spread(spine))
 
 
 def base_features(students: DataFrame, card: DataFrame, score: DataFrame) -> DataFrame:

@@ -67,12 +67,13 @@ def checkpoint_columns(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Divide narrow rows with a unique key among all cores, before they are joined to something much wider.
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide narrow rows among all cores, before they are joined to something much wider.
 
     Spark sizes partitions by their bytes at the time of a shuffle, and would leave a list of ids in a few tasks.
+    A join that has to shuffle anyway replaces this shuffle by its own.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def in_parallel(
