@@ -59,11 +59,12 @@ BATCHES = [
 
 RUN, VOID_RUN = date(2024, 1, 5), date(2024, 1, 6)
 CARD_LINES = [
+    *["\ufeff1,,,,,,"] * 2,
     '1,a,"b,""c""",,"",-0.5,"7"',
     "1,,,,,,",
     "1,,,,,9999999999999999.99,-9999999999999999.99",
     '1,a,"' + 'x""' * 3000 + '",c, ,1,2',
-    "1,a\\,b,c ,d,1,2",
+    "1,a\\,b,c\u2028,d,1,2",
     "",
     " ",
     "1,a,b,c,d,1",
@@ -78,7 +79,7 @@ CARD_LINES = [
     "1,a,b,c,d,1.234,2",
     "1,a,b,c,d,1e3,2",
     "1,a,b,c,d,.5,2",
-    "1,a,b,c,d,1,2 ",
+    "1,a,b,c,d,1,2\u2028",
 ]
 
 AWKWARD_ROWS = {

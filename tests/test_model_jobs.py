@@ -151,16 +151,7 @@ def test_out_of_fold_predictions(spark, campus, campus_work, labels):
     assert 0.65 <= paid_and_unpaid_recall(rows.money, rows.subsidy) <= 0.9
 
 
-@pytest.mark.parametrize(
-    ("job", "tier", "least_auc"),
-    [
-        (validation.stage_any_subsidy_forest, 0, 0.75),
-        (validation.stage_low_vs_higher_forest, 1000, 0.6),
-        (validation.stage_mid_vs_top_forest, 1500, 0.5),
-    ],
-)
-def test_single_stages_beat_chance(spark, campus, campus_work, labels, job, tier, least_auc):
-    rows = frame(job(spark, campus, campus_work, SMALL))
+def check_stage(rows, labels, tier, least_auc):
     expected = [(key, money > tier) for key, money in labels.items() if money >= tier]
     assert sorted(zip(rows.id, rows.label)) == sorted(expected)
     assert (rows.vote == (rows.probability > 0.5)).all()
@@ -168,6 +159,17 @@ def test_single_stages_beat_chance(spark, campus, campus_work, labels, job, tier
     assert least_auc < (higher[:, None] > lower).mean() < 0.95
 
 
+def test_first_stage_alone(spark, campus, campus_work, labels):
+    check_stage(frame(validation.stage_any_subsidy_forest(spark, campus, campus_work, SMALL)), labels, 0, 0.75)
+
+
+def test_later_stages_alone_on_a_campus_with_enough_paid_students(spark, data_root, tmp_path):
+    large = str(data_root / "sf0.1")
+    labels = dict(rows_of(run_sql(large, "FROM subsidy_train")))
+    check_stage(frame(validation.stage_low_vs_higher_forest(spark, large, str(tmp_path), SMALL)), labels, 1000, 0.7)
+    check_stage(frame(validation.stage_mid_vs_top_forest(spark, large, str(tmp_path), SMALL)), labels, 1500, 0.58)
+
+
 def test_cascade_and_flat_forest_are_compared_on_the_same_students(spark, campus, campus_work, labels):
     rows = frame(validation.cascade_vs_flat_forest(spark, campus, campus_work, SMALL))
     assert sorted(rows.id) == sorted(labels)

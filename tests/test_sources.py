@@ -84,7 +84,7 @@ def test_exports_ascend_through_their_files_and_replace_only_their_date(spark, t
 
 def test_text_files_are_found_in_train_and_test_folders(spark, tmp_path):
     # Made-up files, one with a byte-order mark, Windows line ends and a stray header.
-    contents = {"train": "﻿1,2,3\r\nid,academy,rank\r\n1,2,3\r\n", "test": "1,2,3\n4,,"}
+    contents = {"train": "\ufeff1,2,3\r\nid,academy,rank\r\n1,2,3\r\n", "test": "1,2,3\n4,,"}
     for split, content in contents.items():
         (tmp_path / split).mkdir()
         (tmp_path / split / f"score_{split}.txt").write_bytes(content.encode())

@@ -31,7 +31,8 @@ class ForestSettings:
     """How a forest is sampled and grown.
 
     A tree has fewer than ``2 ** (max_depth + 1)`` nodes however many rows it learns from, which bounds the
-    model that is sent to the executors. ``ratio`` is how many times the smallest class any other may be.
+    model that is sent to the executors. A leaf holds at least ``min_leaf`` rows, or a tenth of a sample too small
+    for that. ``ratio`` is how many times the smallest class any other may be.
     """
 
     trees: int = 500
@@ -119,11 +120,12 @@ class BalancedForest(Estimator):
         if not all(draw.before.values()):
             raise MissingClassError(f"Cannot fit {self.name}: it lacks a class. Rows per label: {draw.before}")
 
+        n_rows = sum(draw.after.values())
         classes = {"ml_attr": {"type": "nominal", "num_vals": self.n_classes}}
         sample = (
             dataset.where(draw.kept)
             .select(self.key, F.expr(f"double({self.label})").alias("_label", metadata=classes), features)
-            .repartition(_training_tasks(sum(draw.after.values())), self.key)
+            .repartition(_training_tasks(n_rows), self.key)
             .sortWithinPartitions(self.key)
         )
         learner = _ForestLearner(
@@ -132,7 +134,7 @@ class BalancedForest(Estimator):
             probabilityCol="_probabilities",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf,
+            minInstancesPerNode=min(settings.min_leaf, math.ceil(n_rows / 10)),
             maxBins=settings.bins,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,

@@ -24,8 +24,13 @@ _NO_BLOCK = -1
 _MASK_BITS = 63
 
 
+@dataclass(frozen=True)
 class Doubles:
-    """The arithmetic of floating-point measures, as SQL expressions."""
+    """The arithmetic of floating-point measures, as SQL expressions.
+
+    A measure is prepared once per row and reduced to totals. Once those are merged, the whole sum and the mean
+    are worked out from them, and the extremes are restored to the measure's own type.
+    """
 
     def prepare(self, measure: str) -> str:
         return f"double({measure})"

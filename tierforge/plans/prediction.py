@@ -39,7 +39,7 @@ def predict_and_export(
         _report_class_counts(spark, model, work_dir)
         return model.route(store.test(), ["id"]).selectExpr("id AS studentid", "prediction AS subsidy")
 
-    tiers = StoredTable(spark, f"{work_dir}/predictions").ensure(tag_for(store.inputs.version, settings), predict)
+    tiers = StoredTable(spark, f"{work_dir}/predictions").ensure(tag_for(store.version, settings), predict)
     predicted = dict(tiers.groupBy("subsidy").count().collect())
     counts = [(tier, predicted.get(tier, 0), typical) for tier, typical in EXPECTED_COUNTS.items()]
     report(small_frame(spark, counts, "subsidy int, n_predicted bigint, n_typical bigint"), work_dir, "tier_counts")

@@ -14,7 +14,7 @@ from tierforge.operators.ranking import rank_features
 from tierforge.operators.scaling import value_range, with_bin_columns, with_ratio_to_group_max
 from tierforge.session import side_by_side, spread, work_folder
 from tierforge.sources.students import CampusInputs, listed_students, student_lists
-from tierforge.sources.tables import StoredTable
+from tierforge.sources.tables import StoredTable, tag_for
 
 
 def card_features(ledger: DataFrame) -> DataFrame:
@@ -60,12 +60,13 @@ def feature_table(spark: SparkSession, work_dir: str | None, name: str) -> Store
 
 
 class FeatureStore:
-    """Gives each table as stored, first building it if it is absent or was made from other inputs."""
+    """Gives each table as stored, first building it if it is absent or was made from other inputs or definitions."""
 
     def __init__(self, inputs: CampusInputs, work_dir: str | None = None):
         self.inputs = inputs
         self.spark = inputs.ledger.sparkSession
         self.work_dir = work_folder(self.spark, work_dir)
+        self.version = tag_for(inputs.version, CARD_PROFILE, BIN_COUNTS)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -120,5 +121,5 @@ class FeatureStore:
     ) -> DataFrame:
         if name not in self._opened:
             table = feature_table(self.spark, self.work_dir, name)
-            self._opened[name] = table.ensure(self.inputs.version, build, check)
+            self._opened[name] = table.ensure(self.version, build, check)
         return self._opened[name]

@@ -54,7 +54,7 @@ RAW_FILES = (
     RawFile("subsidy_train.txt", "students", "train", TABLE_FIELDS["students"]),
     RawFile("studentID_test.txt", "students", "test", (_ID,)),
 )
-QUARANTINE_SCHEMA = "file_name string, line string, reason string"
+_BOM = "\ufeff"
 
 
 def files_of(table: str) -> list[RawFile]:
@@ -80,7 +80,10 @@ def lay_out_lines(lines: DataFrame, parent: str, raw_files: Sequence[RawFile] =
     if finished := files.list_names(spark, f"{parent}/_finished"):
         return f"{parent}/{finished[0]}"
     attempt = uuid.uuid4().hex
-    lines.where(is_from(raw_files)).write.partitionBy("file_name").text(f"{parent}/{attempt}")
+    # Readers drop one byte-order mark at the start of a file. Doubling a line's own keeps it wherever the line lands.
+    guarded = F.expr(f"IF(startswith(line, '{_BOM}'), '{_BOM}' || line, line)")
+    writer = lines.where(is_from(raw_files)).withColumn("line", guarded).write
+    writer.partitionBy("file_name").text(f"{parent}/{attempt}")
     for file in raw_files:
         files.create_folder(spark, f"{parent}/{attempt}/file_name={file.name}")
     files.create_empty_file(spark, f"{parent}/_finished/{attempt}")
@@ -100,8 +103,9 @@ def locate(spark: SparkSession, folder: str, file: RawFile) -> str:
 
 def read_lines(spark: SparkSession, folder: str, raw_files: Sequence[RawFile] = RAW_FILES) -> DataFrame:
     """The ``file_name`` and ``line`` of every line in the UTF-8 text inputs."""
+    line = f"IF(startswith(value, '{_BOM * 2}'), substr(value, 2), value) AS line"
     parts = [
-        spark.read.text(locate(spark, folder, file)).selectExpr(f"{literal(file.name)} AS file_name", "value AS line")
+        spark.read.text(locate(spark, folder, file)).selectExpr(f"{literal(file.name)} AS file_name", line)
         for file in raw_files
     ]
     return reduce(DataFrame.union, parts)
