@@ -8,7 +8,7 @@ import pytest
 from tests.support import rows_of
 from tierforge.campus import MATRIX_FEATURES, STAGES
 from tierforge.functions.arithmetic import equal_width_bin, exact_mean, minor_units, money_sum
-from tierforge.functions.delimited import field_text, is_whole_line, split_fields
+from tierforge.functions.delimited import field_text, line_matches, split_fields
 from tierforge.functions.sql_text import literal, quoted
 from tierforge.functions.stages import last_stage_reached, routed_tier, select_by_name
 from tierforge.session import small_frame
@@ -55,7 +55,8 @@ def test_every_short_line_is_split_as_by_hand(spark):
     lines = ["".join(letters) for size in range(8) for letters in itertools.product('a,"', repeat=size)]
     rows = small_frame(spark, [(line,) for line in lines], "line string")
     rows = rows.selectExpr("*", f"{split_fields('line')} AS f")
-    split = rows.selectExpr("line", f"IF({is_whole_line('f', 'line')}, transform(f, x -> {field_text('x')}), NULL)")
+    is_sound = " OR ".join(line_matches("line", [None] * n) for n in range(1, 9))
+    split = rows.selectExpr("line", f"IF({is_sound}, transform(f, x -> {field_text('x')}), NULL)")
     assert dict(rows_of(split)) == {line: _fields_by_hand(line) for line in lines}
 
 

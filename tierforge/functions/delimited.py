@@ -1,35 +1,31 @@
-"""Strict splitting of comma-separated lines. Arguments and results are SQL expressions.
+"""Strict checking and splitting of comma-separated lines. Arguments and results are SQL expressions.
 
 Spark's CSV reader repairs stray quotes and skips blank lines, so it cannot tell which lines are broken.
 """
 
+from collections.abc import Sequence
+
 from tierforge.functions.sql_text import literal
 
-# One field and its comma: wholly quoted with inner quotes doubled, or free of quotes. The possessive
-# quantifiers keep matching linear and off the stack, however long the field is.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A field is wholly quoted with inner quotes doubled, or free of quotes. The possessive quantifiers keep
+# matching linear and off the stack, however long it is.
+_ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes, up to the first place where the quoting is broken."""
-    return (
-        f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', {literal(_FIELD)}, 1),"""
-        f" split({line}, ',', -1))"
-    )
+def line_matches(line: str, patterns: Sequence[str | None]) -> str:
+    """Whether a line is soundly quoted and has one field per regular expression, None standing for any text."""
+    fields = [_ANY_FIELD if pattern is None else f'{pattern}|"(?:{pattern})"' for pattern in patterns]
+    whole_line = r"\A" + ",".join(f"(?:{field})" for field in fields) + r"\z"
+    return f"{line} RLIKE {literal(whole_line)}"
 
 
-def is_whole_line(fields: str, line: str) -> str:
-    """Whether :func:`split_fields` reached the end of the line, so that its quoting is sound."""
-    return f"array_join({fields}, ',') = {line}"
+def split_fields(line: str) -> str:
+    """The fields of a soundly quoted line, still in their quotes."""
+    with_quotes = f"regexp_extract_all({line} || ',', {literal(f'({_ANY_FIELD}),')}, 1)"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
 
 
 def field_text(field: str) -> str:
     """A field without its quotes; null when it is empty."""
     inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""
-
-
-def field_matches(field: str, pattern: str) -> str:
-    """Whether the whole of a field, quoted or not, matches a regular expression."""
-    quoted_or_not = rf'\A("?)(?:{pattern})\1\z'
-    return f"{field} RLIKE {literal(quoted_or_not)}"

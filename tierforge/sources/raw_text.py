@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import TIERS
-from tierforge.functions.delimited import field_matches, field_text, is_whole_line, split_fields
+from tierforge.functions.delimited import field_text, line_matches, split_fields
 from tierforge.functions.sql_text import literal, literals
 from tierforge.sources import files
 
@@ -111,24 +111,14 @@ def read_lines(spark: SparkSession, folder: str, raw_files: Sequence[RawFile] =
     return reduce(DataFrame.union, parts)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and the first ``reason`` to reject it, which is null for a sound line."""
-    widths, checks = [], []
+def _fits_its_file(checked_fields: int | None = None) -> str:
+    """SQL for whether a line has the shape of its file and valid values in its first fields, by default in all."""
+    branches = []
     for fields in dict.fromkeys(file.fields for file in RAW_FILES):
+        patterns = [field.pattern if field in fields[:checked_fields] else None for field in fields]
         applies = is_from([file for file in RAW_FILES if file.fields == fields])
-        valid = [field_matches(f"fields[{at}]", f.pattern) for at, f in enumerate(fields) if f.pattern and f != _ID]
-        widths.append(f"WHEN {applies} THEN {len(fields)}")
-        checks.append(f"WHEN {applies} THEN {' AND '.join(valid) or 'true'}")
-    reason = f"""
-        CASE WHEN NOT {is_from(RAW_FILES)} THEN 'unknown_file'
-             WHEN line = '' THEN 'blank'
-             WHEN size(fields) != CASE {" ".join(widths)} END OR NOT {is_whole_line("fields", "line")} THEN 'shape'
-             WHEN NOT {field_matches("fields[0]", _ID.pattern)} THEN 'id'
-             WHEN NOT CASE {" ".join(checks)} END THEN 'value'
-        END"""
-    # Later filters cannot be pushed through a generator, so a line is split once and not once per check.
-    split = lines.selectExpr("*", f"explode(array({split_fields('line')})) AS fields")
-    return split.withColumn("reason", F.expr(reason))
+        branches.append(f"WHEN {applies} THEN {line_matches('line', patterns)}")
+    return f"CASE {' '.join(branches)} ELSE false END"
 
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
@@ -139,9 +129,20 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
         f"try_cast({field_text(f'get(fields, {at})')} AS {field.kind}) AS {field.name}"
         for at, field in enumerate(TABLE_FIELDS[table])
     ]
-    sound = judge_lines(lines.where(is_from(raw_files))).where("reason IS NULL")
-    return sound.selectExpr(f"CASE file_name {split} END AS split", *typed)
+    return (
+        lines.where(f"{is_from(raw_files)} AND {_fits_its_file()}")
+        .selectExpr("file_name", f"{split_fields('line')} AS fields")
+        .selectExpr(f"CASE file_name {split} END AS split", *typed)
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    return judge_lines(lines).where("reason IS NOT NULL").select("file_name", "line", "reason")
+    """All the lines that :func:`accepted_rows` takes for no table, each with the first ``reason`` that applies."""
+    reason = f"""
+        CASE WHEN NOT {is_from(RAW_FILES)} THEN 'unknown_file'
+             WHEN line = '' THEN 'blank'
+             WHEN NOT {_fits_its_file(checked_fields=0)} THEN 'shape'
+             WHEN NOT {_fits_its_file(checked_fields=1)} THEN 'id'
+             ELSE 'value'
+        END"""
+    return lines.where(f"NOT {_fits_its_file()}").selectExpr("file_name", "line", f"{reason} AS reason")
