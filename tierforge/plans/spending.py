@@ -88,9 +88,9 @@ def category_active_cards_approx(spark: SparkSession, data_dir: str) -> DataFram
 def student_median_spend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's median and 90th-percentile purchase, which unlike the mean shrug off keying errors.
 
-    Both come from a mergeable summary whose positions are off by at most 0.1% of the holder's purchases.
+    Both come from a mergeable summary whose positions are off by at most 0.25% of the holder's purchases.
     """
-    sizes = f"percentile_approx({to_sortable_double(minor_units('amount'))}, array(0.5, 0.9), 1000)"
+    sizes = f"percentile_approx({to_sortable_double(minor_units('amount'))}, array(0.5, 0.9), 400)"
     median, p90 = (major_units(from_sortable_double(f"sizes[{at}]"), 18) for at in (0, 1))
     return (
         _purchases(spark, data_dir)

@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Below this, setting up a task's wide projections and forests takes longer than its rows do.
+_LEAST_WIDE_ROWS_PER_TASK = 1500
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs also run in any other session."""
@@ -68,12 +71,13 @@ def checkpoint_columns(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Divide narrow rows among all cores, before they are joined to something much wider.
+    """Divide narrow rows among the cores, before they are joined to something much wider.
 
     Spark sizes partitions by their bytes at the time of a shuffle, and would leave a list of ids in a few tasks.
     A join that has to shuffle anyway replaces this shuffle by its own.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    worthwhile = 1 + rows.count() // _LEAST_WIDE_ROWS_PER_TASK
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, worthwhile))
 
 
 def in_parallel(
