@@ -89,7 +89,8 @@ def _mergesort(suffixes: HashedSuffixes, places: np.ndarray) -> np.ndarray:
             earlier = suffixes.precedes(order[slots[unplaced]], order[middle])
             high[unplaced[earlier]], low[unplaced[~earlier]] = middle[earlier], middle[~earlier] + 1
         joined = np.full_like(order, -1)
-        joined[low + in_run] = order[slots]
+        # The places ascend unless a collision misled a search. Even then each suffix must get a slot of its own.
+        joined[np.maximum.accumulate(low) + in_run] = order[slots]
         joined[joined < 0] = np.delete(order, slots)
         order, width = joined, 2 * width
     return order
