@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.frames import pack, stored, unpack, utf8
-from tierforge.llm.markup import HEADINGS, Block, Page, read_page
+from tierforge.llm.markup import HEADINGS, Block, Page, is_text, read_page
 from tierforge.llm.url_filter import url_host
 from tierforge.operators.lookup import lookup
 
@@ -84,18 +84,20 @@ def _tokenise(sources: pa.Array) -> pa.Array:
 def breaches(tokens: Sequence[int], template: Template) -> set[int]:
     """The classes that a page shows out of order, or that overlap a stronger class instead of nesting with it."""
     broken, nest = set(), []
-    for member in filter(None, map(template.get, tokens)):
-        if member.vector in broken:
+    for token in tokens:
+        member = template.get(token)
+        if member is None or member.vector in broken:
             continue
         depth = next((depth for depth, last in enumerate(nest) if last.vector == member.vector), len(nest))
         expected = nest[depth].place + 1 if depth < len(nest) else 0
-        unfinished = nest[depth + 1 :]
-        if member.place != expected or any((it.pages, it.size) > (member.pages, member.size) for it in unfinished):
+        # A fixed text may fill one copy of a repeating element, as a notice fills one of an article's paragraphs.
+        crossed = [] if is_text(token) else nest[depth + 1 :]
+        if member.place != expected or any((it.pages, it.size) > (member.pages, member.size) for it in crossed):
             broken.add(member.vector)
             del nest[depth : depth + 1]
         else:
-            broken.update(inner.vector for inner in unfinished)
-            nest[depth:] = [member] if member.place + 1 < member.size else []
+            broken.update(inner.vector for inner in crossed)
+            nest[depth : depth + 1 + len(crossed)] = [member] if member.place + 1 < member.size else []
     return broken
 
 

@@ -71,7 +71,12 @@ class Page(NamedTuple):
 
 
 def _token(role: int, label: str) -> int:
-    return xxh3_64_intdigest(label.encode(errors="replace"), role) >> 1
+    return xxh3_64_intdigest(label.encode(errors="replace"), role) >> 2 << 1
+
+
+def is_text(token: int) -> bool:
+    """A start tag's token is even, an end tag's negative, and a text's odd."""
+    return token > 0 and token % 2 == 1
 
 
 def _describe(tag: str, markup: str) -> tuple[str, bool, bool]:
@@ -138,7 +143,7 @@ class _Reader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             number = self._open[-1][1]
             element = self.page.elements[number]
-            self.page.tokens.append(_token(element.role + 1, text))
+            self.page.tokens.append(_token(element.role, text) + 1)
             is_headline = element.tag in HEADINGS and (element.article or element.main)
             if not element.furniture and (is_headline or not element.header):
                 self.page.blocks.append(Block(number, self.page.tokens[-1], text, min(self._linked, len(text))))
