@@ -92,7 +92,7 @@ def fit_toxicity(
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     buckets, ratios = telling_ratios(count_grams(examples, 2, grams, once_per_text=True), max_features)
     if not (len(buckets) and 0 < n_toxic < n_examples):
-        return ToxicityModel(grams, buckets[:0], ratios[:0], float(np.log((n_toxic + 1) / (n_examples - n_toxic + 2))))
+        return ToxicityModel(grams, buckets[:0], ratios[:0], float(np.log((n_toxic + 1) / (n_examples - n_toxic + 1))))
 
     # Every iteration is a job, so the narrow vectors are held in few tasks.
     vectors = stored(_feature_vectors(examples, grams, buckets, ratios)).coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
