@@ -1,6 +1,5 @@
 """The Spark session, the shared folder for intermediate results, and concurrent job submission."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -35,13 +34,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, which is the same for every call and session.
+
+    Only a session without separate executors may leave it unset, and then works in its warehouse folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tierforge-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
