@@ -80,6 +80,13 @@ def test_contributions_lead_from_one_baseline_to_every_probability(accounts, mod
     assert usage > 10 * noise
 
 
+def test_the_bound_on_labelled_rows_shows_in_the_counts_and_bounds_the_trees(accounts):
+    settings = ForestSettings(trees=5, max_class_rows=12)
+    bounded = Cascade(STAGES, top_tier=9, tier="plan", key="account", settings=settings).fit(accounts)
+    assert all(n_before > n_after == 12 for _, _, n_before, n_after in bounded.class_counts())
+    assert all(depth < n_leaves <= 24 for forest in bounded.forests for depth, n_leaves in forest.tree_sizes())
+
+
 def test_a_stage_without_one_of_its_classes_is_an_error(accounts):
     with pytest.raises(MissingClassError, match="basic or more"):
         CASCADE.fit(accounts.where("plan != 9"))

@@ -51,10 +51,12 @@ class Cascade(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "CascadeModel":
         tiers = [*[stage.tier for stage in self.stages], self.top_tier]
-        unknown = dataset.where(f"({self.tier} IN ({literals(tiers)})) IS NOT TRUE").count()
+        labels = checkpoint(dataset.select(self.key, self.tier))
+        unknown = labels.where(f"({self.tier} IN ({literals(tiers)})) IS NOT TRUE").count()
         if unknown:
             raise ValueError(f"{unknown} training rows have a {self.tier} other than {tiers}.")
-        forests = in_parallel(dataset.sparkSession, lambda stage: self.stage_forest(stage).fit(dataset), self.stages)
+        learners = map(self.stage_forest, self.stages)
+        forests = in_parallel(dataset.sparkSession, lambda learner: learner.fit_drawn_from(labels, dataset), learners)
         return CascadeModel(self.stages, self.top_tier, forests)
 
 
@@ -87,14 +89,16 @@ class CascadeModel(Model):
         """
         settled = []
         for index, (stage, forest) in enumerate(zip(self.stages, self.forests)):
-            needed_later = [name for later in self.stages[index + 1 :] for name in later.inputs]
-            carried = map(quoted, dict.fromkeys([*keep, *needed_later]))
-            scored = checkpoint(forest.transform(rows).selectExpr(*carried, "probabilities[1] AS probability"))
+            needed_later = {name for later in self.stages[index + 1 :] for name in later.inputs} - set(keep)
+            # Features are stored only for the rows that go on.
+            carried = f"IF(probability > 0.5, struct({', '.join(map(quoted, sorted(needed_later)))}), NULL)"
+            voted = forest.transform(rows).withColumn("probability", F.expr("probabilities[1]"))
+            scored = checkpoint(voted.selectExpr(*map(quoted, keep), "probability", f"{carried} AS _carried"))
             tier = f"IF(probability > 0.5, {self.top_tier}, {stage.tier}) AS prediction"
             here = scored if stage == self.stages[-1] else scored.where("probability <= 0.5")
             outcome = [tier, f"{literal(stage.name)} AS last_stage", "probability"]
             settled.append(here.selectExpr(*map(quoted, keep), *outcome))
-            rows = scored.where("probability > 0.5").drop("probability")
+            rows = scored.where("probability > 0.5").selectExpr(*map(quoted, keep), "_carried.*")
         return reduce(DataFrame.union, settled)
 
     def class_counts(self) -> list[tuple[str, int, int, int]]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.cells import as_filled_array
-from tierforge.operators.sampling import balanced_draw
+from tierforge.operators.sampling import Draw, balanced_draw
 from tierforge.session import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -30,16 +30,17 @@ _MOST_ROWS_PER_TASK = 50_000
 class ForestSettings:
     """How a forest is sampled and grown.
 
-    A tree has fewer than ``2 ** (max_depth + 1)`` nodes however many rows it learns from, which bounds the
-    model that is sent to the executors. A leaf holds at least ``min_leaf`` rows, or a tenth of a sample too small
-    for that. ``ratio`` is how many times the smallest class any other may be.
+    Trees grow fully: down to single rows, as deep as MLlib can go. ``ratio`` is how many times the smallest class any
+    other may be. A tree has at most as many leaves as rows, so ``max_class_rows`` is what bounds the model that the
+    executors are sent: a larger class gives that many rows, drawn by the seeded hash, and the class counts show it.
     """
 
     trees: int = 500
-    max_depth: int = 10
-    min_leaf: int = 5
+    max_depth: int = 30
+    min_leaf: int = 1
     bins: int = 32
     ratio: int = 1
+    max_class_rows: int = 20_000
     seed: int = 2016
 
 
@@ -112,9 +113,18 @@ class BalancedForest(Estimator):
         self.key = key
         self.settings = settings
 
+    def draw(self, labels: DataFrame) -> Draw:
+        """The balanced sample that the forest learns from."""
+        seed, ratio, most = self.settings.seed, self.settings.ratio, self.settings.max_class_rows
+        return balanced_draw(labels, self.key, self.label, range(self.n_classes), seed, ratio, most)
+
     def _fit(self, dataset: DataFrame) -> "BalancedForestModel":
+        return self.fit_drawn_from(dataset, dataset)
+
+    def fit_drawn_from(self, labels: DataFrame, dataset: DataFrame) -> "BalancedForestModel":
+        """Fit as usual, but choose the sample on ``labels``, a cheaper copy of the dataset's key and label columns."""
         settings, features = self.settings, _feature_vector(dataset, self.inputs)
-        draw = balanced_draw(dataset, self.key, self.label, range(self.n_classes), settings.seed, settings.ratio)
+        draw = self.draw(labels)
         counts = [ClassCount(label, size, draw.after[label]) for label, size in draw.before.items()]
         logger.info("%s: class sizes %s before balancing, %s after", self.name, draw.before, draw.after)
         if not all(draw.before.values()):
@@ -134,7 +144,7 @@ class BalancedForest(Estimator):
             probabilityCol="_probabilities",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
-            minInstancesPerNode=min(settings.min_leaf, math.ceil(n_rows / 10)),
+            minInstancesPerNode=settings.min_leaf,
             maxBins=settings.bins,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
@@ -161,3 +171,7 @@ class BalancedForestModel(Model):
         """Each input with its share of the impurity reduction, the largest first and ties by name."""
         shares = zip(self.inputs, self.forest.featureImportances.toArray().tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
+
+    def tree_sizes(self) -> list[tuple[int, int]]:
+        """Each tree's depth and number of leaves."""
+        return [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in self.forest._java_obj.trees()]

@@ -4,6 +4,7 @@ Chance comes from a seeded hash of the key, so a draw depends neither on how the
 tasks were retried. Keys must be unique integers, for which the hash has no collisions.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,8 +32,10 @@ class Draw:
     after: dict[int, int]
 
 
-def balanced_draw(rows: DataFrame, key: str, label: str, classes: Sequence[int], seed: int, ratio: int = 1) -> Draw:
-    """Cut every class to at most ``ratio`` times the size of the smallest, at random without replacement.
+def balanced_draw(
+    rows: DataFrame, key: str, label: str, classes: Sequence[int], seed: int, ratio: int = 1, most: float = math.inf
+) -> Draw:
+    """Cut every class to ``ratio`` times the size of the smallest and to ``most`` rows, at random without replacement.
 
     A class keeps its lowest lottery numbers. Its cut-off is found by counting rows in ever narrower ranges of
     numbers, which needs neither a sort nor a join and takes four scans of key and label for 10^11 rows.
@@ -49,7 +52,7 @@ def balanced_draw(rows: DataFrame, key: str, label: str, classes: Sequence[int],
     before = Counter(dict.fromkeys(classes, 0))
     for value, _, n_rows in counts:
         before[value] += n_rows
-    after = {value: min(size, ratio * min(before.values())) for value, size in before.items()}
+    after = {value: min(size, ratio * min(before.values()), most) for value, size in before.items()}
 
     missing, cut_offs = dict(after), {}
     while any(missing.values()):
