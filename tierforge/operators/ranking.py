@@ -31,9 +31,13 @@ def with_column_ranks(rows: DataFrame, columns: Sequence[str], values_from: Data
     repeats were removed.
     """
     source = rows if values_from is None else values_from
+    # One scan counts the values of all columns. A count's row is null in every column but its own.
+    counts = source.groupingSets([[column] for column in columns], *columns).agg(F.expr("count(*) AS n_rows"))
+    counts = checkpoint(counts)
 
     def ranks_of(column: str) -> DataFrame:
-        return value_ranks(source, [], [column], column + RANKING_SUFFIX)
+        values = counts.select(column, "n_rows").where(F.col(column).isNotNull())
+        return with_position(values, [], [column], column + RANKING_SUFFIX)
 
     for column, ranks in zip(columns, in_parallel(rows.sparkSession, ranks_of, columns)):
         rows = lookup(rows, ranks, [column], "n_rows")
