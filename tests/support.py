@@ -1,5 +1,6 @@
 """Helpers shared by the tests: building input folders and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -39,6 +40,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def read_csv_folder(folder: str) -> list[dict[str, str]]:
+    """The rows of all part files, in the order of their names."""
+    return [row for part in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*[column.to_pylist() for column in table.columns]))

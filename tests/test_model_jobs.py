@@ -1,33 +1,31 @@
-"""The jobs that fit forests, judged on held-out students. Their forests are small to keep the tests quick."""
+"""The jobs that fit forests, judged on held-out students.
+
+The prediction job and the tree audit run with the default forests. To keep the tests quick, most others get fewer
+trees, which are grown just as fully.
+"""
 
-import csv
 from collections import Counter
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tests.support import add_input_file, rows_of, run_sql, write_inputs
+from tests.support import add_input_file, read_csv_folder, rows_of, run_sql, write_inputs
 from tierforge.campus import STAGES, TIERS
 from tierforge.models.forest import ForestSettings
-from tierforge.plans import ingest_sql, prediction, tuning, validation
+from tierforge.plans import ingest_sql, prediction, serving, tuning, validation
 from tierforge.plans.store_sql import MATRIX_CELLS
 from tierforge.sources.reports import MetricsLog
 from tierforge.sources.tables import StoredTable
 from tierforge.streaming.scoring import stream_cascade_scoring
 
-SMALL = ForestSettings(trees=25, max_depth=5)
+SMALL = ForestSettings(trees=40)
 
 
 def frame(result):
     return result.toArrow().to_pandas()
 
 
-def read_csv_folder(folder):
-    return [row for part in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def paid_and_unpaid_recall(truth, guess):
     truth, guess = np.array(truth) > 0, np.array(guess) > 0
     return (guess[truth].mean() + (~guess[~truth]).mean()) / 2
@@ -38,6 +36,12 @@ def labels(campus):
     return dict(rows_of(run_sql(campus, "FROM subsidy_train")))
 
 
+@pytest.fixture(scope="module")
+def large(data_root, tmp_path_factory):
+    """Input and work folder of a campus with enough paid students to judge every tier."""
+    return str(data_root / "sf0.1"), str(tmp_path_factory.mktemp("large_work"))
+
+
 def hide_half(campus, labels, folder):
     """Input and work folder of a campus on which every second labelled student is to be predicted instead."""
     students = sorted(labels.items())
@@ -54,11 +58,12 @@ def half_hidden(spark, campus, labels, tmp_path_factory):
 
 def test_prediction_finds_hidden_paid_students_and_exports_them(spark, labels, half_hidden):
     inputs, work = half_hidden
-    tiers = dict(rows_of(prediction.subsidy_predict_export(spark, inputs, work, date(2024, 9, 1), SMALL)))
+    tiers = dict(rows_of(prediction.subsidy_predict_export(spark, inputs, work, date(2024, 9, 1))))
     assert sorted(tiers) == sorted(labels)[1::2] and set(tiers.values()) == set(TIERS)
     assert paid_and_unpaid_recall([labels[key] for key in tiers], list(tiers.values())) >= 0.65
+    assert 0.15 <= np.mean([tier > 0 for tier in tiers.values()]) <= 0.5
 
-    prediction.subsidy_predict_export(spark, inputs, work, date(2024, 9, 2), SMALL)
+    prediction.subsidy_predict_export(spark, inputs, work, date(2024, 9, 2))
     expected = [{"studentid": str(key), "subsidy": str(tier)} for key, tier in sorted(tiers.items())]
     assert read_csv_folder(f"{work}/exports/2024-09-01") == read_csv_folder(f"{work}/exports/2024-09-02") == expected
     assert len(StoredTable(spark, f"{work}/predictions").tags()) == 1
@@ -66,6 +71,28 @@ def test_prediction_finds_hidden_paid_students_and_exports_them(spark, labels, h
     assert [row["n_typical"] for row in read_csv_folder(f"{work}/reports/tier_counts")] == ["9325", "741", "465", "354"]
 
 
+def test_default_trees_grow_fully_on_the_whole_smaller_class(spark, labels, half_hidden):
+    assert ForestSettings() == ForestSettings(trees=500, max_depth=30, min_leaf=1, max_class_rows=20_000, seed=2016)
+    audit = prediction.cascade_tree_audit(spark, *half_hidden)
+    assert [kind for _, kind in audit.dtypes] == ["string", "int", "int", "bigint", "bigint", "double"]
+    rows, tiers = frame(audit), [money for _, money in sorted(labels.items())[::2]]
+    for stage in STAGES:
+        trees = rows[rows.stage == stage.name]
+        assert sorted(trees.tree_no) == list(range(1, 501))
+        assert set(trees.n_sample) == {2 * min(tiers.count(stage.tier), sum(tier > stage.tier for tier in tiers))}
+    assert ((rows.depth < rows.n_leaves) & (rows.n_leaves <= rows.n_sample)).all()
+    assert rows.sample_accuracy.min() >= 0.97 and rows.depth.max() > 10
+
+
+def test_screening_finds_paid_students_who_were_taken_off_the_lists(spark, campus, labels, tmp_path):
+    for table in ("card_ledger", "card_batches", "score_train", "score_test", "student_test"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{campus}/{table}.parquet")
+    inputs = write_inputs(tmp_path, {"subsidy_train": sorted(labels.items())[::2]})
+    rows = frame(serving.unlisted_student_screening(spark, inputs, settings=SMALL))
+    rows = rows[rows.id.isin(labels)]
+    assert len(rows) > 500 and paid_and_unpaid_recall(rows.id.map(labels), rows.subsidy) >= 0.65
+
+
 def test_budget_is_kept_and_goes_to_paid_students_far_more_often_than_by_chance(spark, labels, half_hidden):
     rows = frame(prediction.subsidy_budget_assign(spark, *half_hidden, SMALL)).sort_values("claim_position")
     n_students = len(rows)
@@ -86,7 +113,15 @@ def test_streamed_requests_are_scored_once_by_the_same_cascade(spark, campus, la
     assert all(streamed == batch and streamed in TIERS for _, streamed, batch in resumed)
 
 
-def test_raw_files_give_the_features_of_their_accepted_lines(spark, campus, tmp_path, stop_before_publishing):
+def test_raw_files_give_the_features_of_their_accepted_lines(spark, data_root, tmp_path, stop_before_publishing):
+    whole = data_root / "sf0.1"
+    roster = f"SELECT id, money FROM ({ingest_sql.ROSTER_FILE_INGEST}) WHERE split = 'train' ORDER BY id"
+    hidden = dict(rows_of(run_sql(whole, roster))[::2])
+    ids = {str(key) for key in hidden}
+    lines = rows_of(run_sql(whole, "FROM raw_lines"))
+    lines = [row for row in lines if row[0] != "subsidy_train.txt" or row[1].split(",")[0].strip('"') not in ids]
+    campus = write_inputs(tmp_path / "inputs", {"raw_lines": lines + [("studentID_test.txt", key) for key in ids]})
+
     stop_before_publishing("/features/matrix/")
     with pytest.raises(InterruptedError):
         prediction.raw_files_to_predictions(spark, campus, str(tmp_path), settings=SMALL)
@@ -101,7 +136,9 @@ def test_raw_files_give_the_features_of_their_accepted_lines(spark, campus, tmp_
         WHERE split = 'test' AND feature IN ('id_5', 'rate_rank', 'sum_all_pos', 'sum_all_pos_ranking') GROUP BY id"""
     seen = [(key, [id_bin, rate, float(spent), rank]) for key, _, spent, rate, id_bin, rank in rows]
     assert sorted(seen) == sorted(rows_of(run_sql(campus, expected)))
-    assert {row[1] for row in rows} <= set(TIERS)
+    tiers = {row[0]: row[1] for row in rows}
+    assert set(tiers.values()) <= set(TIERS)
+    assert paid_and_unpaid_recall(list(hidden.values()), [tiers[key] for key in hidden]) >= 0.65
     assert len(StoredTable(spark, f"{tmp_path}/loaded/ledger").tags()) == 1
 
 
@@ -112,13 +149,14 @@ def test_reloaded_cascade_gives_the_same_tiers(spark, campus, campus_work):
         assert subsidy == before == next((tier for tier, p in zip(TIERS, probabilities) if p <= 0.5), 2000)
 
 
-def test_importances_are_shares_in_falling_order(spark, campus, campus_work):
-    rows = frame(prediction.cascade_feature_importance(spark, campus, campus_work, SMALL))
+def test_importances_are_shares_in_falling_order(spark, large):
+    rows = frame(prediction.cascade_feature_importance(spark, *large, SMALL))
     for stage in STAGES:
         shares = rows[rows.stage == stage.name].sort_values("place")
         assert sorted(shares.feature) == list(stage.inputs)
         assert shares.importance.is_monotonic_decreasing and shares.importance.sum() == pytest.approx(1)
     assert rows[(rows.stage == "0vsRest") & (rows.place <= 15)].feature.str.startswith("avg_canteen_pos").any()
+    assert "rate_rank" in set(rows[(rows.stage == "1vs23") & (rows.place <= 10)].feature)
 
 
 def test_explanations_name_the_students_own_values_in_the_deciding_stage(spark, campus, campus_work):
@@ -131,21 +169,37 @@ def test_explanations_name_the_students_own_values_in_the_deciding_stage(spark,
     assert rows.groupby("stage").baseline.std().max() < 1e-9
 
 
-def test_cross_validation_resumes_without_logging_a_fold_twice(spark, campus, campus_work, stop_before_publishing):
+def test_cross_validation_resumes_without_logging_a_fold_twice(spark, large, stop_before_publishing):
     stop_before_publishing("cross_validation", "-1.2")
     with pytest.raises(InterruptedError):
-        validation.cascade_cross_validate(spark, campus, campus_work, repeats=2, settings=SMALL)
-    scores = frame(validation.cascade_cross_validate(spark, campus, campus_work, repeats=2, settings=SMALL))
-    scores = scores.set_index("fold")
+        validation.cascade_cross_validate(spark, *large, settings=SMALL)
+    scores = frame(validation.cascade_cross_validate(spark, *large, settings=SMALL)).set_index("fold")
     assert scores.loc["mean"].tolist() == pytest.approx(scores.drop("mean").mean().tolist())
-    assert 0.35 < scores.label123["mean"] < 0.7
-    log = frame(MetricsLog(spark, campus_work, "cross_validation").table.read())
-    assert sorted(log.fold) == sorted(scores.index) == ["1", "2", "3", "4", "mean"] and log.run_id.nunique() == 1
-
-
-def test_out_of_fold_predictions(spark, campus, campus_work, labels):
-    rows = frame(validation.cascade_out_of_fold_predictions(spark, campus, campus_work, SMALL))
-    assert sorted(zip(rows.id, rows.money)) == sorted(labels.items())
+    assert 0.35 < scores.label123["mean"] < 0.7 and scores.macro_f1["mean"] >= 0.028
+    log = frame(MetricsLog(spark, large[1], "cross_validation").table.read())
+    assert sorted(log.fold) == sorted(scores.index) == [*"123456", "mean"] and log.run_id.nunique() == 1
+    counts = [row for fold in "123456" for row in read_csv_folder(f"{large[1]}/reports/tier_counts_fold_{fold}")]
+    assert len(counts) == 24
+    assert sum(int(row["n_predicted"]) for row in counts) == 3 * run_sql(large[0], "FROM subsidy_train").num_rows
+
+
+def test_stage_patterns_are_compared_on_the_same_folds(spark, large):
+    rows = frame(validation.cascade_pattern_trials(spark, *large, SMALL)).sort_values(["setup", "fold", "tier"])
+    assert rows[rows.fold == 1].n_inputs.tolist() == [72, 63, 60, 60, 4, 4, 4, 4, 183, 67, 67, 67] and len(rows) == 24
+    assert (rows.groupby(["fold", "tier"]).n_true.nunique() == 1).all()
+    for _, trial in rows.groupby(["setup", "fold"]):
+        credit = (trial.n_true * 2 * trial.n_hit / (trial.n_true + trial.n_predicted))[trial.tier > 0].sum()
+        assert trial.macro_f1.tolist() == pytest.approx([credit / trial.n_predicted.sum()] * 4)
+    means = rows.groupby("setup").macro_f1.mean()
+    assert 0.028 <= means["standard"] <= 0.08 and means.idxmin() == "score_only"
+    with pytest.raises(ValueError, match="2vs3 select no feature"):
+        validation.cascade_pattern_trials(spark, *large, setups={"typo": {"2vs3": ["poss"]}})
+
+
+def test_out_of_fold_predictions(spark, large):
+    rows = frame(validation.cascade_out_of_fold_predictions(spark, *large, SMALL))
+    assert sorted(zip(rows.id, rows.money)) == sorted(rows_of(run_sql(large[0], "FROM subsidy_train")))
+    assert (rows.subsidy == rows.money).groupby(rows.money).mean().mean() >= 0.42
     sizes = Counter(zip(rows.money, rows.fold))
     assert all(abs(sizes[tier, 1] - sizes[tier, 2]) <= 1 for tier in TIERS)
     assert 0.65 <= paid_and_unpaid_recall(rows.money, rows.subsidy) <= 0.9
@@ -163,27 +217,26 @@ def test_first_stage_alone(spark, campus, campus_work, labels):
     check_stage(frame(validation.stage_any_subsidy_forest(spark, campus, campus_work, SMALL)), labels, 0, 0.75)
 
 
-def test_later_stages_alone_on_a_campus_with_enough_paid_students(spark, data_root, tmp_path):
-    large = str(data_root / "sf0.1")
-    labels = dict(rows_of(run_sql(large, "FROM subsidy_train")))
-    check_stage(frame(validation.stage_low_vs_higher_forest(spark, large, str(tmp_path), SMALL)), labels, 1000, 0.7)
-    check_stage(frame(validation.stage_mid_vs_top_forest(spark, large, str(tmp_path), SMALL)), labels, 1500, 0.58)
+def test_later_stages_alone_on_a_campus_with_enough_paid_students(spark, large):
+    labels = dict(rows_of(run_sql(large[0], "FROM subsidy_train")))
+    check_stage(frame(validation.stage_low_vs_higher_forest(spark, *large, SMALL)), labels, 1000, 0.7)
+    check_stage(frame(validation.stage_mid_vs_top_forest(spark, *large, SMALL)), labels, 1500, 0.58)
 
 
-def test_cascade_and_flat_forest_are_compared_on_the_same_students(spark, campus, campus_work, labels):
-    rows = frame(validation.cascade_vs_flat_forest(spark, campus, campus_work, SMALL))
-    assert sorted(rows.id) == sorted(labels)
+def test_cascade_and_flat_forest_are_compared_on_the_same_students(spark, large):
+    rows = frame(validation.cascade_vs_flat_forest(spark, *large, SMALL))
+    assert sorted(zip(rows.id, rows.money)) == sorted(rows_of(run_sql(large[0], "FROM subsidy_train")))
     for guesses in (rows.cascade_subsidy, rows.flat_subsidy):
-        assert set(guesses) == set(TIERS) and (guesses == rows.money).groupby(rows.money).mean().mean() > 0.33
-    assert {row["model"] for row in read_csv_folder(f"{campus_work}/reports/cascade_vs_flat")} == {"cascade", "flat"}
+        assert set(guesses) == set(TIERS) and 0.4 <= (guesses == rows.money).groupby(rows.money).mean().mean() <= 0.8
+    assert {row["model"] for row in read_csv_folder(f"{large[1]}/reports/cascade_vs_flat")} == {"cascade", "flat"}
 
 
 def test_parameter_search_scores_every_student_under_every_setting(spark, campus, campus_work, labels):
-    rows = frame(tuning.forest_parameter_search(spark, campus, campus_work, trees=[20], depths=[5]))
+    rows = frame(tuning.forest_parameter_search(spark, campus, campus_work))
     paid = sum(money > 0 for money in labels.values())
-    assert (rows.tp + rows.fn).tolist() == [paid] * 2 and (rows.fp + rows.tn).tolist() == [len(labels) - paid] * 2
-    assert rows.fp[rows.unpaid_per_paid == 3].item() < rows.fp[rows.unpaid_per_paid == 1].item()
-    assert rows.f1[rows.best].item() == rows.f1.max() > 0.38
+    assert (rows.tp + rows.fn).tolist() == [paid] * 8 and (rows.fp + rows.tn).tolist() == [len(labels) - paid] * 8
+    assert rows.fp[rows.unpaid_per_paid == 3].max() < rows.fp[rows.unpaid_per_paid == 1].min()
+    assert 0.75 > rows.f1[rows.best].item() == rows.f1.max() > 0.38
 
 
 def test_card_features_matter_most(spark, campus, campus_work, labels):
@@ -194,8 +247,8 @@ def test_card_features_matter_most(spark, campus, campus_work, labels):
 
 
 def test_elimination_keeps_the_more_important_half(spark, campus, campus_work):
-    rows = frame(tuning.recursive_feature_elimination(spark, campus, campus_work, SMALL, fits=3))
+    rows = frame(tuning.recursive_feature_elimination(spark, campus, campus_work, SMALL))
     fits = [fit.sort_values(["importance", "feature"], ascending=[False, True]) for _, fit in rows.groupby("round_no")]
-    assert [len(fit) for fit in fits] == [183, 92, 46]
+    assert [len(fit) for fit in fits] == [183, 92, 46, 23, 12]
     assert all(set(later.feature) == set(earlier.feature[: len(later)]) for earlier, later in zip(fits, fits[1:]))
     assert rows.holdout_auc.between(0.75, 0.95).all()

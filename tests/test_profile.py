@@ -9,7 +9,7 @@ from tierforge.operators import ledger
 from tierforge.operators.profile import Block, Profile, block_totals, entity_profile, finish_profile, merge_totals
 from tierforge.plans.store import card_features
 from tierforge.session import small_frame
-from tierforge.sources.inputs import LEDGER_SCHEMA
+from tierforge.sources.inputs import LEDGER_SCHEMA, SCHEMAS
 
 
 def test_card_features_of_a_ledger_worked_out_by_hand(spark):
@@ -65,11 +65,11 @@ def test_profile_with_many_blocks_and_a_gate_outside_them(spark):
     assert filled == [{"shop": "a", "sum_aisle0": 1.5, "sum_aisle69": 5.0}, {"shop": "c"}]
 
 
-@pytest.mark.parametrize("broadcast_hashes", [0, 3, 1000], ids=["no day sifted", "quiet days sifted", "all sifted"])
-def test_unseen_transactions_are_the_set_difference(spark, monkeypatch, broadcast_hashes):
+@pytest.mark.parametrize("broadcast_hashes", [0, 3, 1000], ids=["shuffled", "hits broadcast", "all broadcast"])
+def test_first_arrivals_are_the_set_difference(spark, monkeypatch, broadcast_hashes):
     monkeypatch.setattr(ledger, "BROADCAST_HASHES", broadcast_hashes)
-    offered = [row[:-1] for row in BATCHES]
-    history = ledger.with_month(small_frame(spark, LEDGER, LEDGER_SCHEMA))
-    unseen = rows_of(ledger.unseen_transactions(small_frame(spark, offered, LEDGER_SCHEMA), history))
-    expected = {row for row in offered if row[0] is not None} - set(LEDGER)
-    assert set(unseen) == expected and len(unseen) == len(expected)
+    history = small_frame(spark, LEDGER, LEDGER_SCHEMA).selectExpr("*", "date(NULL) AS delivered_on")
+    offered = small_frame(spark, BATCHES, SCHEMAS["card_batches"])
+    arrived = rows_of(ledger.first_arrivals(offered, ledger.with_locators(history)))
+    first_days = {row[:-1]: row[-1] for row in reversed(BATCHES) if row[0] is not None and row[:-1] not in LEDGER}
+    assert set(arrived) == {(*row, day, None) for row, day in first_days.items()} and len(arrived) == len(first_days)

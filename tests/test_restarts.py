@@ -1,15 +1,21 @@
 """Jobs that are stopped between two writes, restarted, or run again end with the same tables."""
 
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.awkward_rows import AWKWARD_ROWS, BATCHES, FIRST_DAY, LEDGER, txn
-from tests.support import add_input_file, assert_same_rows, run_sql, write_inputs
+from tests.awkward_rows import AWKWARD_ROWS, BATCHES, FIRST_DAY, LAST_DAY, LEDGER, txn
+from tests.support import add_input_file, assert_same_rows, rows_of, run_sql, write_inputs
+from tierforge.operators import ledger
 from tierforge.plans import deliveries, deliveries_sql, features, features_sql
-from tierforge.plans.store import FeatureStore, feature_table
+from tierforge.plans.store import FeatureStore, card_features, feature_table
 from tierforge.plans.submissions import submission_score_log
+from tierforge.session import small_frame
+from tierforge.sources.incremental import LedgerTable
+from tierforge.sources.inputs import LEDGER_SCHEMA, read_input
 from tierforge.sources.reports import MetricsLog
 from tierforge.sources.tables import StoredTable
 
@@ -55,9 +61,10 @@ def test_rebuilding_one_snapshot_leaves_the_others_untouched(spark, inputs, work
 
 
 def test_merge_stopped_after_inserting_a_delivery(spark, inputs, work, stop_before_publishing):
-    stop_before_publishing("receipts", str(FIRST_DAY))
-    with pytest.raises(InterruptedError):
-        deliveries.ledger_batch_merge(spark, inputs, work)
+    for marker in (("/ledger/", str(LAST_DAY)), ("/receipts/",)):
+        stop_before_publishing(*marker)
+        with pytest.raises(InterruptedError):
+            deliveries.ledger_batch_merge(spark, inputs, work)
     expected = run_sql(inputs, deliveries_sql.LEDGER_BATCH_MERGE)
     for _ in range(2):
         assert_same_rows(deliveries.ledger_batch_merge(spark, inputs, work), expected)
@@ -66,18 +73,45 @@ def test_merge_stopped_after_inserting_a_delivery(spark, inputs, work, stop_befo
     assert StoredTable(spark, f"{work}/quarantine/deliveries").read().count() == len(without_id)
 
 
-def test_upsert_stopped_before_publishing_a_delivery(spark, inputs, work, stop_before_publishing, monkeypatch):
-    monkeypatch.setattr("tierforge.sources.tables._ADDITIONS_PER_REWRITE", 1)
-    stop_before_publishing("/features/", str(FIRST_DAY))
+def test_upsert_stopped_before_publishing_a_delivery(spark, inputs, work, stop_before_publishing):
+    stop_before_publishing("/features/card/", str(FIRST_DAY))
     with pytest.raises(InterruptedError):
         deliveries.card_features_upsert(spark, inputs, work)
-    meanwhile = StoredTable(spark, f"{work}/current_card_features/features").read(["id"])
-    assert meanwhile.where("last_delivery IS NOT NULL").isEmpty()
+    meanwhile = feature_table(spark, work, "card").read(["id"])
+    assert_same_rows(meanwhile, card_features(read_input(spark, inputs, "card_ledger")).toArrow())
     for _ in range(2):
         upserted = deliveries.card_features_upsert(spark, inputs, work)
         assert_same_rows(upserted, run_sql(inputs, deliveries_sql.CARD_FEATURES_UPSERT))
 
 
+def test_deliveries_in_parts_and_a_grown_history_end_as_one_run_does(spark, tmp_path, work, monkeypatch):
+    monkeypatch.setattr("tierforge.sources.tables._ADDITIONS_PER_REWRITE", 2)
+    # The rest of the first day has a row that the last day had brought in the meantime.
+    inputs = write_inputs(tmp_path / "parts", {"card_ledger": LEDGER[1:], "card_batches": BATCHES[2:5] + BATCHES[-1:]})
+    deliveries.ledger_batch_merge(spark, inputs, work)
+    add_input_file(inputs, "card_batches", [*BATCHES[:2], *BATCHES[5:-1], (*txn(7, amount="9.00"), LAST_DAY)])
+    add_input_file(inputs, "card_ledger", [txn(4711), txn(5, ts=None)])
+
+    assert_same_rows(deliveries.ledger_batch_merge(spark, inputs, work), run_sql(inputs, deliveries_sql.LEDGER_BATCH_MERGE))
+    upserted = deliveries.card_features_upsert(spark, inputs, work)
+    assert_same_rows(upserted, run_sql(inputs, deliveries_sql.CARD_FEATURES_UPSERT))
+    offered = rows_of(run_sql(inputs, "FROM card_ledger UNION ALL SELECT * EXCLUDE (delivered_on) FROM card_batches"))
+    stored = Counter(rows_of(LedgerTable(spark, f"{work}/ledger").read()))
+    assert stored == Counter({row for row in offered if row[0] is not None})
+    assert StoredTable(spark, f"{work}/quarantine/deliveries").read().count() == sum(row[0] is None for row in offered)
+
+
+def test_a_load_is_compared_with_the_hashes_of_its_own_days_only(spark, work, capsys):
+    stored = LedgerTable(spark, work)
+    stored.merge(small_frame(spark, LEDGER, LEDGER_SCHEMA), "history")
+    offered = ledger.with_locators(small_frame(spark, [txn(77)], LEDGER_SCHEMA))
+    hits = ledger.possible_copies(stored.entries(), offered).select("row_hash")
+    hits.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*202403", plan) and re.search(r"PushedFilters: .*EqualTo\(day,19783\)", plan)
+    assert "ReadSchema: struct<row_hash:bigint,day:int>" in plan and hits.count() == 1
+
+
 def test_score_log_keeps_earlier_calls_and_returns_its_own(spark, inputs, work):
     sizes = [submission_score_log(spark, inputs, work).count() for _ in range(2)]
     log = MetricsLog(spark, work, "submission_scores").table.read()

@@ -1,3 +1,4 @@
+import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ from tierforge.session import shared_folder, small_frame
 from tierforge.sources import tables
 from tierforge.sources.csv_tables import export_tiers, read_csv_table, write_csv_table
 from tierforge.sources.inputs import SchemaError, read_input
+from tierforge.sources.reports import MetricsLog
 from tierforge.sources.tables import StoredTable
 
 
@@ -96,7 +98,34 @@ def test_text_files_are_found_in_train_and_test_folders(spark, tmp_path):
         load_text_table(spark, str(tmp_path), f"{tmp_path}/work", "ledger")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_local_sessions_without_a_shared_folder_agree_on_one():
+    def folder(checkpoints):
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: checkpoints, setCheckpointDir=print)
+        return shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/data"}))
+
+    assert folder(None) == folder("/data/_shared/1234") == "/data/_shared"
+
+
+def test_two_sessions_append_to_one_log(spark):
+    name = uuid.uuid4().hex
+    for run, session in enumerate([spark, spark.newSession()]):
+        MetricsLog(session, None, name).append(pairs(session, (run, 1)), f"run {run}", "mean")
+    assert sorted(rows_of(MetricsLog(spark, None, name).table.read().select("id"))) == [(0,), (1,)]
+
+
+def test_live_folders_stay_few_over_forty_batches(spark, tmp_path):
+    table, most = StoredTable(spark, str(tmp_path)), 0
+    for batch in range(40):
+        table.compact()
+        table.append(pairs(spark, (batch, 0)), f"batch {batch}")
+        most = max(most, len(list(tmp_path.glob("version=*"))) - len(table.unused_folders()))
+    assert most <= 12 and len(table.tags()) == 40
+    assert sorted(rows_of(table.read())) == [(batch, 0) for batch in range(40)]
+    assert (3, 0) in rows_of(table.read_since("batch 3")) and len(rows_of(table.read_since("batch 38"))) == 2

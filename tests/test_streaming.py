@@ -14,11 +14,11 @@ from tierforge.streaming import cards, cards_sql, ingest, ingest_sql, scoring, s
     ("job", "statement", "streamed", "stopped_table"),
     [
         (cards.stream_new_transactions, cards_sql.STREAM_NEW_TRANSACTIONS, "card_batches", "clean_ledger"),
-        (cards.stream_card_features, cards_sql.STREAM_CARD_FEATURES, "card_ledger", "features"),
+        (cards.stream_card_features, cards_sql.STREAM_CARD_FEATURES, "card_ledger", "features/card"),
         (cards.stream_daily_tier_spend, cards_sql.STREAM_DAILY_TIER_SPEND, "card_ledger", "daily"),
         (cards.stream_card_state, cards_sql.STREAM_CARD_STATE, "card_ledger", "state"),
         (scoring.stream_submission_scores, scoring_sql.STREAM_SUBMISSION_SCORES, "tier_submissions", "confusion"),
-        (ingest.stream_file_ingest, ingest_sql.STREAM_FILE_INGEST, "raw_lines", None),
+        (ingest.stream_file_ingest, ingest_sql.STREAM_FILE_INGEST, "raw_lines", "quarantine"),
     ],
     ids=["new_transactions", "card_features", "daily_spend", "card_state", "submission_scores", "file_ingest"],
 )
@@ -28,10 +28,9 @@ def test_stream_resumes(spark, tmp_path, stop_before_publishing, job, statement,
     assert_same_rows(job(spark, inputs, work), run_sql(inputs, statement))
 
     add_input_file(inputs, streamed, rows[len(rows) // 4 :])
-    if stopped_table:
-        stop_before_publishing(f"/{stopped_table}/")
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            job(spark, inputs, work)
+    stop_before_publishing(f"/{stopped_table}/")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        job(spark, inputs, work)
     assert_same_rows(job(spark, inputs, work), run_sql(inputs, statement))
 
 

@@ -1,5 +1,7 @@
 """The campus-card configuration: vocabularies, features, subsidy tiers and cascade stages."""
 
+from collections.abc import Mapping, Sequence
+
 from tierforge.functions.sql_text import literals
 from tierforge.functions.stages import Stage, select_by_name
 from tierforge.operators.profile import Block, Money, Profile
@@ -39,12 +41,20 @@ EXPECTED_COUNTS = {0: 9325, 1000: 741, 1500: 465, 2000: 354}
 TIERS = tuple(EXPECTED_COUNTS)
 
 # A stage sees the feature columns whose names contain one of its patterns.
+StagePatterns = Mapping[str, Sequence[str]]
 STAGE_PATTERNS = {
     "0vsRest": ("pos", "balance", "payget", "recharge", "lost", "rank", "academy", "id", "_RANKING"),
     "1vs23": ("pos", "balance", "rank", "academy"),
     "2vs3": ("pos", "balance", "rank", "academy"),
 }
 
+# Other choices of stage features that are worth comparing with it.
+PATTERN_SETUPS = {
+    "standard": STAGE_PATTERNS,
+    "card_only": {"0vsRest": ("pos", "balance", "recharge"), "1vs23": ("pos", "balance"), "2vs3": ("pos",)},
+    "score_only": dict.fromkeys(STAGE_PATTERNS, ("rank", "academy")),
+}
+
 IS_PURCHASE = f"txn_type = '{PURCHASE}'"
 IS_LISTED = f"category IN ({literals(CATEGORIES)})"
 
@@ -78,7 +88,7 @@ FEATURE_FAMILIES = {"card": CARD_FEATURES, "score": SCORE_FEATURES, "id": ID_FEA
 MATRIX_FEATURES = BASE_FEATURES + ID_FEATURES + RANKING_FEATURES
 
 
-def stage_inputs(patterns: tuple[str, ...]) -> tuple[str, ...]:
+def stage_inputs(patterns: Sequence[str]) -> tuple[str, ...]:
     """The matrix columns, ``id`` among them, that the patterns select.
 
     Ranking columns are matched in upper case, so that 'pos' takes the purchase features without their ranks.
@@ -88,6 +98,15 @@ def stage_inputs(patterns: tuple[str, ...]) -> tuple[str, ...]:
     )
 
 
-STAGES = tuple(
-    Stage(name, tier, stage_inputs(patterns)) for tier, (name, patterns) in zip(TIERS, STAGE_PATTERNS.items())
-)
+def stages_for(patterns: StagePatterns) -> tuple[Stage, ...]:
+    """The cascade's stages with other name patterns for some or all of them."""
+    if unknown := sorted(set(patterns) - set(STAGE_PATTERNS)):
+        raise ValueError(f"There is no stage {', '.join(unknown)}; the stages are {', '.join(STAGE_PATTERNS)}.")
+    chosen = {**STAGE_PATTERNS, **patterns}
+    stages = tuple(Stage(name, tier, stage_inputs(chosen[name])) for tier, name in zip(TIERS, chosen))
+    if idle := [stage.name for stage in stages if not stage.inputs]:
+        raise ValueError(f"The patterns of {', '.join(idle)} select no feature.")
+    return stages
+
+
+STAGES = stages_for(STAGE_PATTERNS)

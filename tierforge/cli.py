@@ -4,6 +4,7 @@ import argparse
 import datetime
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ _OPTIONS = {
     "run_date": (datetime.date.fromisoformat, "names the export, YYYY-MM-DD; today by default"),
     "repeats": (int, "how often the students are dealt into folds"),
     "folds": (int, "folds per repeat"),
+    "patterns": (json.loads, 'name patterns for the features of some stages, such as {"2vs3": ["pos", "rank"]}'),
+    "setups": (json.loads, 'named choices of such patterns to compare, such as {"lean": {"2vs3": ["pos"]}}'),
     "interval": (str, "keep the stream running and look for input this often, such as '1 minute'"),
 }
 

@@ -1,17 +1,18 @@
 """Cleaning transactions, and telling new ones from those already known."""
 
-from collections.abc import Sequence
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The month and day of a transaction as numbers, 0 without a time. Equal rows always share both.
-_MONTH = "coalesce(year(date(ts)) * 100 + month(date(ts)), 0)"
-_DAY = "coalesce(unix_date(date(ts)), 0)"
-# Up to this many 64-bit row hashes are broadcast to sift the history before it is shuffled.
+from tierforge.session import checkpoint
+
+# Up to this many 64-bit row hashes are broadcast to sift the known rows; more are shuffled.
 BROADCAST_HASHES = 2_000_000
 
+_TRANSACTION = ("id", "txn_type", "location", "category", "ts", "amount", "balance")
+# Rows that belong to no delivery count as the earliest.
+_UNDATED = 1 - 2**31
+_ARRIVAL = f"coalesce(unix_date(delivered_on), {_UNDATED})"
+
 
 def distinct_transactions(ledger: DataFrame) -> DataFrame:
     """The rows that have an id, fully equal ones once. The shuffle is by whole row, so a busy id is spread out."""
@@ -28,46 +29,50 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
     return unsigned(distinct_transactions(ledger))
 
 
-def with_month(transactions: DataFrame) -> DataFrame:
-    return transactions.selectExpr("*", f"{_MONTH} AS month")
+def with_locators(transactions: DataFrame) -> DataFrame:
+    """Add ``row_hash``, ``day`` and ``month``, which equal rows share. Stored, they let a scan skip nearly all else."""
+    return transactions.selectExpr(
+        "*",
+        f"xxhash64({', '.join(_TRANSACTION)}) AS row_hash",
+        "coalesce(unix_date(date(ts)), 0) AS day",
+        "coalesce(year(date(ts)) * 100 + month(date(ts)), 0) AS month",
+    )
 
 
-def unseen_transactions(offered: DataFrame, history: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
-    """The distinct offered rows that have an id and are not in the history.
+def possible_copies(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The known rows that share their locators with an offered row. Only the offered days are read."""
+    days = offered.groupBy("month", "day").agg(F.expr("count(*) AS n_rows")).collect()
+    hashes = offered.select("row_hash").distinct()
+    if sum(day.n_rows for day in days) <= BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
 
-    ``history`` has the column of :func:`with_month`. The columns in ``earliest`` describe the delivery instead
-    of the transaction; each keeps its least value.
-    """
-    offered = offered.where("id IS NOT NULL")
-    columns = [name for name in offered.columns if name not in earliest]
-    history = _possible_copies(history, offered, columns)
-    # Grouping compares whole rows, treats nulls as equal and folds any mass of copies on the map side.
-    return (
-        offered.withColumn("_known", F.lit(False))
-        .unionByName(history.withColumn("_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*columns)
-        .agg(F.expr("bool_or(_known) AS _known"), *[F.min(name).alias(name) for name in earliest])
-        .where("NOT _known")
-        .drop("_known")
-    )
+    def among_offered(name: str) -> Column:
+        return F.col(name).isin(sorted({day[name] for day in days}))
+
+    return known.where(among_offered("month") & among_offered("day")).join(hashes, "row_hash", "left_semi")
 
 
-def _possible_copies(history: DataFrame, offered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A part of the history, found without shuffling it, that has every row equal to an offered one.
+def first_arrivals(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct offered rows with an id that are new, or known only from a later delivery than theirs.
 
-    Only the offered days can have any. Most of those get just a few late rows, whose hashes sift the day's history;
-    days with too many offered rows for that are taken whole.
+    Both sides have ``delivered_on``, and ``known`` has the columns of :func:`with_locators`. Each row comes with its
+    earliest delivery, and ``moved_from`` names the later one that had brought it so far.
     """
-    # One row per calendar day, the quietest first.
-    days = with_month(offered).groupBy("month", F.expr(f"{_DAY} AS day")).agg(F.expr("count(*) AS n_rows")).collect()
-    days.sort(key=lambda day: day.n_rows)
-    n_quiet = sum(total <= BROADCAST_HASHES for total in accumulate(day.n_rows for day in days))
-
-    def on_days(rows: DataFrame, chosen: Sequence[Row]) -> DataFrame:
-        in_months = F.col("month").isin(sorted({day.month for day in chosen}))
-        return rows.where(in_months & F.expr(_DAY).isin([day.day for day in chosen])).select(*columns)
-
-    row_hash = F.xxhash64(*columns)
-    hashes = on_days(with_month(offered), days[:n_quiet]).select(row_hash.alias("_hash"))
-    sifted = on_days(history, days[:n_quiet]).join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
-    return sifted.union(on_days(history, days[n_quiet:]))
+    offered = checkpoint(with_locators(distinct_transactions(offered)))
+    # Known rows are first sifted on their hash alone, and read in full only on the days where that hits.
+    hits = checkpoint(possible_copies(known, offered).select("row_hash", "day", "month"))
+    return (
+        offered.withColumn("_known", F.lit(False))
+        .unionByName(possible_copies(known, hits).select(*offered.columns).withColumn("_known", F.lit(True)))
+        .groupBy(*_TRANSACTION)
+        .agg(
+            F.expr(f"min({_ARRIVAL}) FILTER (WHERE NOT _known) AS _offered"),
+            F.expr(f"min({_ARRIVAL}) FILTER (WHERE _known) AS _stored"),
+        )
+        .where("_stored IS NULL OR _offered < _stored")
+        .selectExpr(
+            *_TRANSACTION,
+            f"date_from_unix_date(nullif(_offered, {_UNDATED})) AS delivered_on",
+            "date_from_unix_date(_stored) AS moved_from",
+        )
+    )

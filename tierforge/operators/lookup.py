@@ -9,6 +9,8 @@ from tierforge.session import checkpoint
 
 # Summary rows are a few numbers wide, so this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# Up to this many ids are written into a scan's filter.
+_LISTED_IDS = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str, read_twice: bool = False) -> DataFrame:
@@ -46,6 +48,15 @@ def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, list(on), "left_semi")
 
 
+def matching_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like :func:`matching`, with a filter that lets a scan of files sorted by ``key`` skip the other ids' pages."""
+    n_wanted, low, high = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    if n_wanted <= _LISTED_IDS:
+        return rows.where(F.col(key).isin([value for (value,) in wanted.select(key).dropna().collect()]))
+    in_range, keys = rows.where(F.col(key).between(low, high)), wanted.select(key)
+    return in_range.join(F.broadcast(keys) if n_wanted <= BROADCAST_ROWS else keys, key, "left_semi")
+
+
 def require_same_keys(left: DataFrame, right: DataFrame, on: Sequence[str], complaint: str) -> None:
     """Fail unless both sides hold the same non-null keys, once each."""
     sides = left.selectExpr(*on, "1 AS side").union(right.selectExpr(*on, "-1"))

@@ -26,8 +26,9 @@ def value_range(rows: DataFrame, value: str) -> tuple[int, int]:
 
 
 def with_bin_columns(rows: DataFrame, column: str, bounds: tuple[int, int], bin_counts: Sequence[int]) -> DataFrame:
-    """Add ``<column>_0``, ``<column>_1`` and so on: the equal-width bin at each resolution."""
-    codes = [f"{equal_width_bin(column, *bounds, n)} AS {column}_{index}" for index, n in enumerate(bin_counts)]
+    """Add ``<column>_0``, ``<column>_1`` and so on: the equal-width bin at each resolution, or the nearest one."""
+    within = "CASE WHEN {0} < {1} THEN {1} WHEN {0} > {2} THEN {2} ELSE {0} END".format(column, *bounds)
+    codes = [f"{equal_width_bin(within, *bounds, n)} AS {column}_{index}" for index, n in enumerate(bin_counts)]
     return rows.selectExpr("*", *codes)
 
 

@@ -21,11 +21,10 @@ from tierforge.operators.cells import NUMBER, as_array, every_feature, exact_cel
 from tierforge.operators.ledger import clean_ledger
 from tierforge.operators.profile import STATISTICS, accumulate_totals, block_totals, finish_profile, profile_by_block
 from tierforge.operators.ranking import rank_against, value_ranks
-from tierforge.plans.store import FeatureStore, card_features, feature_table, id_features, score_features
+from tierforge.plans.store import FeatureStore, card_features
 from tierforge.session import work_folder
 from tierforge.sources.csv_tables import read_csv_table, write_csv_table
 from tierforge.sources.inputs import read_input
-from tierforge.sources.students import read_scores, read_students
 
 
 def feature_store_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -53,18 +52,17 @@ def feature_store_build(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def card_features_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the 85 card features per holder, and return them with one row per holder and feature group."""
-    features = card_features(read_input(spark, data_dir, "card_ledger"))
-    return profile_by_block(feature_table(spark, work_dir, "card").replace(features), CARD_PROFILE)
+    return profile_by_block(FeatureStore.open(spark, data_dir, work_dir, "ledger").card(), CARD_PROFILE)
 
 
 def score_features_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each academic rank relative to the largest rank of its academy."""
-    return feature_table(spark, work_dir, "score").replace(score_features(read_scores(spark, data_dir)))
+    return FeatureStore.open(spark, data_dir, work_dir, "scores").score()
 
 
 def id_features_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the bin codes of every listed student's number at eleven resolutions."""
-    return feature_table(spark, work_dir, "id").replace(id_features(read_students(spark, data_dir)))
+    return FeatureStore.open(spark, data_dir, work_dir, "labelled", "unlabelled").id_bins()
 
 
 def ranking_features_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -133,6 +131,6 @@ def frozen_ranks_for_test_students(spark: SparkSession, data_dir: str, work_dir:
     cells = exact_cells(store.base(), ["id", "in_train", "in_test"], BASE_FEATURES, reused=True)
     ranks = value_ranks(cells.where("in_train"), ["feature"], NUMBER)
     named = name_features(ranks.selectExpr("*", "feature AS feature_index"), BASE_FEATURES)
-    frozen = feature_table(spark, store.work_dir, "frozen_ranks").replace(named)
+    frozen = store.table("frozen_ranks").replace(named)
     ranked = rank_against(cells.where("in_test"), frozen.withColumn("feature", F.col("feature_index")))
     return name_features(ranked, BASE_FEATURES).select("id", "feature", "value", "frozen_rank", "seen")

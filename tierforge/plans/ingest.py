@@ -11,7 +11,7 @@ from tierforge.sources.files import fingerprint
 from tierforge.sources.inputs import input_path, read_input
 from tierforge.sources.raw_text import RAW_FILES, RawFile
 from tierforge.sources.reports import report
-from tierforge.sources.students import CampusInputs
+from tierforge.sources.students import CampusInputs, Source
 from tierforge.sources.tables import StoredTable
 
 
@@ -57,15 +57,17 @@ def load_text_table(spark: SparkSession, text_dir: str, work_dir: str, table: st
 
 def load_text_inputs(spark: SparkSession, text_dir: str, work_dir: str) -> CampusInputs:
     """Load all six text files as the inputs of a feature store."""
-    ledger, scores, students = in_parallel(
-        spark, lambda table: load_text_table(spark, text_dir, work_dir, table), ["ledger", "scores", "students"]
-    )
+
+    def load(table: str) -> Source:
+        rows = load_text_table(spark, text_dir, work_dir, table)
+        return Source(rows, text_version(spark, text_dir, raw_text.files_of(table)))
+
+    ledger, scores, students = in_parallel(spark, load, ["ledger", "scores", "students"])
     return CampusInputs(
-        ledger=ledger.drop("split"),
-        scores=scores.select("id", "academy", "score_rank"),
-        labelled=students.where("split = 'train'").select("id", "money"),
-        unlabelled=students.where("split = 'test'").select("id"),
-        version=text_version(spark, text_dir, RAW_FILES),
+        ledger=Source(ledger.rows.drop("split"), ledger.version),
+        scores=Source(scores.rows.select("id", "academy", "score_rank"), scores.version),
+        labelled=Source(students.rows.where("split = 'train'").select("id", "money"), students.version),
+        unlabelled=Source(students.rows.where("split = 'test'").select("id"), students.version),
     )
 
 

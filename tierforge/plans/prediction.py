@@ -2,11 +2,12 @@
 
 import datetime
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierforge.campus import EXPECTED_COUNTS, MATRIX_FEATURES, STAGES, TIERS
+from tierforge.campus import EXPECTED_COUNTS, MATRIX_FEATURES, STAGE_PATTERNS, STAGES, TIERS, StagePatterns, stages_for
 from tierforge.functions.sql_text import literal, literals
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeModel, CascadeStore, probability_column
@@ -17,39 +18,53 @@ from tierforge.plans.store import FeatureStore
 from tierforge.session import checkpoint, in_parallel, side_by_side, small_frame, work_folder
 from tierforge.sources.csv_tables import export_tiers
 from tierforge.sources.reports import report
+from tierforge.sources.students import CampusInputs, Source
 from tierforge.sources.tables import StoredTable, tag_for
 
+# A student's purchases in total as the model sees them, shown beside tiers for spot checks.
+SPENT = "CAST(coalesce(sum_all_pos, 0) AS DECIMAL(28, 2)) AS sum_all_pos"
 
-def subsidy_cascade(settings: ForestSettings = ForestSettings()) -> Cascade:
+
+def subsidy_cascade(settings: ForestSettings = ForestSettings(), patterns: StagePatterns = STAGE_PATTERNS) -> Cascade:
     """The three questions of the subsidy decision: any subsidy at all, more than 1000, more than 1500."""
-    return Cascade(STAGES, top_tier=TIERS[-1], tier="money", settings=settings)
+    return Cascade(stages_for(patterns), top_tier=TIERS[-1], tier="money", settings=settings)
 
 
 def predict_and_export(
-    store: FeatureStore, run_date: datetime.date | None = None, settings: ForestSettings = ForestSettings()
+    store: FeatureStore,
+    run_date: datetime.date | None = None,
+    settings: ForestSettings = ForestSettings(),
+    patterns: StagePatterns = STAGE_PATTERNS,
 ) -> DataFrame:
     """Store a tier for every unlabelled student and export the tiers under the run date, by default today.
 
     Tiers that were already predicted from the same inputs and settings are exported without fitting again.
     """
-    spark, work_dir = store.spark, store.work_dir
+    spark, work_dir, cascade = store.spark, store.work_dir, subsidy_cascade(settings, patterns)
 
     def predict() -> DataFrame:
-        model = subsidy_cascade(settings).fit(store.train())
-        _report_class_counts(spark, model, work_dir)
+        model = cascade.fit(store.train())
+        report_class_counts(spark, model, work_dir)
         return model.route(store.test(), ["id"]).selectExpr("id AS studentid", "prediction AS subsidy")
 
-    tiers = StoredTable(spark, f"{work_dir}/predictions").ensure(tag_for(store.version, settings), predict)
-    predicted = dict(tiers.groupBy("subsidy").count().collect())
-    counts = [(tier, predicted.get(tier, 0), typical) for tier, typical in EXPECTED_COUNTS.items()]
-    report(small_frame(spark, counts, "subsidy int, n_predicted bigint, n_typical bigint"), work_dir, "tier_counts")
+    tag = tag_for(store.version(), settings, cascade.stages)
+    tiers = StoredTable(spark, f"{work_dir}/predictions").ensure(tag, predict)
+    report_tier_counts(tiers, "subsidy", work_dir)
     export_tiers(tiers, f"{work_dir}/exports", run_date or datetime.date.today())
     return tiers
 
 
-def _report_class_counts(spark: SparkSession, model: CascadeModel, work_dir: str) -> None:
+def report_class_counts(spark: SparkSession, model: CascadeModel, work_dir: str, name: str = "class_counts") -> None:
     schema = "stage string, label int, n_before bigint, n_after bigint"
-    report(small_frame(spark, model.class_counts(), schema), work_dir, "class_counts")
+    report(small_frame(spark, model.class_counts(), schema), work_dir, name)
+
+
+def report_tier_counts(predictions: DataFrame, tier: str, work_dir: str, name: str = "tier_counts") -> None:
+    """Report how many students were given each tier, beside the number in a typical intake."""
+    predicted = dict(predictions.groupBy(tier).count().collect())
+    counts = [(value, predicted.get(value, 0), typical) for value, typical in EXPECTED_COUNTS.items()]
+    schema = "subsidy int, n_predicted bigint, n_typical bigint"
+    report(small_frame(predictions.sparkSession, counts, schema), work_dir, name)
 
 
 def subsidy_predict_export(
@@ -58,9 +73,52 @@ def subsidy_predict_export(
     work_dir: str | None = None,
     run_date: datetime.date | None = None,
     settings: ForestSettings = ForestSettings(),
+    patterns: StagePatterns = STAGE_PATTERNS,
+) -> DataFrame:
+    """The whole prediction job: features if they are not stored yet, then the cascade, then the dated export.
+
+    With card and score features in the work folder, the two student lists are all that the input folder needs.
+    """
+    return predict_and_export(FeatureStore.open(spark, data_dir, work_dir), run_date, settings, patterns)
+
+
+def predict_from_stored_features(
+    spark: SparkSession,
+    list_dir: str,
+    work_dir: str,
+    run_date: datetime.date | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> tuple[FeatureStore, DataFrame]:
+    """Remake bins and ranks for the student lists in ``list_dir`` and predict, without a ledger or scores."""
+    store = FeatureStore.open(spark, list_dir, work_dir, "labelled", "unlabelled")
+    return store, predict_and_export(store, run_date, settings)
+
+
+def new_roster_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_date: datetime.date | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The whole prediction job: features if they are not stored yet, then the cascade, then the dated export."""
-    return predict_and_export(FeatureStore.open(spark, data_dir, work_dir), run_date, settings)
+    """Prepare the features before the unlabelled students are known, then take their list to exported tiers.
+
+    One row per student of either list, with the bin and the rank from before the list arrived, which it may shift.
+    """
+    early = CampusInputs.read(spark, data_dir, "ledger", "scores", "labelled")
+    nobody = Source(early.labelled.rows.select("id").limit(0), "no list")
+    prepared = FeatureStore(spark, replace(early, unlabelled=nobody), work_dir)
+
+    def first_values() -> DataFrame:
+        tables = prepared.tables()
+        both = tables["id"].join(tables["ranking"], "id")
+        return both.selectExpr("id", "id_10 AS old_id_10", "sum_all_pos_ranking AS old_sum_all_pos_ranking")
+
+    before = prepared.table("before_roster").ensure(prepared.version(), first_values)
+    store, tiers = predict_from_stored_features(spark, data_dir, prepared.work_dir, run_date, settings)
+    after = store.matrix().selectExpr("id", SPENT, "coalesce(rate_rank, 0) AS rate_rank", "id_10", "sum_all_pos_ranking")
+    joined = after.distinct().join(tiers.withColumnRenamed("studentid", "id"), "id", "left").join(before, "id", "left")
+    return joined.selectExpr("id", "subsidy", "* EXCEPT (id, subsidy)")
 
 
 def text_files_to_predictions(
@@ -75,10 +133,10 @@ def text_files_to_predictions(
     Each tier comes with one value of every feature family as the model saw it, for spot checks.
     """
     work_dir = work_folder(spark, work_dir)
-    store = FeatureStore(load_text_inputs(spark, text_dir, work_dir), work_dir)
+    store = FeatureStore(spark, load_text_inputs(spark, text_dir, work_dir), work_dir)
     seen = store.test().selectExpr(
         "id AS studentid",
-        "CAST(coalesce(sum_all_pos, 0) AS DECIMAL(28, 2)) AS sum_all_pos",
+        SPENT,
         "coalesce(rate_rank, 0) AS rate_rank",
         "id_5",
         "sum_all_pos_ranking",
@@ -152,6 +210,25 @@ def cascade_feature_importance(
     return small_frame(spark, rows, "stage string, feature string, importance double, place int")
 
 
+def cascade_tree_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """How large every tree of the cascade grows, and how closely each stage fits its own training sample."""
+    train, cascade = FeatureStore.open(spark, data_dir, work_dir).train(), subsidy_cascade(settings)
+    model = cascade.fit(train)
+
+    def audit(index: int) -> list[tuple]:
+        stage, forest = model.stages[index], model.forests[index]
+        sample = forest.transform(train.where(cascade.stage_forest(stage).draw(train).kept))
+        is_right = f"int(probabilities[1] > 0.5) = {stage.label('money')}"
+        fit = sample.selectExpr("count(*)", f"avg(int({is_right}))").first()
+        return [(stage.name, number, *size, *fit) for number, size in enumerate(forest.tree_sizes(), start=1)]
+
+    rows = [row for trees in in_parallel(spark, audit, range(len(model.stages))) for row in trees]
+    schema = "stage string, tree_no int, depth int, n_leaves bigint, n_sample bigint, sample_accuracy double"
+    return small_frame(spark, rows, schema)
+
+
 def prediction_explanations(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""The feature store: four feature tables and the matrix that joins them, rebuilt when their inputs change."""
+"""The feature store: four feature tables and the matrix that joins them, each rebuilt when its own inputs change."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import BASE_FEATURES, BIN_COUNTS, CARD_PROFILE, FEATURE_FAMILIES, SCORE_FEATURES
-from tierforge.operators.ledger import clean_ledger
+from tierforge.operators.ledger import clean_ledger, unsigned
 from tierforge.operators.lookup import require_same_keys
 from tierforge.operators.profile import entity_profile
 from tierforge.operators.ranking import rank_features
 from tierforge.operators.scaling import value_range, with_bin_columns, with_ratio_to_group_max
-from tierforge.session import side_by_side, spread, work_folder
+from tierforge.session import checkpoint_columns, side_by_side, spread, work_folder
+from tierforge.sources.incremental import LedgerTable, ProfileTable
 from tierforge.sources.students import CampusInputs, listed_students, student_lists
 from tierforge.sources.tables import StoredTable, tag_for
 
@@ -56,59 +57,91 @@ def ranking_features(base: DataFrame) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, work_dir: str | None, name: str) -> StoredTable:
-    return StoredTable(spark, f"{work_folder(spark, work_dir)}/features/{name}")
+    partition_by = ["split"] if name == "matrix" else []
+    return StoredTable(spark, f"{work_folder(spark, work_dir)}/features/{name}", partition_by=partition_by)
 
 
 class FeatureStore:
-    """Gives each table as stored, first building it if it is absent or was made from other inputs or definitions."""
+    """Gives each table as stored, first building it if it is absent or was made from other inputs or definitions.
 
-    def __init__(self, inputs: CampusInputs, work_dir: str | None = None):
+    Without a ledger or scores among the inputs, the stored card or score table is taken as it is. Deliveries and
+    streams add to ``ledger``, the stored copy of all transactions. Once that exists the card table follows it, and a
+    changed input ledger is merged into it like any other load, so no delivered row is ever forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, inputs: CampusInputs, work_dir: str | None = None):
         self.inputs = inputs
-        self.spark = inputs.ledger.sparkSession
-        self.work_dir = work_folder(self.spark, work_dir)
-        self.version = tag_for(inputs.version, CARD_PROFILE, BIN_COUNTS)
-        self._opened: dict[str, DataFrame] = {}
+        self.spark = spark
+        self.work_dir = work_folder(spark, work_dir)
+        self.ledger = LedgerTable(spark, f"{self.work_dir}/ledger")
+        self._tables: dict[str, StoredTable] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> "FeatureStore":
-        return cls(CampusInputs.read(spark, data_dir), work_dir)
+    def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None, *inputs: str) -> "FeatureStore":
+        return cls(spark, CampusInputs.read(spark, data_dir, *inputs), work_dir)
+
+    def table(self, name: str) -> StoredTable:
+        return self._tables.setdefault(name, feature_table(self.spark, self.work_dir, name))
+
+    @property
+    def history_tag(self) -> str:
+        """The tag of the input ledger as a load, and of the card table made from it alone."""
+        return tag_for(self.inputs.ledger.version, CARD_PROFILE)
+
+    def version(self) -> str:
+        """A tag that changes with anything that ranks and matrix are made from, deliveries included."""
+        side_by_side(self.spark, self._update_card, self._update_score)
+        return tag_for(self.table("card").tags()[-1:], self.table("score").tags()[-1:], self._lists_tag())
+
+    def load_history(self) -> None:
+        """Copy the input ledger into the stored one, once, so that later loads have something to be compared with."""
+        self.ledger.merge(self.inputs.ledger.rows, self.history_tag)
 
     def students(self) -> DataFrame:
-        return listed_students(self.inputs.labelled, self.inputs.unlabelled)
+        return listed_students(self.inputs.labelled.rows, self.inputs.unlabelled.rows)
 
     def card(self) -> DataFrame:
-        return self._stored("card", lambda: card_features(self.inputs.ledger))
+        self._update_card()
+        return self.table("card").read(["id"])
 
     def score(self) -> DataFrame:
-        return self._stored("score", lambda: score_features(self.inputs.scores))
+        self._update_score()
+        return self.table("score").read()
 
     def id_bins(self) -> DataFrame:
-        return self._stored("id", lambda: id_features(self.students()))
+        return self.table("id").ensure(self._lists_tag(), lambda: id_features(self.students()))
 
     def base(self) -> DataFrame:
         """:func:`base_features` from the stored card and score tables."""
         return base_features(self.students(), *side_by_side(self.spark, self.card, self.score))
 
-    def ranking(self) -> DataFrame:
-        return self._stored("ranking", lambda: ranking_features(self.base()))
+    def ranking(self, base: DataFrame | None = None) -> DataFrame:
+        """The stored ranks. A caller who has already computed :meth:`base` can hand it in."""
+        return self.table("ranking").ensure(self.version(), lambda: ranking_features(base or self.base()))
 
     def tables(self) -> dict[str, DataFrame]:
         """All four feature tables by family."""
         ranking, id_bins = side_by_side(self.spark, self.ranking, self.id_bins)
         return dict(zip(FEATURE_FAMILIES, (self.card(), self.score(), id_bins, ranking)))
 
-    def matrix(self) -> DataFrame:
-        """``id``, ``split``, ``money`` and the 189 features, one row per student and list."""
-        spine = student_lists(self.inputs.labelled, self.inputs.unlabelled)
+    def features_of(self, spine: DataFrame) -> DataFrame:
+        """Add the 189 features to rows of listed students."""
+
+        def values_and_ranks() -> tuple[DataFrame, DataFrame]:
+            base = checkpoint_columns(self.base().select("id", *BASE_FEATURES))
+            return base, self.ranking(base)
 
-        def build() -> DataFrame:
-            tables = self.tables()
-            return join_features(spine, list((tables | {"score": counting_scores(tables["score"])}).values()))
+        (base, ranking), id_bins = side_by_side(self.spark, values_and_ranks, self.id_bins)
+        return join_features(spine, [base, id_bins, ranking])
+
+    def matrix(self) -> DataFrame:
+        """``id``, ``money``, the 189 features and the partition ``split``, one row per student and list."""
+        spine = student_lists(self.inputs.labelled.rows, self.inputs.unlabelled.rows)
 
         def check(matrix: DataFrame) -> None:
             require_same_keys(spine, matrix, ["split", "id"], "Each student needs exactly one matrix row per list")
 
-        return self._stored("matrix", build, check)
+        return self.table("matrix").ensure(self.version(), lambda: self.features_of(spine), check)
 
     def train(self) -> DataFrame:
         return self.matrix().where("split = 'train'")
@@ -116,10 +149,24 @@ class FeatureStore:
     def test(self) -> DataFrame:
         return self.matrix().where("split = 'test'")
 
-    def _stored(
-        self, name: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        if name not in self._opened:
-            table = feature_table(self.spark, self.work_dir, name)
-            self._opened[name] = table.ensure(self.version, build, check)
-        return self._opened[name]
+    def _lists_tag(self) -> str:
+        return tag_for(self.inputs.labelled.version, self.inputs.unlabelled.version, BIN_COUNTS)
+
+    def _update_card(self) -> None:
+        history = self.inputs.ledger
+        if not self.ledger.tags():
+            if history and self.table("card").origin() != self.history_tag:
+                self.table("card").replace(card_features(history.rows), self.history_tag)
+            return
+        if history and self.history_tag not in self.ledger.tags():
+            self.load_history()
+        profiles = ProfileTable(self.table("card_totals"), self.table("card"), CARD_PROFILE)
+        counted = profiles.tags()
+        for tag in self.ledger.tags():
+            if tag not in counted:
+                profiles.add(unsigned(self.ledger.read(tag)), tag)
+
+    def _update_score(self) -> None:
+        scores = self.inputs.scores
+        if scores and self.table("score").origin() != scores.version:
+            self.table("score").replace(score_features(scores.rows), scores.version)

@@ -1,73 +1,102 @@
 """Tables that grow by deliveries or micro-batches. Repeating a load under the same tag changes nothing."""
 
-from collections.abc import Mapping, Sequence
+import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierforge.operators.ledger import distinct_transactions, unseen_transactions, with_month
-from tierforge.operators.lookup import matching
+from tierforge.operators.ledger import distinct_transactions, first_arrivals, with_locators
+from tierforge.operators.lookup import matching_ids
 from tierforge.operators.profile import Profile, block_totals, finish_profile, merge_totals
 from tierforge.sources.inputs import LEDGER_SCHEMA
 from tierforge.sources.tables import StoredTable
 
+_BOOKKEEPING = {
+    "delivered_on": "date",
+    "moved_from": "date",
+    "load": "string",
+    "row_hash": "bigint",
+    "day": "int",
+    "month": "int",
+}
+
 
 class LedgerTable:
-    """Every distinct transaction once, divided by month so that a load is compared with its own months only.
+    """Every distinct transaction once, credited to the earliest delivery that has it, if any.
 
-    Rows of the fixed ``history`` count as known without being copied.
+    Files are divided by month and sorted by day, so a load is compared with the hashes of its own days only. If a row
+    turns up in an earlier delivery afterwards, an entry with ``moved_from`` corrects the credit but adds no transaction.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
-        self._table = StoredTable(spark, path, LEDGER_SCHEMA + ", month int", partition_by=["month"])
-        self._history = history
+    def __init__(self, spark: SparkSession, path: str):
+        schema = ", ".join([LEDGER_SCHEMA, *map(" ".join, _BOOKKEEPING.items())])
+        self.table = StoredTable(spark, path, schema, partition_by=["month"])
+
+    def tags(self) -> list[str]:
+        return self.table.tags()
+
+    def entries(self, tag: str | None = None) -> DataFrame:
+        """The transactions and corrections of one load, or of all."""
+        return self.table.read() if tag is None else self.table.read_since(tag).where(F.col("load") == tag)
+
+    def read(self, tag: str | None = None) -> DataFrame:
+        """The transactions that one load added, or all."""
+        return self.entries(tag).where("moved_from IS NULL").drop(*_BOOKKEEPING)
 
-    def read(self, *tags: str) -> DataFrame:
-        """The stored rows: those of the loads with these tags, or all."""
-        return (self._table.read_tagged(*tags) if tags else self._table.read()).drop("month")
+    def as_of(self, day: datetime.date) -> DataFrame:
+        """The transactions without those that only later deliveries brought. Some may be listed twice."""
+        return self.entries().where(F.col("delivered_on").isNull() | (F.col("delivered_on") <= day)).drop(*_BOOKKEEPING)
 
-    def unseen(self, offered: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
-        """The distinct offered rows that have an id and are not known yet."""
-        if self._history is None and not earliest and not self._table.tags():
-            return distinct_transactions(offered)
-        known = self._table.read()
-        if self._history is not None:
-            known = known.unionByName(with_month(self._history))
-        return unseen_transactions(offered, known, earliest)
+    def credits(self, tag: str | None = None) -> DataFrame:
+        """``id``, ``ts``, ``delivered_on`` and a ``credit`` of 1 for a row that the delivery gained or -1 for one it lost."""
+        sides = "stack(2, delivered_on, 1, moved_from, -1) AS (delivered_on, credit)"
+        return self.entries(tag).selectExpr("id", "ts", sides).where("credit = 1 OR delivered_on IS NOT NULL")
 
-    def insert(self, unseen: DataFrame, tag: str) -> DataFrame:
-        """Store rows that are known to be new, and return the rows of this load."""
-        return self._table.append(with_month(unseen), tag).drop("month")
+    def arrivals(self, offered: DataFrame) -> DataFrame:
+        """The entries that rows with a ``delivered_on`` would add."""
+        return first_arrivals(offered, self.table.read())
+
+    def insert(self, arrivals: DataFrame, tag: str) -> None:
+        self.table.compact(_by_day)
+        self.table.append(_by_day(with_locators(arrivals.withColumn("load", F.lit(tag)))), tag)
 
     def merge(self, offered: DataFrame, tag: str) -> DataFrame:
-        """Store those of the offered rows that are new, and return the rows of this load."""
-        return self.insert(self.unseen(offered), tag)
+        """Store the new ones among rows that belong to no delivery, and return the transactions of this load."""
+        tags, no_date = self.tags(), F.lit(None).cast("date")
+        if not tags:
+            self.insert(distinct_transactions(offered).withColumns({"delivered_on": no_date, "moved_from": no_date}), tag)
+        elif tag not in tags:
+            self.insert(self.arrivals(offered.withColumn("delivered_on", no_date)), tag)
+        return self.read(tag)
+
+
+def _by_day(entries: DataFrame) -> DataFrame:
+    return entries.sortWithinPartitions("month", "day")
 
 
 class ProfileTable:
     """Entity profiles kept current from totals, so that a load never has to read an entity's earlier rows."""
 
-    def __init__(self, spark: SparkSession, path: str, profile: Profile):
+    def __init__(self, totals: StoredTable, features: StoredTable, profile: Profile):
         self._profile = profile
-        self._totals = StoredTable(spark, f"{path}/totals")
-        self._features = StoredTable(spark, f"{path}/features")
-
-    def tags(self) -> list[str]:
-        return self._features.tags()
+        self._totals = totals
+        self._features = features
 
-    def read(self) -> DataFrame:
-        return self._features.read([self._profile.key])
+    def tags(self) -> set[str]:
+        """The loads that are counted in."""
+        return set(self._totals.tags()) & set(self._features.tags())
 
-    def add(self, rows: DataFrame, tag: str, stamps: Mapping[str, Column] | None = None) -> None:
+    def add(self, rows: DataFrame, tag: str) -> None:
         """Count in rows that no earlier load had, rewriting only the entities that they touch.
 
-        ``stamps`` are further columns for the rewritten rows, such as the date of the load.
+        The first load replaces the features, unless they were already built from it under the same tag.
         """
-        if tag in self.tags():
-            return
-        key = self._profile.key
-        if self._totals.is_fragmented():
-            self._totals.replace(merge_totals(self._totals.read(), self._profile))
-        totals = self._totals.append(block_totals(rows, self._profile), tag)
-        if self._totals.tags() != [tag]:
-            totals = merge_totals(matching(self._totals.read(), totals, [key]), self._profile)
-        self._features.upsert(finish_profile(totals, self._profile).withColumns(dict(stamps or {})), [key], tag)
+        key, profile = self._profile.key, self._profile
+        if tag not in self._totals.tags():
+            self._totals.compact(lambda parts: merge_totals(parts, profile).sortWithinPartitions(key))
+        added = self._totals.append(block_totals(rows, profile).sortWithinPartitions(key), tag)
+        if self._totals.tags() == [tag]:
+            self._features.ensure(tag, lambda: finish_profile(added, profile))
+        else:
+            touched = merge_totals(matching_ids(self._totals.read(), added, key), profile)
+            self._features.upsert(finish_profile(touched, profile), [key], tag)

@@ -121,8 +121,8 @@ def _fits_its_file(checked_fields: int | None = None) -> str:
     return f"CASE {' '.join(branches)} ELSE false END"
 
 
-def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
-    """The sound lines of one table's files as typed rows, with the ``split`` that their file belongs to."""
+def typed_rows(sound_lines: DataFrame, table: str) -> DataFrame:
+    """Those of some sound lines that belong to one table, as its rows with the ``split`` of their file."""
     raw_files = files_of(table)
     split = " ".join(f"WHEN {literal(file.name)} THEN {literal(file.split)}" for file in raw_files)
     typed = [
@@ -130,19 +130,33 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
         for at, field in enumerate(TABLE_FIELDS[table])
     ]
     return (
-        lines.where(f"{is_from(raw_files)} AND {_fits_its_file()}")
+        sound_lines.where(is_from(raw_files))
         .selectExpr("file_name", f"{split_fields('line')} AS fields")
         .selectExpr(f"CASE file_name {split} END AS split", *typed)
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """All the lines that :func:`accepted_rows` takes for no table, each with the first ``reason`` that applies."""
-    reason = f"""
+def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
+    """The sound lines of one table's files as :func:`typed_rows`."""
+    return typed_rows(lines.where(f"{is_from(files_of(table))} AND {_fits_its_file()}"), table)
+
+
+def _reason() -> str:
+    """SQL for the first reason that applies to a line that is not sound."""
+    return f"""
         CASE WHEN NOT {is_from(RAW_FILES)} THEN 'unknown_file'
              WHEN line = '' THEN 'blank'
              WHEN NOT {_fits_its_file(checked_fields=0)} THEN 'shape'
              WHEN NOT {_fits_its_file(checked_fields=1)} THEN 'id'
              ELSE 'value'
         END"""
-    return lines.where(f"NOT {_fits_its_file()}").selectExpr("file_name", "line", f"{reason} AS reason")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """All the lines that :func:`accepted_rows` takes for no table, each with its ``reason``."""
+    return lines.where(f"NOT {_fits_its_file()}").selectExpr("file_name", "line", f"{_reason()} AS reason")
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the ``reason`` for rejecting it, which is null if it is sound."""
+    return lines.selectExpr("file_name", "line", f"IF({_fits_its_file()}, NULL, {_reason()}) AS reason")

@@ -1,33 +1,55 @@
 """The inputs that describe students, with their labelled and unlabelled halves brought together."""
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.session import in_parallel
-from tierforge.sources.files import fingerprint
+from tierforge.sources.files import exists, fingerprint
 from tierforge.sources.inputs import input_path, read_input
 
+_TABLES = {
+    "ledger": ("card_ledger",),
+    "scores": ("score_train", "score_test"),
+    "labelled": ("subsidy_train",),
+    "unlabelled": ("student_test",),
+}
+
+
+class Source(NamedTuple):
+    """Input rows, with any text as their ``version`` that changes whenever they do."""
+
+    rows: DataFrame
+    version: str
+
 
 @dataclass(frozen=True)
 class CampusInputs:
-    """What features are made from. ``version`` is any text that changes whenever the rows do."""
+    """What features are made from. An input that is not at hand is None."""
 
-    ledger: DataFrame
-    scores: DataFrame
-    labelled: DataFrame
-    unlabelled: DataFrame
-    version: str
+    ledger: Source | None = None
+    scores: Source | None = None
+    labelled: Source | None = None
+    unlabelled: Source | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CampusInputs":
-        tables = ("card_ledger", "score_train", "score_test", "subsidy_train", "student_test")
-        ledger, score_train, score_test, labelled, unlabelled = in_parallel(
-            spark, lambda table: read_input(spark, data_dir, table), tables, limit=len(tables)
-        )
-        version = fingerprint(spark, [input_path(data_dir, table) for table in tables])
-        return cls(ledger, score_train.union(score_test), labelled, unlabelled, version)
+    def read(cls, spark: SparkSession, data_dir: str, *names: str) -> "CampusInputs":
+        """The named inputs. By default these are both student lists, and the ledger and scores if the folder has them."""
+
+        def paths(name: str) -> list[str]:
+            return [input_path(data_dir, table) for table in _TABLES[name]]
+
+        def source(name: str) -> Source:
+            rows = reduce(DataFrame.union, [read_input(spark, data_dir, table) for table in _TABLES[name]])
+            return Source(rows, fingerprint(spark, paths(name)))
+
+        if not names:
+            present = [name for name in ("ledger", "scores") if any(exists(spark, path) for path in paths(name))]
+            names = (*present, "labelled", "unlabelled")
+        return cls(**dict(zip(names, in_parallel(spark, source, names))))
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tierforge.sources import files
 
 _WHOLE, _PART = "whole", "part"
-# Additions are merged when the table is read. After this many, it pays to write the merged table instead.
-_ADDITIONS_PER_REWRITE = 16
+# This many additions of one generation are rewritten as a single one of the next.
+_ADDITIONS_PER_REWRITE = 6
 
 
 def tag_for(*ingredients: object) -> str:
@@ -28,9 +28,18 @@ def tag_for(*ingredients: object) -> str:
 
 
 class _Version(NamedTuple):
+    """``kind`` is whole, part, or how many of the latest live versions this one takes the place of."""
+
     number: int
     kind: str
     tag: str
+    generation: int = 0
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from its latest version. The window sees at most one row per version."""
+    marked = changes.selectExpr("*", f"max(version) OVER (PARTITION BY {', '.join(key)}) AS _newest")
+    return marked.where("version = _newest").drop("_newest")
 
 
 class StoredTable:
@@ -44,7 +53,7 @@ class StoredTable:
 
     def tags(self) -> list[str]:
         """The tags of all finished writes, oldest first."""
-        return [version.tag for version in self._versions()]
+        return [version.tag for version in self._versions() if not version.kind.isdigit()]
 
     def read(self, key: Sequence[str] = ()) -> DataFrame:
         """The current content. A table that is upserted is read with its ``key``."""
@@ -54,15 +63,24 @@ class StoredTable:
         if not key or len(live) < 2:
             return self._load(live).drop("version")
         changes = self._load(live[1:])
-        # A key has at most one row per version, and the large first version is never sorted.
-        newest = changes.selectExpr("*", f"max(version) OVER (PARTITION BY {', '.join(key)}) AS _newest")
+        # The large first version is never sorted.
         first = self._load(live[:1])
         unchanged = first.join(changes.select(*key), list(key), "left_anti").select(*first.columns)
-        return unchanged.unionByName(newest.where("version = _newest").drop("_newest")).drop("version")
+        return unchanged.unionByName(_newest(changes, key)).drop("version")
 
     def read_tagged(self, *tags: str) -> DataFrame:
-        """The rows that were written under the tags."""
-        return self._load([version for version in self._versions() if version.tag in tags]).drop("version")
+        """The rows that were last written under each of the tags."""
+        latest = {version.tag: version for version in self._versions() if version.tag in tags}
+        return self._load(list(latest.values())).drop("version")
+
+    def read_since(self, tag: str) -> DataFrame:
+        """The live rows from the addition with this tag on, and any earlier ones that were compacted with it."""
+        first = next(version.number for version in self._versions() if version.tag == tag)
+        return self._load([version for version in self._live_versions() if version.number >= first]).drop("version")
+
+    def origin(self) -> str | None:
+        """The tag of the write that the current content starts from, if there is any."""
+        return next((version.tag for version in self._live_versions()), None)
 
     def replace(self, rows: DataFrame, tag: str = "", check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make ``rows`` the content and return them as stored. If ``check`` raises, the earlier content stays."""
@@ -80,14 +98,20 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], tag: str) -> None:
         """Replace the rows with these non-null keys and insert the others, unless the tag was used before."""
-        if tag in self.tags():
-            return
-        if self.is_fragmented():
-            self.replace(self.read(key))
-        self._write(rows, _PART, tag)
+        if tag not in self.tags():
+            self.compact(lambda changes: _newest(changes, key))
+            self._write(rows, _PART, tag)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite runs of equally old additions as one, so that live folders grow only with the logarithm of the loads.
 
-    def is_fragmented(self) -> bool:
-        return len(self._live_versions()) > _ADDITIONS_PER_REWRITE
+        The first version, usually by far the largest, stays as it is. ``combine`` may shrink or order a run's rows.
+        """
+        while True:
+            run = self._live_versions()[1:][-_ADDITIONS_PER_REWRITE:]
+            if len(run) < _ADDITIONS_PER_REWRITE or run[0].generation > run[-1].generation:
+                return
+            self._write(combine(self._load(run)).drop("version"), str(len(run)), "")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned versions, which may be removed once no job is using the table."""
@@ -100,9 +124,13 @@ class StoredTable:
         return sorted(_Version(int(number), kind, unquote(tag)) for number, kind, tag in markers)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((index for index, version in enumerate(versions) if version.kind == _WHOLE), default=0)
-        return versions[start:]
+        live = []
+        for version in self._versions():
+            if version.kind.isdigit():
+                live[-int(version.kind) :] = [version._replace(generation=live[-1].generation + 1)]
+            else:
+                live = [*live, version] if version.kind == _PART else [version]
+        return live
 
     def _load(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read

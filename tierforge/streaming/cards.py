@@ -1,7 +1,7 @@
 """Tables kept current from a stream of card transactions.
 
 A repeat must be dropped and a late row counted however long it took, so no watermark can bound what has to be
-remembered. The rows seen are therefore kept in a table divided by month, not in the executors' state stores.
+remembered. The rows seen are therefore kept, with their hashes, in a table, not in the executors' state stores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,11 @@ from tierforge.functions.arithmetic import major_units, minor_units, money_sum
 from tierforge.functions.sql_text import literals
 from tierforge.operators.ledger import unsigned
 from tierforge.operators.profile import profile_by_block
+from tierforge.plans.store import FeatureStore, card_features
 from tierforge.session import checkpoint, work_folder
-from tierforge.sources.incremental import LedgerTable, ProfileTable
+from tierforge.sources.incremental import LedgerTable
 from tierforge.sources.inputs import LEDGER_SCHEMA, read_input, stream_input
+from tierforge.sources.students import CampusInputs
 from tierforge.sources.tables import StoredTable
 from tierforge.streaming.running import for_each_batch
 
@@ -33,12 +35,17 @@ _DAILY_SCHEMA = (
 def stream_new_transactions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append arriving rows to a clean ledger, passing on only those in neither the history nor an earlier batch."""
+    """Append arriving rows to a clean ledger, passing on only those in neither the history nor an earlier batch.
+
+    The history is read once, into the table of rows seen, and again only if it has changed.
+    """
     folder = f"{work_folder(spark, work_dir)}/streams/new_transactions"
-    seen = LedgerTable(spark, f"{folder}/seen", history=read_input(spark, data_dir, "card_ledger"))
+    seen = LedgerTable(spark, f"{folder}/seen")
+    seen.merge(*CampusInputs.read(spark, data_dir, "ledger").ledger)
     clean = StoredTable(spark, f"{folder}/clean_ledger", LEDGER_SCHEMA + ", diff decimal(19,2)")
 
     def apply(rows: DataFrame, tag: str) -> None:
+        clean.compact()
         clean.append(unsigned(seen.merge(rows, tag)), tag)
 
     for_each_batch(stream_input(spark, data_dir, "card_batches").drop("delivered_on"), apply, folder, interval)
@@ -48,18 +55,19 @@ def stream_new_transactions(
 def stream_card_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep all 85 card features current, rewriting only the holders whom a batch brings new rows."""
-    folder = f"{work_folder(spark, work_dir)}/streams/card_features"
-    seen = LedgerTable(spark, f"{folder}/seen")
-    features = ProfileTable(spark, folder, CARD_PROFILE)
+    """Keep all 85 card features current, rewriting only the holders whom a batch brings new rows.
+
+    They are kept in the work folder's card table, which ranks and predictions read.
+    """
+    store = FeatureStore(spark, CampusInputs(), work_dir)
 
     def apply(rows: DataFrame, tag: str) -> None:
-        features.add(unsigned(seen.merge(rows, tag)), tag)
+        store.ledger.merge(rows, tag)
+        store.card()
 
+    folder = f"{store.work_dir}/streams/card_features"
     for_each_batch(stream_input(spark, data_dir, "card_ledger"), apply, folder, interval)
-    if not features.tags():
-        features.add(unsigned(seen.read()), "empty")
-    return profile_by_block(features.read(), CARD_PROFILE)
+    return profile_by_block(store.card() if store.ledger.tags() else card_features(store.ledger.read()), CARD_PROFILE)
 
 
 def stream_daily_tier_spend(

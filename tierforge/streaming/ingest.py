@@ -6,22 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.sql_text import literal
-from tierforge.session import in_parallel, work_folder
+from tierforge.session import checkpoint, in_parallel, work_folder
 from tierforge.sources.inputs import stream_input
-from tierforge.sources.raw_text import TABLE_FIELDS, accepted_rows, files_of, rejected_lines
-from tierforge.streaming.running import append_to_table
+from tierforge.sources.raw_text import TABLE_FIELDS, files_of, judged_lines, table_schema, typed_rows
+from tierforge.sources.tables import StoredTable
+from tierforge.streaming.running import for_each_batch
+
+_SCHEMAS = {table: table_schema(table) for table in TABLE_FIELDS}
+_SCHEMAS["quarantine"] = "file_name string, line string, reason string"
 
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Send each arriving line to its typed table or to quarantine exactly once, and sum up what is stored."""
+    """Send each arriving line to its typed table or to quarantine exactly once, and sum up what is stored.
+
+    One stream reads and judges every line once, for all four tables.
+    """
     folder = f"{work_folder(spark, work_dir)}/streams/file_ingest"
-    lines = stream_input(spark, data_dir, "raw_lines")
-    streams = {table: accepted_rows(lines, table) for table in TABLE_FIELDS} | {"quarantine": rejected_lines(lines)}
-    *typed, quarantine = in_parallel(
-        spark, lambda name: append_to_table(streams[name], f"{folder}/{name}", interval), streams, len(streams)
-    )
+    tables = {name: StoredTable(spark, f"{folder}/{name}", schema) for name, schema in _SCHEMAS.items()}
+
+    def apply(lines: DataFrame, tag: str) -> None:
+        judged = checkpoint(judged_lines(lines))
+        shares = {table: typed_rows(judged.where("reason IS NULL"), table) for table in TABLE_FIELDS}
+        shares["quarantine"] = judged.where("reason IS NOT NULL")
+
+        def store(name: str) -> None:
+            tables[name].compact()
+            tables[name].append(shares[name], tag)
+
+        in_parallel(spark, store, tables)
+
+    for_each_batch(stream_input(spark, data_dir, "raw_lines"), apply, folder, interval)
+    *typed, quarantine = (table.read() for table in tables.values())
 
     def accepted_lines(table: str, rows: DataFrame) -> DataFrame:
         names = " ".join(f"WHEN {literal(file.split)} THEN {literal(file.name)}" for file in files_of(table))

@@ -8,29 +8,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def append_to_table(stream: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Run a stream into Spark's exactly-once Parquet sink and return all rows stored so far."""
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{folder}/rows"), folder, interval)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
-
-
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, interval: str | None = None
 ) -> None:
     """Call ``apply`` with each micro-batch and a tag, which is the same when the batch is replayed after a stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(rows, f"batch {number}"))
-    _run(stream.sparkSession, writer, folder, interval)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_on_disk(stream.sparkSession):
         query = triggered.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.campus import TIERS
-from tierforge.models.cascade import CascadeStore
+from tierforge.campus import MATRIX_FEATURES, TIERS
 from tierforge.models.forest import ForestSettings
-from tierforge.operators.lookup import matching
+from tierforge.operators.lookup import matching, matching_ids
 from tierforge.operators.metrics import weighted_f1
-from tierforge.plans.prediction import subsidy_cascade
-from tierforge.plans.store import FeatureStore, join_features
+from tierforge.plans.serving import ServedCascade
+from tierforge.plans.store import FeatureStore
 from tierforge.plans.submissions import GUESS_KEY, paired_guesses
 from tierforge.session import checkpoint, work_folder
 from tierforge.sources.inputs import read_input, stream_input
@@ -39,6 +38,8 @@ def stream_submission_scores(
     scores = StoredTable(spark, f"{folder}/scores", _SCORE_SCHEMA)
 
     def apply(rows: DataFrame, tag: str) -> None:
+        if tag not in guesses.tags():
+            guesses.compact()
         if tag not in confusion.tags():
             raised = guesses.append(_raised_guesses(checkpoint(paired_guesses(rows, labelled)), guesses.read()), tag)
             moves = raised.selectExpr("run_date", "money", "stack(2, subsidy, 1L, replaces, -1L)")
@@ -80,30 +81,40 @@ def stream_cascade_scoring(
 ) -> DataFrame:
     """Give each student a tier as their request arrives, from stored features and a cascade fitted beforehand.
 
-    A resumed stream keeps its cascade, and a student who asks again keeps their tier. Features are brought up to
-    date at each start; a student who joins the list while the stream is running is scored as all zeros.
-    ``batch_subsidy`` is what the same cascade gives the same features outside the stream, as a check.
+    The matrix is kept as it stood at the first start, sorted by id. A student who was on neither list then is scored
+    from the stored card and score tables, with the bins and ranks of that time. A resumed stream keeps its cascade,
+    and a student who asks again keeps their tier. As a check, ``batch_subsidy`` comes from looking everyone up again
+    outside the stream; it can differ only for a latecomer whose own stored features have changed since their request.
     """
     inputs = CampusInputs.read(spark, data_dir)
-    store = FeatureStore(replace(inputs, unlabelled=inputs.unlabelled.distinct()), work_dir)
-    folder = f"{store.work_dir}/streams/cascade_scoring"
-    models = CascadeStore(spark, f"{folder}/cascade")
-    if models.exists():
-        model = models.load()
-    else:
-        model = subsidy_cascade(settings).fit(store.train())
-        models.save(model)
-
-    features = store.test().drop("split", "money")
-    # Each tier is stored with the features that led to it, since later students shift the stored ranks and bins.
-    decisions = StoredTable(spark, f"{folder}/predictions", f"{features.schema.toDDL()}, subsidy int")
+    requested = inputs.unlabelled._replace(rows=inputs.unlabelled.rows.distinct())
+    store = FeatureStore(spark, replace(inputs, unlabelled=requested), work_dir)
+    served, folder = ServedCascade(store, settings), f"{store.work_dir}/streams/cascade_scoring"
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("id")
+
+    def listed() -> DataFrame:
+        once = store.train().union(store.test().join(store.train(), "id", "left_anti"))
+        return by_id(once.select("id", *MATRIX_FEATURES).repartitionByRange(spark.sparkContext.defaultParallelism, "id"))
+
+    matrix = StoredTable(spark, f"{folder}/matrix").ensure("first start", listed)
+    decisions = StoredTable(spark, f"{folder}/predictions", f"{matrix.schema.toDDL()}, subsidy int")
+
+    def features_of(ids: DataFrame) -> DataFrame:
+        found = matching_ids(matrix, ids, "id")
+        latecomers = checkpoint(ids.join(found, "id", "left_anti"))
+        return found if latecomers.isEmpty() else found.union(served.features_of_newcomers(latecomers))
 
     def apply(requests: DataFrame, tag: str) -> None:
-        answered = matching(decisions.read().select("id"), requests, ["id"])
-        students = requests.distinct().join(answered, "id", "left_anti")
-        routed = model.route(join_features(students, [matching(features, requests, ["id"])]), features.columns)
-        decisions.append(routed.selectExpr(*features.columns, "prediction AS subsidy"), tag)
+        if tag not in decisions.tags():
+            decisions.compact(by_id)
+            asking = checkpoint(requests.distinct())
+            waiting = checkpoint(asking.join(matching_ids(decisions.read(), asking, "id"), "id", "left_anti"))
+            routed = served.model.route(features_of(waiting), matrix.columns)
+            decisions.append(by_id(routed.selectExpr(*matrix.columns, "prediction AS subsidy")), tag)
 
     for_each_batch(stream_input(spark, data_dir, "student_test"), apply, folder, interval)
-    checked = model.route(decisions.read(), ["id", "subsidy"])
-    return checked.selectExpr("id AS studentid", "subsidy", "prediction AS batch_subsidy")
+    streamed = decisions.read().select("id", "subsidy")
+    again = served.model.route(features_of(streamed.select("id")), ["id"])
+    return streamed.join(again, "id").selectExpr("id AS studentid", "subsidy", "prediction AS batch_subsidy")
