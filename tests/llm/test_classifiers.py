@@ -32,7 +32,7 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.5)).all()
     clean, toxic = (rows[rows.held_out & (rows.toxic == label)] for label in (0, 1))
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.93
-    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.01
+    assert toxic.predicted.mean() > 0.87 and clean.predicted.mean() < 0.01
 
 
 def test_an_insult_is_found_at_the_end_of_a_very_long_text_and_odd_texts_are_clean(spark):
@@ -104,7 +104,7 @@ def test_no_language_or_only_one(spark, examples, expected):
 def test_counts_cover_every_gram_of_every_text(spark):
     grams, texts = Grams(2, 3, 14), [b"ab" * 50_000, "Ab,  É".encode(), b"\xff"]
     assert [codes.tobytes().decode("utf-32-le") for codes in folded(pa.array(texts[1:]))] == [" ab é ", " "]
-    examples = small_frame(spark, [(0, texts[0]), (1, texts[1]), (1, texts[1]), (1, texts[2])], "label int, text binary")
-    assert count_grams(examples, 2, grams, once_per_text=False).sum(axis=1).tolist() == [200_001, 18]
-    once = count_grams(examples, 2, grams, once_per_text=True)
-    assert [Counter(row[row > 0].tolist()) for row in once] == [{1: 8}, {2: 9}]
+    examples = small_frame(spark, zip([0, 1, 1, 1], [*texts, texts[1]]), "label int, text binary")
+    assert count_grams(examples, 2, grams, damp=False).sum(axis=1).tolist() == [200_001, 16]
+    damped = count_grams(examples, 2, grams, damp=True)
+    assert [Counter(row[row > 0].tolist()) for row in damped] == [{1: 4, 3: 4}, {2: 8}]

@@ -41,8 +41,16 @@ def folded(texts: pa.Array) -> Iterator[np.ndarray]:
             yield codes[start:end][stays[start:end]]
 
 
+def damped(counts: np.ndarray) -> np.ndarray:
+    """How much an n-gram counts within one text: 1 if it occurs once, rising ever more slowly to at most 3."""
+    return np.minimum(np.log2(1 + counts), 3)
+
+
 class Grams(NamedTuple):
-    """Character n-grams from ``shortest`` to ``longest``, hashed into ``2 ** bits`` buckets."""
+    """Character n-grams from ``shortest`` to ``longest``, hashed into ``2 ** bits`` buckets.
+
+    An n-gram may begin or end with a space but does not reach into the next word.
+    """
 
     shortest: int
     longest: int
@@ -52,47 +60,48 @@ class Grams(NamedTuple):
         """The buckets of all n-grams of a folded text, a bounded number at a time."""
         for start in range(0, len(codes), _CHARACTERS_AT_ONCE):
             part = codes[start : start + _CHARACTERS_AT_ONCE + self.longest - 1]
-            hashes = [part * _SCRAMBLE]
-            for skipped in range(1, self.longest):
-                hashes.append((hashes[-1][:-1] ^ part[skipped:]) * _SCRAMBLE)
-            wanted = np.concatenate([some[:_CHARACTERS_AT_ONCE] for some in hashes[self.shortest - 1 :]])
-            yield (wanted >> (32 - self.bits)).astype(np.intp)
+            hashes, counted = part * _SCRAMBLE, np.arange(len(part)) < _CHARACTERS_AT_ONCE
+            found = [hashes[counted]]
+            for last in range(1, self.longest):
+                hashes = (hashes[:-1] ^ part[last:]) * _SCRAMBLE
+                found.append(hashes[counted[:-1]])
+                counted = counted[:-1] & (part[last:] != _SPACE)
+            yield (np.concatenate(found[self.shortest - 1 :]) >> (32 - self.bits)).astype(np.intp)
 
 
-def count_grams(examples: DataFrame, n_classes: int, grams: Grams, once_per_text: bool) -> np.ndarray:
-    """Count each bucket per class over rows of an integer ``label`` and a binary ``text``.
+def count_grams(examples: DataFrame, n_classes: int, grams: Grams, damp: bool) -> np.ndarray:
+    """Count each bucket per class over rows of an integer ``label`` and a binary ``text``, plainly or :func:`damped`.
 
     Tasks count into dense tables, whose stretches are added up across the cluster. The result has a row per class
     and a column per bucket, whatever the number of examples.
     """
     schema, width = "label int, stretch int, counts binary", min(_BUCKETS_PER_ROW, 2**grams.bits)
 
-    def as_batch(label: int, stretches: list[int], tables: list[np.ndarray]) -> pa.RecordBatch:
-        columns = pa.repeat(np.int32(label), len(tables)), pa.array(stretches, pa.int32())
-        counts = pa.array([table.tobytes() for table in tables], pa.binary())
+    def as_batch(label: int, stretches: dict[int, np.ndarray]) -> pa.RecordBatch:
+        columns = pa.repeat(np.int32(label), len(stretches)), pa.array(list(stretches), pa.int32())
+        counts = pa.array([counts.astype(np.float32).tobytes() for counts in stretches.values()], pa.binary())
         return pa.record_batch([*columns, counts], ["label", "stretch", "counts"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = defaultdict(lambda: np.zeros(2**grams.bits, np.uint32))
+        tables = defaultdict(lambda: np.zeros(2**grams.bits))
         for batch in batches:
             for label, codes in zip(batch["label"].to_pylist(), folded(batch["text"])):
-                if once_per_text:
-                    # An index that is listed several times is still raised only once.
-                    tables[label][reduce(np.union1d, grams.runs(codes))] += 1
+                if damp:
+                    buckets, counts = np.unique(np.concatenate(list(grams.runs(codes))), return_counts=True)
+                    tables[label][buckets] += damped(counts)
                 else:
                     for buckets in grams.runs(codes):
-                        np.add.at(tables[label], buckets, np.uint32(1))
+                        np.add.at(tables[label], buckets, 1.0)
         for label, table in tables.items():
-            used = np.flatnonzero(table.reshape(-1, width).any(axis=1))
-            yield as_batch(label, used.tolist(), [table.reshape(-1, width)[stretch] for stretch in used])
+            yield as_batch(label, {at: counts for at, counts in enumerate(table.reshape(-1, width)) if counts.any()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: defaultdict(lambda: np.zeros(width)))
         for batch in batches:
-            for label, stretch, counts in zip(batch["label"].to_pylist(), batch["stretch"].to_pylist(), batch["counts"]):
-                totals[label][stretch] += np.frombuffer(counts.as_buffer(), np.uint32)
+            for label, stretch, counts in zip(*batch.columns):
+                totals[label.as_py()][stretch.as_py()] += np.frombuffer(counts.as_buffer(), np.float32)
         for label, stretches in totals.items():
-            yield as_batch(label, list(stretches), [total.astype(np.float32) for total in stretches.values()])
+            yield as_batch(label, stretches)
 
     partial_counts = examples.select("label", "text").mapInArrow(tally, schema)
     table = np.zeros((n_classes, 2**grams.bits // width, width), np.float32)

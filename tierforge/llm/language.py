@@ -107,7 +107,7 @@ def fit_languages(
     examples = usable.select(number.alias("label"), utf8("text").alias("text"))
 
     code = codewords(len(sizes))
-    weights = _bit_classifiers(count_grams(examples, len(sizes), grams, once_per_text=False), code)
+    weights = _bit_classifiers(count_grams(examples, len(sizes), grams, damp=False), code)
     model = LanguageModel(grams, list(sizes), code, weights, np.full(code.shape, 1 / code.shape[1]))
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[F.col("label")]) < trust_sample
     return model._replace(trust=_trust(examples.where(is_drawn), model))

@@ -1,9 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams scaled by naive Bayes (Wang and Manning, 2012).
 
-An n-gram's log-count ratio says how much likelier it is to appear in a toxic text than in a clean one. Each telling
-n-gram that a text contains becomes a feature with that value, and a regularised logistic regression weighs them.
-The scaling makes it cheap for the regression to trust what naive Bayes trusts. Features mark presence, not frequency,
-so an insult counts the same in a long text as in a short one.
+An n-gram's log-count ratio says how much likelier it is to appear in a toxic text than in a clean one. The count of
+each telling n-gram in a text is scaled by that ratio, and a regularised logistic regression weighs the products. The
+scaling makes it cheap for the regression to trust what naive Bayes trusts. Counts are damped but not divided by the
+text's length, so an insult weighs the same in a long text as in a short one.
 """
 
 from collections.abc import Iterator
@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tierforge.llm.frames import stored, utf8
-from tierforge.llm.grams import Grams, count_grams, folded
+from tierforge.llm.grams import Grams, count_grams, damped, folded
 
-_LEAST_TEXTS = 3
+_LEAST_COUNT = 3
 _STANDARD_ERRORS = 2.0
 _LEAST_RATIO = 0.5
 _EXAMPLES_PER_TASK = 20_000
@@ -29,7 +29,7 @@ _SPARSE = 0
 
 
 class ToxicityModel(NamedTuple):
-    """The n-gram ``buckets`` that count, and what the presence of each adds to the log odds ``bias``."""
+    """The n-gram ``buckets`` that count, and what one occurrence of each adds to the log odds ``bias``."""
 
     grams: Grams
     buckets: np.ndarray
@@ -37,20 +37,19 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def _present(texts: pa.Array, grams: Grams, buckets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, which of the ascending ``buckets`` its n-grams fall into."""
+def _features(texts: pa.Array, grams: Grams, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, which of the ascending ``buckets`` its n-grams fall into, and their damped counts."""
     is_feature = np.zeros(2**grams.bits, bool)
     is_feature[buckets] = True
     for codes in folded(texts):
-        found = np.zeros(len(buckets), bool)
-        for run in grams.runs(codes):
-            found[buckets.searchsorted(run[is_feature.take(run)])] = True
-        yield np.flatnonzero(found)
+        telling = np.concatenate([run[is_feature.take(run)] for run in grams.runs(codes)])
+        found, counts = np.unique(telling, return_counts=True)
+        yield buckets.searchsorted(found).astype(np.int32), damped(counts)
 
 
 def telling_ratios(counts: np.ndarray, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose log-count ratio is farthest from 0 after allowing for chance, and their ratios."""
-    seen = np.flatnonzero(counts.sum(axis=0) >= _LEAST_TEXTS)
+    seen = np.flatnonzero(counts.sum(axis=0) >= _LEAST_COUNT)
     totals = counts.sum(axis=1, dtype=np.float64, keepdims=True) + 1
     # Smoothing in proportion to the classes pulls a rare n-gram's ratio towards 0 however uneven they are.
     clean, toxic = counts[:, seen] + (2 * totals / totals.sum()).astype(np.float32)
@@ -66,8 +65,8 @@ def _feature_vectors(examples: DataFrame, grams: Grams, buckets: np.ndarray, rat
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _present(batch["text"], grams, buckets)
-            vectors = [(_SPARSE, len(buckets), some.astype(np.int32), ratios[some]) for some in found]
+            found = _features(batch["text"], grams, buckets)
+            vectors = [(_SPARSE, len(buckets), some, ratios[some] * counts) for some, counts in found]
             yield pa.record_batch({"label": batch["label"], "features": pa.array(vectors, vector_type)})
 
     return examples.mapInArrow(vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
@@ -77,9 +76,9 @@ def fit_toxicity(
     labelled: DataFrame,
     label: str = "toxic",
     text: str = "text",
-    grams: Grams = Grams(3, 7, 22),
+    grams: Grams = Grams(3, 7, 21),
     max_features: int = 20_000,
-    penalty: float = 4.0,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from all rows whose ``label`` is not null; any value but 0 means toxic.
 
@@ -90,7 +89,7 @@ def fit_toxicity(
     is_toxic = F.col(label).cast("boolean").cast("int").alias("label")
     examples = stored(labelled.select(is_toxic, utf8(text).alias("text")).where("label IS NOT NULL").distinct())
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    buckets, ratios = telling_ratios(count_grams(examples, 2, grams, once_per_text=True), max_features)
+    buckets, ratios = telling_ratios(count_grams(examples, 2, grams, damp=True), max_features)
     if not (len(buckets) and 0 < n_toxic < n_examples):
         return ToxicityModel(grams, buckets[:0], ratios[:0], float(np.log((n_toxic + 1) / (n_examples - n_toxic + 1))))
 
@@ -111,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     @F.arrow_udf("double")
     def log_odds(texts: pa.Array) -> pa.Array:
-        found = _present(texts, model.grams, model.buckets)
-        return pa.array([model.bias + model.weights[some].sum() for some in found], pa.float64())
+        found = _features(texts, model.grams, model.buckets)
+        return pa.array([model.bias + (model.weights[some] * counts).sum() for some, counts in found], pa.float64())
 
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-log_odds(utf8(text)))))
