@@ -52,8 +52,9 @@ def test_leaks_at_the_edit_limit_reach_the_target_recall_and_nothing_else_is_rep
     planted = [(draw.randrange(30), rate) for rate in [0.2] * 400 + [0.45] * 50]
     copies = [edited(draw, items[item], int(rate * len(items[item].split()))) for item, rate in planted]
     texts = [f"{prose(draw, draw.randint(0, 20))} {copy} {prose(draw, draw.randint(0, 20))}" for copy in copies]
-    distances = [nearest_substring(items[item].split(), text.split()) for (item, _), text in zip(planted, texts)]
-    expected = {(key, item, n) for key, ((item, _), n) in enumerate(zip(planted, distances)) if 5 * n <= len(items[item].split())}
+    words = [item.split() for item in items]
+    exact = [(key, item, nearest_substring(words[item], texts[key].split())) for key, (item, _) in enumerate(planted)]
+    expected = {(key, item, edits) for key, item, edits in exact if 5 * edits <= len(words[item])}
     rows = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
     found = {(row.doc_id, *leak) for row in rows for leak in row.leaks}
     assert found <= expected and len(found) >= 0.98 * len(expected) > 390

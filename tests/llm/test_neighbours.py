@@ -19,7 +19,8 @@ def recall_of(result, vectors, query_ids, k):
     found, n_true = defaultdict(list), 0
     for query_id, rank, key, score in sorted(rows_of(result)):
         found[query_id].append((-score, key))
-        assert rank == len(found[query_id]) and score == pytest.approx(np.dot(vectors[query_id], vectors[key]), rel=1e-12)
+        assert rank == len(found[query_id])
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[key]), rel=1e-12)
     assert list(found) == query_ids
     for query_id, neighbours in found.items():
         assert neighbours == sorted(set(neighbours)) and len(neighbours) == k

@@ -22,7 +22,8 @@ def unmarked_page(draw, number):
     """Nothing but the site's other pages tells its notice, advert and comments from the article."""
     title, paragraphs = prose(draw, 5), [prose(draw, draw.randint(3, 150)) for _ in range(draw.randint(1, 5))]
     body = "".join(f"<p>{text}" for text in paragraphs)
-    remarks = [f"<div class=e><div class=f>{prose(draw, 2)}</div><p>{prose(draw, 90)}</p></div>" for _ in range(number % 9)]
+    remark = "<div class=e><div class=f>{}</div><p>{}</p></div>"
+    remarks = [remark.format(prose(draw, 2), prose(draw, 90)) for _ in range(number % 9)]
     source = (
         f"<html><body><div class=a><a href=/>Home</a> <a href=/x>{prose(draw, 1)}</a></div><h1>Our site</h1>"
         f"<div class=b>{prose(draw, 8)}</div><div class=c><h2>{title}</h2>{body}<p>Sign up for our letter.</div>"
@@ -44,8 +45,9 @@ def test_templates_tell_articles_from_boilerplate(spark, monkeypatch, broadcast_
     draw = random.Random(1)
     pages = [make(draw, number) for make in (unmarked_page, table_page) for number in range(30)]
     story, long = prose(draw, 50), prose(draw, 100_000)
-    pages += [(f"http://mirror.test/{n}", f"<div><h1>Copy</h1><p>{story}</p></div>", f"Copy\n{story}") for n in range(5)]
-    pages += [pages[0], (None, None, ""), ("no host", "", ""), (None, "bare", "bare"), ("http://one.test", f"<p>{long}", long)]
+    pages += [(f"http://copy.test/{n}", f"<div><h1>Copy</h1><p>{story}</p></div>", f"Copy\n{story}") for n in range(5)]
+    pages += [pages[0], (None, None, ""), ("no host", "", ""), (None, "bare", "bare")]
+    pages += [("http://one.test", f"<p>{long}", long)]
     rows = extract_main_text(with_clashing_columns(small_frame(spark, pages, PAGES))).collect()
     assert [row.text for row in rows] == [row.expected for row in rows]
     assert Counter(row[:3] for row in rows) == Counter(pages) and passed_through(rows)
@@ -82,7 +84,8 @@ def test_classes_must_be_ordered_and_nested():
 def test_articles_of_a_whole_table(spark, data_root):
     folder, expected = str(data_root / "sf0.1"), []
     for key, url, source in rows_of(queries.read_table(spark, folder, "pages")):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((key, url, text, len(text)))
     assert sorted(rows_of(queries.page_texts(spark, folder))) == sorted(expected)

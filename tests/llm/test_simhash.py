@@ -76,7 +76,7 @@ def test_no_link_is_missed_at_the_threshold_nor_in_crowded_anchors(spark, distan
 @pytest.mark.parametrize("width", [4, 7, 10])
 def test_the_flips_lead_to_every_anchor_within_two_bits(width):
     checks, flips = simhash.covering_code(width)
-    syndromes = [sum((value & mask).bit_count() % 2 << at for at, mask in enumerate(checks)) for value in range(2**width)]
+    syndromes = sum(np.bitwise_count(np.arange(2**width) & mask) % 2 << at for at, mask in enumerate(checks))
     anchors = [value for value, syndrome in enumerate(syndromes) if not syndrome]
     for value, syndrome in enumerate(syndromes):
         assert flips[syndrome][0].bit_count() <= 1

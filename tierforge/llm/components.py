@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components of a graph of any size, by large-star and small-star steps in turn (Kiveris et al., 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

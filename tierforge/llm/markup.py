@@ -35,7 +35,9 @@ _CLOSES["tr"] = ("td", "th", "tr")
 _DEEPEST = 512
 
 # Tags, and words in a class, id or role, by which a page itself says that something is not its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form iframe menu nav noscript object select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form iframe menu nav noscript object select svg template".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination"
@@ -84,7 +86,9 @@ def _describe(tag: str, markup: str) -> tuple[str, bool, bool]:
     if not markup:
         return tag, tag in _FURNITURE_TAGS, tag == "header"
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
-    naming = "" if tag in ("html", "body", "main") else " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    # The classes of the outermost elements describe the whole layout, sidebar and all.
+    named_by = () if tag in ("html", "body", "main") else ("class", "id", "role")
+    naming = " ".join(attributes.get(key, "") for key in named_by)
     words = [word.lower() for word in _NAME_WORD.findall(naming) if word]
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     is_furniture = tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)

@@ -45,7 +45,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Share out the budget by weight, stop each source at its ceiling, and share the excess again until none is left."""
+    """Share out the budget by weight, stop each source at its ceiling, and reshare the excess until none is left."""
     ceiling, weight = F.col("source_size") * float(max_copies), F.col("weight")
     per_weight = 0.0
     while True:
@@ -63,7 +63,7 @@ def _meet(state: Column, newcomer: Column, draw: Column) -> Column:
     gain = F.least(holder["room"] - holder["mass"], newcomer["mass"])
     loss = F.least(holder["mass"], newcomer["room"] - newcomer["mass"])
     moved = F.when(draw * (gain + loss) < loss, gain).otherwise(-loss)
-    after = F.array(holder.withField("mass", holder["mass"] + moved), newcomer.withField("mass", newcomer["mass"] - moved))
+    after = [unit.withField("mass", unit["mass"] + change) for unit, change in ((holder, moved), (newcomer, -moved))]
 
     def settle(pair: Column) -> Column:
         is_decided = (pair[0]["mass"] % pair[0]["room"] == 0).cast("int")
@@ -72,16 +72,15 @@ def _meet(state: Column, newcomer: Column, draw: Column) -> Column:
         return F.struct(undecided.alias("undecided"), chosen.alias("chosen"))
 
     # Passing the pair through a lambda computes it once, however often it is used.
-    return F.transform(F.array(after), settle)[0]
+    return F.transform(F.array(F.array(*after)), settle)[0]
 
 
 def _round_groups(entrants: DataFrame, seed: int, level: int) -> DataFrame:
     """One row per source and node, with the documents ``chosen`` there and the one left ``undecided``."""
     units = F.col("units")
     start = F.struct(units[0].alias("undecided"), F.array().cast("array<long>").alias("chosen"))
-    outcome = F.aggregate(
-        F.slice(units, 2, F.size(units)), start, lambda state, unit: _meet(state, unit, _uniform(seed, level, unit["id"]))
-    )
+    others = F.slice(units, 2, F.size(units))
+    outcome = F.aggregate(others, start, lambda state, unit: _meet(state, unit, _uniform(seed, level, unit["id"])))
     groups = entrants.groupBy("source_key", "node").agg(F.sort_array(F.collect_list("unit")).alias("units"))
     return groups.select("source_key", "node", F.inline(F.array(outcome)))
 

@@ -131,6 +131,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by its site's ``rule``, or else by a ``keyword_rule``, or else allow it."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), [SITE_RULES, KEYWORD_RULES])
-    return judged.selectExpr(
-        "page_id", "host", "path", "if(tier = 0, rule, NULL) AS rule", "verdict", "if(tier = 1, rule, NULL) AS keyword_rule"
-    )
+    rule, keyword_rule = "if(tier = 0, rule, NULL) AS rule", "if(tier = 1, rule, NULL) AS keyword_rule"
+    return judged.selectExpr("page_id", "host", "path", rule, "verdict", keyword_rule)

@@ -90,7 +90,8 @@ def _in_tiles(copies: DataFrame, tile_size: int) -> DataFrame:
         .withColumn("host", F.expr("explode(if(home, array(true, false), array(false)))"))
         .withColumn("other", F.expr("explode(sequence(0, if(host, n_columns, n_rows) - 1))"))
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), if(host, n_rows, n_columns))"))
-        .selectExpr("xxhash64(anchor, if(host, own, other), if(host, other, own)) AS tile", "host", "fingerprint", "node")
+        .withColumn("tile", F.expr("xxhash64(anchor, if(host, own, other), if(host, other, own))"))
+        .select("tile", "host", "fingerprint", "node")
     )
 
 

@@ -18,7 +18,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is ambiguous, as learnt from the documents' own labels."""
+    """Drop documents without a letter and those whose language is ambiguous, as learnt from their own labels."""
     return unpack(identify_languages(_shielded(docs), fit_languages(docs)).where("NOT ambiguous"))
 
 
