@@ -74,8 +74,10 @@ def test_a_new_list_is_predicted_from_stored_features_alone(spark, folders, tmp_
     rows = sorted(rows_of(prediction.new_roster_to_predictions(spark, inputs, work, date(2024, 9, 1), FEW_TREES)))
     shown = "'id_10', 'rate_rank', 'sum_all_pos', 'sum_all_pos_ranking'"
     cells = f"SELECT id, list(coalesce(value, 0) ORDER BY feature) FROM {MATRIX_CELLS} WHERE feature IN ({shown})"
-    assert [(row[0], [row[4], row[3], row[2], row[5]]) for row in rows] == sorted(rows_of(run_sql(inputs, f"{cells} GROUP BY id")))
-    assert [(row[0], row[1], *row[6:]) for row in rows[-3:]] == [(179, None, 9999, 1), (190, 2000, None, None), (191, 2000, None, None)]
+    updated = [(row[0], [row[4], row[3], row[2], row[5]]) for row in rows]
+    assert updated == sorted(rows_of(run_sql(inputs, f"{cells} GROUP BY id")))
+    tiers_and_old_values = [row[:2] + row[6:] for row in rows[-3:]]
+    assert tiers_and_old_values == [(179, None, 9999, 1), (190, 2000, None, None), (191, 2000, None, None)]
     assert [row["studentid"] for row in read_csv_folder(f"{work}/exports/2024-09-01")] == ["190", "191"]
 
     lists = write_inputs(tmp_path / "lists", {"subsidy_train": LABELLED, "student_test": [(301,)]})
@@ -88,11 +90,12 @@ def test_the_daily_job_survives_a_stop_and_the_late_rest_of_a_delivery(spark, fo
     stop_before_publishing("daily_tiers", str(LAST_DAY))
     with pytest.raises(InterruptedError):
         serving.deliveries_to_predictions(spark, inputs, work, FEW_TREES)
-    add_input_file(inputs, "card_batches", [(*txn(190, amount="90.00", balance="40.00"), FIRST_DAY), CAMPUS["card_batches"][0]])
+    late, sent_again = (*txn(190, amount="90.00", balance="40.00"), FIRST_DAY), CAMPUS["card_batches"][0]
+    add_input_file(inputs, "card_batches", [late, sent_again])
     # With one tree of depth 0 the tiers would be all alike, so they show that the first cascade stays in service.
     rows = sorted(rows_of(serving.deliveries_to_predictions(spark, inputs, work, ForestSettings(trees=1, max_depth=0))))
-    seen = [(FIRST_DAY, 190, 600, 20, 5), (FIRST_DAY, 191, 10, 10, 1), (LAST_DAY, 190, 600, 20, 6), (LAST_DAY, 191, 15, 10, 2)]
-    assert [row[:2] + row[4:] for row in rows] == seen
+    assert [row[:2] for row in rows] == [(FIRST_DAY, 190), (FIRST_DAY, 191), (LAST_DAY, 190), (LAST_DAY, 191)]
+    assert [row[4:] for row in rows] == [(600, 20, 5), (10, 10, 1), (600, 20, 6), (15, 10, 2)]
     assert [row[3] for row in rows] == [2000, 2000, rows[0][2], 2000] and rows[0][2] < 2000
     for day, of_day in ((FIRST_DAY, rows[:2]), (LAST_DAY, rows[2:])):
         expected = [{"studentid": str(row[1]), "subsidy": str(row[2])} for row in of_day]
@@ -122,7 +125,8 @@ def test_requests_that_reach_a_running_stream_are_scored_from_their_own_features
                 time.sleep(0.2)
             add_input_file(inputs, "student_test", [(300,), (301,), (101,), (190,)])
             deadline = time.monotonic() + 300
-            while not (running.done() or time.monotonic() > deadline or decisions.tags() and decisions.read().count() == 5):
+            while not (decisions.tags() and decisions.read().count() == 5):
+                assert not running.done() and time.monotonic() < deadline
                 time.sleep(1)
             for query in spark.streams.active:
                 query.processAllAvailable()

@@ -21,8 +21,11 @@ def test_correction_recovers_the_true_chances_behind_the_votes_of_a_balanced_for
     # With densities 2p and 2(1 - p), a vote share p is exactly the chance of being paid among equally large classes.
     draw = random.Random(1)
     paid = [draw.random() < 0.15 for _ in range(40_000)]
-    votes = [(key, "0vsRest", round(500 * draw.betavariate(1 + is_paid, 2 - is_paid))) for key, is_paid in enumerate(paid)]
-    labels = [(key, 1000 * is_paid) for key, is_paid in enumerate(paid)]
-    bands = stage_vote_calibration(spark, write_inputs(tmp_path, {"stage_votes": votes, "subsidy_train": labels})).collect()
+    shares = [draw.betavariate(1 + is_paid, 2 - is_paid) for is_paid in paid]
+    tables = {
+        "stage_votes": [(key, "0vsRest", round(500 * share)) for key, share in enumerate(shares)],
+        "subsidy_train": [(key, 1000 * is_paid) for key, is_paid in enumerate(paid)],
+    }
+    bands = stage_vote_calibration(spark, write_inputs(tmp_path, tables)).collect()
     assert [band.corrected_share for band in bands] == pytest.approx([band.observed_share for band in bands], abs=0.03)
     assert len(bands) == 10 and max(band.vote_share - band.observed_share for band in bands) > 0.35

@@ -92,7 +92,8 @@ def test_deliveries_in_parts_and_a_grown_history_end_as_one_run_does(spark, tmp_
     add_input_file(inputs, "card_batches", [*BATCHES[:2], *BATCHES[5:-1], (*txn(7, amount="9.00"), LAST_DAY)])
     add_input_file(inputs, "card_ledger", [txn(4711), txn(5, ts=None)])
 
-    assert_same_rows(deliveries.ledger_batch_merge(spark, inputs, work), run_sql(inputs, deliveries_sql.LEDGER_BATCH_MERGE))
+    receipts = deliveries.ledger_batch_merge(spark, inputs, work)
+    assert_same_rows(receipts, run_sql(inputs, deliveries_sql.LEDGER_BATCH_MERGE))
     upserted = deliveries.card_features_upsert(spark, inputs, work)
     assert_same_rows(upserted, run_sql(inputs, deliveries_sql.CARD_FEATURES_UPSERT))
     offered = rows_of(run_sql(inputs, "FROM card_ledger UNION ALL SELECT * EXCLUDE (delivered_on) FROM card_batches"))

@@ -21,8 +21,9 @@ from tierforge.sources.reports import report
 from tierforge.sources.students import CampusInputs, Source
 from tierforge.sources.tables import StoredTable, tag_for
 
-# A student's purchases in total as the model sees them, shown beside tiers for spot checks.
+# Two features as the model sees them, shown beside tiers for spot checks.
 SPENT = "CAST(coalesce(sum_all_pos, 0) AS DECIMAL(28, 2)) AS sum_all_pos"
+RATE_RANK = "coalesce(rate_rank, 0) AS rate_rank"
 
 
 def subsidy_cascade(settings: ForestSettings = ForestSettings(), patterns: StagePatterns = STAGE_PATTERNS) -> Cascade:
@@ -116,7 +117,7 @@ def new_roster_to_predictions(
 
     before = prepared.table("before_roster").ensure(prepared.version(), first_values)
     store, tiers = predict_from_stored_features(spark, data_dir, prepared.work_dir, run_date, settings)
-    after = store.matrix().selectExpr("id", SPENT, "coalesce(rate_rank, 0) AS rate_rank", "id_10", "sum_all_pos_ranking")
+    after = store.matrix().selectExpr("id", SPENT, RATE_RANK, "id_10", "sum_all_pos_ranking")
     joined = after.distinct().join(tiers.withColumnRenamed("studentid", "id"), "id", "left").join(before, "id", "left")
     return joined.selectExpr("id", "subsidy", "* EXCEPT (id, subsidy)")
 
@@ -134,13 +135,7 @@ def text_files_to_predictions(
     """
     work_dir = work_folder(spark, work_dir)
     store = FeatureStore(spark, load_text_inputs(spark, text_dir, work_dir), work_dir)
-    seen = store.test().selectExpr(
-        "id AS studentid",
-        SPENT,
-        "coalesce(rate_rank, 0) AS rate_rank",
-        "id_5",
-        "sum_all_pos_ranking",
-    )
+    seen = store.test().selectExpr("id AS studentid", SPENT, RATE_RANK, "id_5", "sum_all_pos_ranking")
     return predict_and_export(store, run_date, settings).join(seen, "studentid")
 
 

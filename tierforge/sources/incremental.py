@@ -25,7 +25,7 @@ class LedgerTable:
     """Every distinct transaction once, credited to the earliest delivery that has it, if any.
 
     Files are divided by month and sorted by day, so a load is compared with the hashes of its own days only. If a row
-    turns up in an earlier delivery afterwards, an entry with ``moved_from`` corrects the credit but adds no transaction.
+    turns up in an earlier delivery afterwards, an entry with ``moved_from`` corrects only the credit.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,7 +48,7 @@ class LedgerTable:
         return self.entries().where(F.col("delivered_on").isNull() | (F.col("delivered_on") <= day)).drop(*_BOOKKEEPING)
 
     def credits(self, tag: str | None = None) -> DataFrame:
-        """``id``, ``ts``, ``delivered_on`` and a ``credit`` of 1 for a row that the delivery gained or -1 for one it lost."""
+        """``id``, ``ts``, ``delivered_on`` and a ``credit``: 1 if that delivery gained the row, -1 if it lost it."""
         sides = "stack(2, delivered_on, 1, moved_from, -1) AS (delivered_on, credit)"
         return self.entries(tag).selectExpr("id", "ts", sides).where("credit = 1 OR delivered_on IS NOT NULL")
 
@@ -63,10 +63,11 @@ class LedgerTable:
     def merge(self, offered: DataFrame, tag: str) -> DataFrame:
         """Store the new ones among rows that belong to no delivery, and return the transactions of this load."""
         tags, no_date = self.tags(), F.lit(None).cast("date")
+        undated = offered.withColumn("delivered_on", no_date)
         if not tags:
-            self.insert(distinct_transactions(offered).withColumns({"delivered_on": no_date, "moved_from": no_date}), tag)
+            self.insert(distinct_transactions(undated).withColumn("moved_from", no_date), tag)
         elif tag not in tags:
-            self.insert(self.arrivals(offered.withColumn("delivered_on", no_date)), tag)
+            self.insert(self.arrivals(undated), tag)
         return self.read(tag)
 
 

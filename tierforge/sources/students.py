@@ -37,7 +37,7 @@ class CampusInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *names: str) -> "CampusInputs":
-        """The named inputs. By default these are both student lists, and the ledger and scores if the folder has them."""
+        """The named inputs; by default both student lists, and the ledger and scores if the folder has them."""
 
         def paths(name: str) -> list[str]:
             return [input_path(data_dir, table) for table in _TABLES[name]]

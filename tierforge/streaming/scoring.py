@@ -96,7 +96,7 @@ def stream_cascade_scoring(
 
     def listed() -> DataFrame:
         once = store.train().union(store.test().join(store.train(), "id", "left_anti"))
-        return by_id(once.select("id", *MATRIX_FEATURES).repartitionByRange(spark.sparkContext.defaultParallelism, "id"))
+        return once.select("id", *MATRIX_FEATURES).orderBy("id")
 
     matrix = StoredTable(spark, f"{folder}/matrix").ensure("first start", listed)
     decisions = StoredTable(spark, f"{folder}/predictions", f"{matrix.schema.toDDL()}, subsidy int")
