@@ -9,8 +9,7 @@ The segments of a *crowded* anchor are dealt into lanes of bounded size. A lane
 leaves one copy of each window open. Open windows go through another pass with longer anchors, until none is left.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tierforge.llm.batches import offsets_of, run_edges, whole_groups
-from tierforge.llm.frames import ordered_id, pack, shuffle_partitions, stored, utf8
+from tierforge.llm.frames import ordered_id, pack, stored, utf8
 
 _BLOCK_BYTES = 2 * 2**20
 _BLOCKS_PER_BUCKET = 8
@@ -190,19 +189,21 @@ def _stretches(shard: pa.RecordBatch, flags: np.ndarray, windows: Windows, with_
     return pa.record_batch(owners | {"shift": shifts, "size": sizes, "text": texts})
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
+def _search_shards(segments: pa.Table, windows: Windows) -> pa.Table:
     """Repeated stretches, without their text, and open ones with it."""
-    for shard in whole_groups(batches, "route", windows.shard_bytes):
+    findings = []
+    for shard in whole_groups(segments.sort_by("route").to_batches(), "route", windows.shard_bytes):
         repeated, needed = windows.match(shard, windows.size)
         crowded = np.repeat(np.asarray(shard["crowded"]), shard["size"].to_numpy() - windows.size + 1)
-        yield _stretches(shard, repeated, windows, with_text=False)
-        yield _stretches(shard, needed & crowded, windows, with_text=True)
+        findings.append(_stretches(shard, repeated, windows, with_text=False))
+        findings.append(_stretches(shard, needed & crowded, windows, with_text=True))
+    return pa.Table.from_batches(findings)
 
 
 def _search_pass(fragments: DataFrame, n_bytes: int, windows: Windows, seed: int) -> DataFrame:
-    least = shuffle_partitions(fragments.sparkSession)
-    n_blocks = max(least, n_bytes // _BLOCK_BYTES)
-    n_buckets = max(least, n_blocks // _BLOCKS_PER_BUCKET)
+    # The numbers of groups follow the bytes, which bounds each group and keeps the small later passes to a few tasks.
+    n_blocks = 1 + n_bytes // _BLOCK_BYTES
+    n_buckets = 1 + n_blocks // _BLOCKS_PER_BUCKET
     # Counting and routing read the same shuffle.
     dealt = fragments.withColumn("block", F.pmod(F.xxhash64("doc", "variant"), F.lit(n_blocks))).repartition("block")
     answers = (
@@ -215,9 +216,9 @@ def _search_pass(fragments: DataFrame, n_bytes: int, windows: Windows, seed: int
         dealt.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(lambda block, totals: _route_block(block, totals, windows, seed), _SEGMENTS)
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(partial(_search_shards, windows=windows), _FINDINGS)
+        .withColumn("destination", F.pmod("route", F.lit(n_blocks)))
+        .groupBy("destination")
+        .applyInArrow(lambda segments: _search_shards(segments, windows), _FINDINGS)
         .selectExpr("doc", "variant", "transform(starts, start -> start + shift) AS starts", "size", "text")
     )
 
