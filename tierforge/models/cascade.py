@@ -122,10 +122,15 @@ class CascadeStore:
     def save(self, model: CascadeModel) -> None:
         """Store the forests with their input names and tiers, in place of an earlier cascade."""
 
+        def save_grove(grove: FittedForest) -> str:
+            folder = f"forests/{uuid.uuid4().hex}"
+            grove.save(f"{self._path}/{folder}")
+            return folder
+
         def save_stage(index: int) -> dict:
-            folder, fitted = f"forests/{uuid.uuid4().hex}", model.forests[index]
-            fitted.forest.save(f"{self._path}/{folder}")
-            return asdict(model.stages[index]) | {"folder": folder, "class_counts": fitted.class_counts}
+            fitted = model.forests[index]
+            folders = in_parallel(self._spark, save_grove, fitted.groves)
+            return asdict(model.stages[index]) | {"folders": folders, "class_counts": fitted.class_counts}
 
         stages = in_parallel(self._spark, save_stage, range(len(model.stages)))
         description = json.dumps({"stages": stages, "top_tier": model.top_tier})
@@ -135,8 +140,8 @@ class CascadeStore:
         description = json.loads(self._description.read().first().description)
 
         def load_forest(stage: dict) -> BalancedForestModel:
-            forest = FittedForest.load(f"{self._path}/{stage['folder']}")
-            return BalancedForestModel(stage["inputs"], forest, [ClassCount(*row) for row in stage["class_counts"]])
+            groves = in_parallel(self._spark, FittedForest.load, [f"{self._path}/{name}" for name in stage["folders"]])
+            return BalancedForestModel(stage["inputs"], groves, [ClassCount(*row) for row in stage["class_counts"]])
 
         stages = [Stage(stage["name"], stage["tier"], tuple(stage["inputs"])) for stage in description["stages"]]
         forests = in_parallel(self._spark, load_forest, description["stages"])

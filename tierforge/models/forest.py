@@ -1,4 +1,9 @@
-"""A random forest that is trained on equally large classes."""
+"""A random forest that is trained on equally large classes.
+
+Two classes are learnt as the numbers 0 and 1 by MLlib's regression forest. Their variance is half their Gini impurity,
+so the splits are a classifier's and the forest's mean is its probability. MLlib's own Gini code adds up class counts
+through Scala's generic collections for every candidate split, which is slow, and slower still in a long-lived JVM.
+"""
 
 import logging
 import math
@@ -6,24 +11,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.cells import as_filled_array
 from tierforge.operators.sampling import Draw, balanced_draw
-from tierforge.session import checkpoint
+from tierforge.session import checkpoint, in_parallel
 
 logger = logging.getLogger(__name__)
 
-# Training keeps some kilobytes per row in memory: its binned inputs, and a weight and a node for every tree.
-_MOST_ROWS_PER_TASK = 50_000
+# Every task builds and sends a histogram per tree node, whatever its rows. Dividing the trees into groves that grow
+# side by side therefore costs far less than dividing the rows. A grove gets about this many trees times rows.
+_WORK_PER_GROVE = 250_000
+_MOST_GROVES = 10
+_ROWS_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -56,26 +62,48 @@ class MissingClassError(ValueError):
     """The training rows hold no example of some class."""
 
 
-class FittedForest(RandomForestClassificationModel):
-    """MLlib's forest, without the ten seconds that PySpark otherwise spends on wrapping 500 trees one by one.
+class _LazyTrees:
+    """Spares a forest the ten seconds that PySpark otherwise spends on wrapping 500 trees one by one.
 
     PySpark looks for parameters by reading every attribute that is not a plain property, ``trees`` included.
     """
 
     @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
+    def trees(self) -> list[Model]:
         return super().trees
 
+
+class FittedForest(_LazyTrees, RandomForestRegressionModel):
+    """A forest for two classes."""
+
     @classmethod
     def load(cls, path: str) -> "FittedForest":
-        return cls(RandomForestClassificationModel.read()._jread.load(path))
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
+    def scored(self, rows: DataFrame, name: str) -> tuple[DataFrame, list[Column]]:
+        """The rows with the forest's output in the column ``name``, and each class's probability from it."""
+        return self.setPredictionCol(name).transform(rows), [1 - F.col(name), F.col(name)]
+
+
+class _ManyClassForest(_LazyTrees, RandomForestClassificationModel):
+    def scored(self, rows: DataFrame, name: str) -> tuple[DataFrame, list[Column]]:
+        self.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(name)
+        return self.transform(rows), [vector_to_array(F.col(name))[label] for label in range(self.numClasses)]
+
 
+Grove = FittedForest | _ManyClassForest
 
-class _ForestLearner(RandomForestClassifier):
+
+class _TwoClassLearner(RandomForestRegressor):
     def _create_model(self, java_model) -> FittedForest:
         return FittedForest(java_model)
 
 
+class _ManyClassLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ManyClassForest:
+        return _ManyClassForest(java_model)
+
+
 def _feature_vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
     missing = sorted(set(inputs) - set(rows.columns))
     if missing:
@@ -84,11 +112,6 @@ def _feature_vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
     return vector.alias("_features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
-def _training_tasks(n_rows: int) -> int:
-    """Every task sends a histogram per tree node, whatever its rows, so rows per task grow with the sample."""
-    return math.ceil(max(math.sqrt(n_rows) / 15, n_rows / _MOST_ROWS_PER_TASK))
-
-
 class BalancedForest(Estimator):
     """Learns the SQL expression ``label``, from 0 to ``n_classes - 1``, from the numeric columns ``inputs``.
 
@@ -132,46 +155,59 @@ class BalancedForest(Estimator):
 
         n_rows = sum(draw.after.values())
         classes = {"ml_attr": {"type": "nominal", "num_vals": self.n_classes}}
-        sample = (
+        sample = checkpoint(
             dataset.where(draw.kept)
             .select(self.key, F.expr(f"double({self.label})").alias("_label", metadata=classes), features)
-            .repartition(_training_tasks(n_rows), self.key)
+            .repartition(math.ceil(n_rows / _ROWS_PER_TASK), self.key)
             .sortWithinPartitions(self.key)
         )
-        learner = _ForestLearner(
-            featuresCol="_features",
-            labelCol="_label",
-            probabilityCol="_probabilities",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf,
-            maxBins=settings.bins,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
-            cacheNodeIds=True,
-        )
-        forest = learner.fit(checkpoint(sample)).setPredictionCol("").setRawPredictionCol("")
-        return BalancedForestModel(self.inputs, forest, counts)
+        n_groves = min(math.ceil(settings.trees * n_rows / _WORK_PER_GROVE), _MOST_GROVES, settings.trees)
+
+        def grow(number: int) -> Grove:
+            learner = (_TwoClassLearner if self.n_classes == 2 else _ManyClassLearner)(
+                featuresCol="_features",
+                labelCol="_label",
+                numTrees=len(range(number, settings.trees, n_groves)),
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf,
+                maxBins=settings.bins,
+                featureSubsetStrategy="sqrt",
+                # MLlib adds the partition's number to the seed, so the groves' seeds are kept well apart.
+                seed=settings.seed + number * 2**20,
+                cacheNodeIds=True,
+                maxMemoryInMB=64,
+            )
+            return learner.fit(sample)
+
+        groves = in_parallel(sample.sparkSession, grow, range(n_groves), n_groves)
+        return BalancedForestModel(self.inputs, groves, counts)
 
 
 class BalancedForestModel(Model):
-    """Adds ``probabilities``, an array with one entry per class."""
+    """Adds ``probabilities``, an array with one entry per class: the mean over the trees of all groves."""
 
-    def __init__(self, inputs: Sequence[str], forest: FittedForest, class_counts: Sequence[ClassCount]):
+    def __init__(self, inputs: Sequence[str], groves: Sequence[Grove], class_counts: Sequence[ClassCount]):
         super().__init__()
         self.inputs = tuple(inputs)
-        self.forest = forest
+        self.groves = tuple(groves)
         self.class_counts = list(class_counts)
+        self._n_trees = [grove.getNumTrees for grove in groves]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.forest.transform(dataset.select("*", _feature_vector(dataset, self.inputs)))
-        return scored.withColumn("probabilities", vector_to_array("_probabilities")).drop("_features", "_probabilities")
+        rows, votes = dataset.select("*", _feature_vector(dataset, self.inputs)), []
+        names = [f"_grove{number}" for number in range(len(self.groves))]
+        for grove, name, n_trees in zip(self.groves, names, self._n_trees):
+            rows, probabilities = grove.scored(rows, name)
+            votes.append([n_trees * probability for probability in probabilities])
+        means = [sum(of_class) / sum(self._n_trees) for of_class in zip(*votes)]
+        return rows.withColumn("probabilities", F.array(*means)).drop("_features", *names)
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input with its share of the impurity reduction, the largest first and ties by name."""
-        shares = zip(self.inputs, self.forest.featureImportances.toArray().tolist(), strict=True)
-        return sorted(shares, key=lambda share: (-share[1], share[0]))
+        shares = np.average([grove.featureImportances.toArray() for grove in self.groves], 0, self._n_trees)
+        return sorted(zip(self.inputs, shares.tolist(), strict=True), key=lambda share: (-share[1], share[0]))
 
     def tree_sizes(self) -> list[tuple[int, int]]:
         """Each tree's depth and number of leaves."""
-        return [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in self.forest._java_obj.trees()]
+        trees = (tree for grove in self.groves for tree in grove._java_obj.trees())
+        return [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in trees]
