@@ -109,10 +109,11 @@ def test_the_daily_job_survives_a_stop_and_the_late_rest_of_a_delivery(spark, fo
 def test_unlisted_students_are_placed_among_the_listed_ones_as_those_were(spark, folders):
     inputs, work = folders
     add_input_file(inputs, "card_batches", [(*txn(185, amount="600.00"), LAST_DAY)])
+    deliveries.ranking_features_refresh(spark, inputs, work)
     rows = sorted(rows_of(serving.unlisted_student_screening(spark, inputs, work, FEW_TREES)))
     seen = [(5, 25, 0, 0, 3), (185, 600, 0, 67, 5), (300, 10, 0, 71, 1), (301, 40, 0, 71, 4), (150_000, 0, 0.5, 71, 1)]
     assert [row[:1] + row[2:] for row in rows] == seen and [row[1] for row in rows[1:4]] == [0, 2000, 0]
-    assert writes(spark, work, "id", "ranking") == [1, 1]
+    assert writes(spark, work, "id", "ranking") == [0, 2]
 
 
 def test_requests_that_reach_a_running_stream_are_scored_from_their_own_features(spark, folders):

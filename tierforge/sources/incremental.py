@@ -45,7 +45,7 @@ class LedgerTable:
 
     def as_of(self, day: datetime.date) -> DataFrame:
         """The transactions without those that only later deliveries brought. Some may be listed twice."""
-        return self.entries().where(F.col("delivered_on").isNull() | (F.col("delivered_on") <= day)).drop(*_BOOKKEEPING)
+        return self.entries().where(f"delivered_on IS NULL OR delivered_on <= DATE '{day}'").drop(*_BOOKKEEPING)
 
     def credits(self, tag: str | None = None) -> DataFrame:
         """``id``, ``ts``, ``delivered_on`` and a ``credit``: 1 if that delivery gained the row, -1 if it lost it."""

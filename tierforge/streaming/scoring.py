@@ -89,7 +89,9 @@ def stream_cascade_scoring(
     inputs = CampusInputs.read(spark, data_dir)
     requested = inputs.unlabelled._replace(rows=inputs.unlabelled.rows.distinct())
     store = FeatureStore(spark, replace(inputs, unlabelled=requested), work_dir)
-    served, folder = ServedCascade(store, settings), f"{store.work_dir}/streams/cascade_scoring"
+    folder = f"{store.work_dir}/streams/cascade_scoring"
+    served = ServedCascade(store, folder)
+    served.fit_once(store, settings)
 
     def by_id(rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions("id")
