@@ -60,13 +60,15 @@ def test_templates_tell_articles_from_boilerplate(spark, monkeypatch, broadcast_
         ("<p>a &amp;lt; b&nbsp;&#233;\n <b>c</b>d < e<br>f</P>", "a &lt; b é cd < e\nf"),
         ('<script>s="</p>"</script><!-- <p>no --><p title="a>b">yes<style>p{}</style><title>no', "yes"),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1>By me</header><p>Text", "Title\nText"),
+        ("<header><h1>Site</h1></header><div><div class=post-header><h1>Title</h1></div><p>Text", "Title\nText"),
+        ("<body><header><h1>Site</h1></header><p>Text", "Text"),
         ("<main><p>One <span class='ad-box'>buy</span><aside>no</aside><p hidden>no<ul><li>x<li>y</ul>", "One\nx\ny"),
         ("<div class='has-sidebar'><p>Text</p><div id=cookieNotice>no</div><form>no</form></div>", "Text"),
         ("<article><p>Text</p><section class=comments><article><p>no</article></section></article>", "Text"),
         ("<article><h1></h1></article><footer>no</footer>", ""),
         ("<div>" * 5000 + "deep" + "</span>" * 50, "deep"),
     ],
-    ids=["references", "raw text", "headers", "furniture", "names", "comments", "empty article", "deep"],
+    ids="references raw_text headers headline masthead furniture names comments empty_article deep".split(),
 )
 def test_a_page_without_a_template(source, expected):
     assert main_text(read_page(source), {}) == expected

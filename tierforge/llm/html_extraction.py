@@ -29,6 +29,7 @@ _PAGES_PER_LANE = 2000
 _TOLERATED_BREACHES = 0.1
 _DOMINANT_SHARE = 2 / 3
 _LINK_SHARE = 0.6
+_COPIED_SHARE = 0.75
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 _LISTS = frozenset({"ul", "ol", "dl"})
 _RECORD_TAGS = frozenset({"article", "div", "li"})
@@ -157,16 +158,19 @@ def main_text(page: Page, template: Template) -> str:
         if marked and 10 * _length(marked) + 500 >= _length(blocks):
             blocks = marked
 
-    main = _main_element(page, [block for block in blocks if block.token not in template] or blocks, template)
-    within = [main == 0]
+    running = [block for block in blocks if not elements[block.element].header]
+    main = _main_element(page, [block for block in running if block.token not in template] or running, template)
+    # A header within the article holds its headline. One around the whole page holds the site's name.
+    is_whole_page, within = elements[main].tag in ("", "html", "body"), [main == 0]
     for number, element in enumerate(elements[1:], 1):
-        within.append(number == main or within[element.parent])
+        is_masthead = is_whole_page and element.header and not element.article
+        within.append((number == main or within[element.parent]) and not is_masthead)
     blocks = [block for block in blocks if within[block.element]]
     slots = [block for block in blocks if block.token not in template]
     # Where a host's pages are copies of one article, that article passes for template but is still the text.
     usual = filter(None, (template.get(elements[number].role) for number in {block.element for block in blocks}))
-    mostly_copies = 2 * (_length(blocks) - _length(slots)) > sum(member.chars for member in usual)
-    return "\n".join(block.text for block in (blocks if mostly_copies else slots))
+    are_copies = _length(blocks) - _length(slots) > _COPIED_SHARE * max(_length(blocks), sum(it.chars for it in usual))
+    return "\n".join(block.text for block in (blocks if are_copies else slots))
 
 
 def _equivalence_classes(tokenised: DataFrame, hosts: DataFrame, min_pages: int, min_share: float) -> DataFrame:

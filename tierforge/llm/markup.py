@@ -65,7 +65,10 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """``elements`` come after their parents. ``blocks`` leaves out what is marked as furniture; ``tokens`` does not."""
+    """``elements`` come after their parents.
+
+    Unlike ``tokens``, ``blocks`` has no furniture, and of headers only their headings.
+    """
 
     elements: list[Element]
     blocks: list[Block]
@@ -148,8 +151,7 @@ class _Reader:
             number = self._open[-1][1]
             element = self.page.elements[number]
             self.page.tokens.append(_token(element.role, text) + 1)
-            is_headline = element.tag in HEADINGS and (element.article or element.main)
-            if not element.furniture and (is_headline or not element.header):
+            if not element.furniture and (element.tag in HEADINGS or not element.header):
                 self.page.blocks.append(Block(number, self.page.tokens[-1], text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
