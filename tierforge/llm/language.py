@@ -17,10 +17,10 @@ from tierforge.llm.frames import pack, unpack, utf8
 from tierforge.llm.grams import Grams, count_grams, folded
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 _MOST_EXHAUSTIVE = 6
 _SMOOTHING = 0.01
-_LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
@@ -99,7 +99,7 @@ def fit_languages(
     drawn by their hash. More than ``max_languages`` labels are an error, since the model grows with them.
     """
     usable = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(max_languages + 1)) or {UNDETERMINED: 1}
     if len(sizes) > max_languages:
         raise ValueError(f"{label} holds more than {max_languages} languages.")
@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     is_known = F.col("has_letter") & (F.col("decoded.lang") != UNDETERMINED)
     return unpack(
-        pack(docs, decoded=decode(utf8(text)), has_letter=F.col(text).rlike(_LETTER)),
+        pack(docs, decoded=decode(utf8(text)), has_letter=F.col(text).rlike(LETTER)),
         lang_pred=F.when(is_known, F.col("decoded.lang")).otherwise(UNDETERMINED),
         lang_score=F.when(is_known, F.col("decoded.score")).otherwise(0.0),
         ambiguous=F.when(is_known, F.col("decoded.gap") < min_gap).otherwise(True),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.decontamination import find_leaks
 from tierforge.llm.frames import pack, unpack
-from tierforge.llm.language import fit_languages, identify_languages
+from tierforge.llm.language import LETTER, fit_languages, identify_languages
 from tierforge.llm.mixing import apply_mix, plan_mix
 from tierforge.llm.queries import SOURCE_WEIGHTS, read_table
 from tierforge.llm.simhash import drop_near_duplicates
@@ -18,8 +18,14 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is ambiguous, as learnt from their own labels."""
-    return unpack(identify_languages(_shielded(docs), fit_languages(docs)).where("NOT ambiguous"))
+    """Drop documents without a letter and those whose language is ambiguous, as learnt from their own labels.
+
+    Without any label to learn from, no document with a letter is dropped.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    if labelled.isEmpty():
+        return docs.where(F.col("text").rlike(LETTER))
+    return unpack(identify_languages(_shielded(docs), fit_languages(labelled)).where("NOT ambiguous"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
