@@ -77,9 +77,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, and which with how many edits."""
+    """For every document, whether it holds benchmark items, which, and how few edits the closest one has."""
     checked = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return checked.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "leaks")
+    return checked.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "size(leaks) AS n_items",
+        "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS item_ids",
+        "array_min(leaks.edits) AS least_edits",
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
