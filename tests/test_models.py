@@ -8,7 +8,7 @@ from tests.support import rows_of
 from tierforge.functions.stages import Stage
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeStore
-from tierforge.models.forest import ForestSettings, MissingClassError
+from tierforge.models.forest import BalancedForest, ForestSettings, MissingClassError
 
 STAGES = (Stage("free or not", 1, ("noise", "usage")), Stage("basic or more", 5, ("flat", "seats")))
 CASCADE = Cascade(STAGES, top_tier=9, tier="plan", key="account", settings=ForestSettings(trees=15, max_depth=5))
@@ -87,6 +87,27 @@ def test_the_bound_on_labelled_rows_shows_in_the_counts_and_bounds_the_trees(acc
     assert all(depth < n_leaves <= 24 for forest in bounded.forests for depth, n_leaves in forest.tree_sizes())
 
 
+def test_a_forest_of_several_groves_is_stored_and_explained_as_one(spark, tmp_path, accounts, monkeypatch):
+    monkeypatch.setattr("tierforge.models.forest._WORK_PER_GROVE", 5000)
+    fitted = CASCADE.fit(accounts)
+    CascadeStore(spark, str(tmp_path)).save(fitted)
+    forest = CascadeStore(spark, str(tmp_path)).load().forests[0]
+    assert [grove.getNumTrees for grove in forest.groves] == [4, 4, 4, 3]
+    assert forest.tree_sizes() == fitted.forests[0].tree_sizes()
+    assert len({grove.getSeed() for grove in fitted.forests[0].groves}) == 4
+    assert sum(share for _, share in forest.importances()) == pytest.approx(1)
+    explained = with_contributions(forest.transform(accounts), forest).selectExpr("probabilities[1]", "contributions")
+    assert np.ptp([probability - sum(parts) for probability, parts in rows_of(explained)]) < 1e-9
+
+
+def test_a_forest_of_three_classes_averages_its_groves(accounts, monkeypatch):
+    monkeypatch.setattr("tierforge.models.forest._WORK_PER_GROVE", 1000)
+    learner = BalancedForest("plans", ("seats", "usage"), "plan div 4", 3, "account", ForestSettings(trees=3))
+    labels, probabilities = zip(*rows_of(learner.fit(accounts).transform(accounts).select("plan", "probabilities")))
+    assert np.sum(probabilities, axis=1) == pytest.approx(1)
+    assert np.mean(np.argmax(probabilities, axis=1) == np.array(labels) // 4) > 0.9
+
+
 def test_a_stage_without_one_of_its_classes_is_an_error(accounts):
     with pytest.raises(MissingClassError, match="basic or more"):
         CASCADE.fit(accounts.where("plan != 9"))
