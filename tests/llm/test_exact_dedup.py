@@ -58,7 +58,8 @@ def corpus():
     texts = [*ODD_TEXTS, article, article, article.replace(" ", "\n \t"), article[:700] + "Ø" + article[701:]]
     texts += [other, *[f"<{other[:n]}>" for n in (399, 400)], f"[{other[900:1301]}]"]
     texts += [" ".join(["first", *words[start : start + n], "last"]) for start, n in ((250, 12), (280, 13), (310, 14))]
-    texts += ["a" * 400, "b" * 401, "ab " * 30_000, "ab " * 13, (prose(draw, 80) + " ") * 2, prose(draw, 40_000) + common]
+    texts += ["a" * 400, "b" * 401, "ab " * 30_000, "ab " * 13, (prose(draw, 80) + " ") * 2]
+    texts += [prose(draw, 40_000) + common]
     texts += [f"{prose(draw, draw.randint(0, 30))} {common} {prose(draw, draw.randint(0, 30))}" for _ in range(150)]
     ids = draw.sample(range(-500, 500), len(texts))
     twice = (2**62, prose(draw, 100))
