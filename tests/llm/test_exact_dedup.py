@@ -91,7 +91,16 @@ def test_copied_words_are_those_of_brute_force_also_where_anchors_are_crowded(sp
     assert passes[:2] == [9, 1]
 
 
-def test_texts_of_two_symbols_repeat_in_every_possible_way(spark):
+@pytest.fixture
+def tiny_batches(spark):
+    """Send every group to Python in several pieces, as large ones are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "500")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def test_texts_of_two_symbols_repeat_in_every_possible_way(spark, tiny_batches, monkeypatch):
+    monkeypatch.setattr(windows, "_BLOCK_BYTES", 300)
     draw = random.Random(2)
     corpus = [(key, " ".join(draw.choices("éè", k=draw.randint(0, 40)))) for key in range(60)]
     rows = remove_repeated_bytes(documents(spark, corpus), 33).collect()
