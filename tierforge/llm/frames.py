@@ -10,6 +10,7 @@ from tierforge.session import checkpoint_columns
 LAST_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: str | Column) -> Column:
@@ -27,8 +28,10 @@ def ordered_id(key: str) -> Column:
     return F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size. Both sides hold several copies."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
@@ -55,14 +58,15 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, spread: str, combine: Callable[[Column], Column], **values: Column
+    rows: DataFrame, key: str, spread: str | Column, combine: Callable[[Column], Column], **values: Column
 ) -> DataFrame:
     """Give each row the sum, minimum or maximum of ``values`` over all rows with its non-null ``key``.
 
     A window would send a whole group to one task. Here ``spread`` deals each group into as many lanes as there are
     partitions, and only the lanes' totals meet.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.hash(spread), F.lit(shuffle_partitions(rows.sparkSession))))
+    n_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = rows.withColumn("_lane", F.pmod(F.hash(spread), F.lit(n_lanes)))
     per_lane = laned.groupBy(key, "_lane").agg(*[combine(value).alias(name) for name, value in values.items()])
     totals = per_lane.withColumns({name: combine(F.col(name)).over(Window.partitionBy(key)) for name in values})
     return laned.join(totals, [key, "_lane"]).drop("_lane")

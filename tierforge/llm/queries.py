@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm.decontamination import find_leaks
-from tierforge.llm.frames import stored, utf8, words
+from tierforge.llm.frames import prefer_small_batches, stored, utf8, words
 from tierforge.llm.html_extraction import extract_main_text
 from tierforge.llm.language import fit_languages, identify_languages
 from tierforge.llm.mixing import plan_mix
@@ -44,6 +44,7 @@ KEYWORD_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(input_path(data_dir, table))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm.decontamination import find_leaks
-from tierforge.llm.frames import pack, unpack
+from tierforge.llm.frames import pack, prefer_small_batches, unpack
 from tierforge.llm.language import LETTER, fit_languages, identify_languages
 from tierforge.llm.mixing import apply_mix, plan_mix
 from tierforge.llm.queries import SOURCE_WEIGHTS, read_table
@@ -14,6 +14,7 @@ from tierforge.llm.suffix_dedup import remove_repeated_bytes
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """The id and text for an operator to work on, with the whole row out of reach of the columns that it adds."""
+    prefer_small_batches(docs.sparkSession)
     return pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
 
 

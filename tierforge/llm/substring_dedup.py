@@ -83,8 +83,9 @@ def remove_copied_words(
     """
     windows = Windows(min_words, True, min_words - min_words // 3, lane_documents, _SHARD_BYTES, _match)
     original = utf8(F.col("row")[text])
-    # Untouched texts stay in the JVM.
-    cut = F.arrow_udf(_cut_out, from_arrow_type(_CUT))(F.when(F.col("repeats").isNotNull(), original), "repeats")
+    # Untouched texts stay in the JVM. Declared deterministic, the cut would be made a second time for a later filter.
+    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_CUT)).asNondeterministic()
+    cut = cut_out(F.when(F.col("repeats").isNotNull(), original), "repeats")
     return unpack(
         with_repeats(docs, key, text, windows).withColumn("cut", cut),
         removed=F.coalesce("cut.removed", F.array()),
