@@ -1,5 +1,7 @@
 """Connected components of a graph of any size, by large-star and small-star steps in turn (Kiveris et al., 2014)."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,22 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours on the smallest node that it knows."""
-    known = with_group_totals(_both_ways(edges), "node", "other", F.min, least=F.least("node", "other"))
-    return known.where("other > node").selectExpr("other AS node", "least AS parent")
+def _with_least(pairs: DataFrame, n_nodes: int) -> DataFrame:
+    """Add the smallest of a node and its others. A hub gets about as many lanes as it can have neighbours in each."""
+    lane = F.pmod(F.xxhash64("other"), F.lit(isqrt(n_nodes)))
+    return with_group_totals(pairs, "node", lane, F.min, least=F.least("node", "other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its other parents on its smallest parent."""
-    known = with_group_totals(edges, "node", "parent", F.min, least=F.col("parent"))
-    return known.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+    """Hang each node's larger neighbours on the smallest node that it knows."""
+    known = _with_least(_both_ways(edges), n_nodes)
+    return known.where("other > node").selectExpr("other AS node", "least AS parent").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where("degree > 1 AND least < node").count() == 0
+def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+    """Hang each node and its other parents on its smallest parent."""
+    known = _with_least(edges.withColumnRenamed("parent", "other"), n_nodes)
+    return known.selectExpr("if(other = least, node, other) AS node", "least AS parent").distinct()
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -33,6 +36,10 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     That smallest node has no row. Every step is stored, and no node's neighbours are ever gathered in one place.
     """
     edges = stored(edges.distinct())
-    while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges).distinct()).distinct())
-    return edges
+    while True:
+        # In a star, a node with a parent has no other neighbour.
+        nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) > 1 AND min(other) < node AS unsettled"))
+        n_nodes, n_unsettled = nodes.agg(F.count("*"), F.count_if("unsettled")).first()
+        if not n_unsettled:
+            return edges
+        edges = stored(_small_star(_large_star(edges, n_nodes), n_nodes))

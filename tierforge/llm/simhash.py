@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from tierforge.llm.batches import portions, ranges, whole_groups
 from tierforge.llm.components import smallest_reachable
 from tierforge.llm.frames import LAST_ID, ordered_id, pack, stored, unpack, utf8, with_group_totals
+from tierforge.operators.lookup import lookup
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -127,18 +128,16 @@ def fingerprint_components(prints: DataFrame, max_distance: int = 3, tile_size:
     if not 0 <= max_distance < 32:
         raise ValueError("The distance must be from 0 to 31 bits.")
     # Equal fingerprints are one node, so a group of copies costs no more than a single document.
-    members = stored(with_group_totals(prints, "fingerprint", "id", F.min, node=F.col("id")))
-    nodes = members.where("id = node").select("fingerprint", "node").distinct()
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("count")))
     links = (
-        _in_tiles(_at_anchors(nodes, max_distance), tile_size)
+        _in_tiles(_at_anchors(nodes.drop("count"), max_distance), tile_size)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, max_distance=max_distance), "node long, parent long")
     )
-    # Only a node's first member meets its row here. The others learn the component through their lanes.
-    told = members.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
-    grouped = with_group_totals(told, "node", "id", F.min, component=F.coalesce("parent", "node"))
-    return grouped.select(*prints.columns, "component")
+    placed = nodes.join(smallest_reachable(links), "node", "left")
+    components = stored(placed.selectExpr("fingerprint", "count", "coalesce(parent, node) AS component"))
+    return lookup(prints, components, ["fingerprint"], "count", read_twice=True)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> DataFrame:
