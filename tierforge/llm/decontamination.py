@@ -24,7 +24,7 @@ from tierforge.llm.grams import folded
 
 _LONGEST_PASSAGE = 63
 _SAMPLED_POSITIONS = 4
-_WALKS_AT_ONCE = 2**15
+_WALKS_AT_ONCE = 2**13
 _TRIALS = 1000
 _MOST_REPETITIONS = 4096
 _PAIR_BITS = 20
@@ -74,19 +74,20 @@ def signatures(windows: np.ndarray, repetitions: int) -> np.ndarray:
     # A walk moves on every other step on average, so it takes about twice as many steps as there are words.
     random, n_steps = np.random.default_rng(size), 2 * size
     coins = random.integers(2**32, size=(n_steps, repetitions, 1), dtype=np.uint32)
-    sampled = random.random((n_steps, repetitions)).argsort(axis=0) < _SAMPLED_POSITIONS
-    factors = random.integers(2**64, size=(n_steps, repetitions, 1), dtype=np.uint64)
+    sampled = random.random((n_steps, repetitions)).argsort(axis=0)[:_SAMPLED_POSITIONS]
+    factors = random.integers(2**64, size=(*sampled.shape, 1), dtype=np.uint64)
 
-    hashes = np.zeros((repetitions, n_windows), np.uint64)
+    hashes = np.empty((repetitions, n_windows), np.uint64)
     for some in portions(np.full(n_windows, repetitions), _WALKS_AT_ONCE):
         padded = np.pad(windows[some], [(0, 0), (0, size)], constant_values=_PAST_THE_END)
+        # Words become scattered odd numbers, whose product with a random one has a fair top bit.
         words = (2 * padded.ravel().astype(np.uint32) + 1) * np.uint32(0x9E3779B1)
         words ^= words >> 16 << 1
         places = np.tile(np.arange(0, len(words), n_steps), (repetitions, 1))
-        for coin, is_sampled, factor in zip(coins, sampled, factors):
-            current = words.take(places)
-            hashes[is_sampled, some] += current[is_sampled] * factor[is_sampled]
-            places += current * coin >> 31
+        embedding = np.empty((n_steps, *places.shape), np.uint32)
+        for written, coin in zip(embedding, coins):
+            places += words.take(places, out=written, mode="clip") * coin >> 31
+        hashes[:, some] = (embedding[sampled, np.arange(repetitions)] * factors).sum(axis=0)
     return hashes.T
 
 
@@ -118,7 +119,7 @@ class BenchmarkIndex:
 
         self.repetitions = 32
         while self.measured_recall() < tolerance.recall:
-            self.repetitions *= 2
+            self.repetitions += self.repetitions // 4
             if self.repetitions > _MOST_REPETITIONS:
                 raise ValueError(f"No practical number of repetitions reaches {tolerance}.")
         self._tables = {}
@@ -142,19 +143,23 @@ class BenchmarkIndex:
         return float(np.mean(found)) if found else 1.0
 
     def _possible_windows(self, words: np.ndarray, sizes_by_pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Sizes and starts of windows, without those that share too few word pairs with the benchmark to be a leak.
+        """Sizes and starts of windows, without those that share too few word pairs with the items of their size.
 
         An edit spoils at most two pairs, so this spares embeddings without losing a leak.
         """
         sizes = sizes_by_pair.take(_pairs(words))
-        known_before = np.concatenate([np.zeros(1, np.uint8), np.cumsum(sizes != 0, dtype=np.uint8)])
+        known = np.flatnonzero(sizes)
+        sizes = sizes[known]
         for size in self._passages:
             needed = size - 1 - 2 * self._allowed_edits(size)
-            starts = np.flatnonzero(known_before[size - 1 :] - known_before[: len(words) - size + 1] >= needed)
+            shared = known.compress(sizes & np.uint64(1 << size) != 0)
+            # Each run of that many shared pairs lies in the windows that start from ``firsts`` to ``lasts``.
+            firsts = shared[needed - 1 :] - (size - 2)
+            lasts = shared[: len(firsts)]
+            firsts[1:] = np.maximum(firsts[1:], lasts[:-1] + 1)
+            starts = ranges(firsts[firsts <= lasts], (lasts - firsts + 1)[firsts <= lasts])
             for some in portions(np.full(len(starts), self.repetitions), 2**20):
-                shared = sizes[starts[some, None] + np.arange(size - 1)] >> np.uint64(size) & 1
-                if (possible := starts[some][shared.sum(axis=1) >= needed]).size:
-                    yield size, possible
+                yield size, starts[some]
 
     def _collisions(self, words: np.ndarray, size: int, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Passages, each with the first and last start of a run of close windows that share a signature with it."""
@@ -219,8 +224,8 @@ def find_leaks(
     Null and empty texts hold no leak and, as items, are none. A repeated item is reported once, also under a null
     id, and repeated documents each get their result.
     """
-    if not (0 <= tolerance.edit_rate < 0.5 and tolerance.min_words >= 2):
-        raise ValueError("The edit rate must be from 0 to below 0.5, and an item needs at least two words.")
+    if not (0 <= tolerance.edit_rate <= 0.3 and tolerance.min_words >= 2):
+        raise ValueError("The edit rate must be from 0 to 0.3, and an item needs at least two words.")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
     n_passes = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // bytes_per_pass
     for number in range(n_passes):
