@@ -8,6 +8,7 @@ How many cells to visit is measured: a sample of the queries is answered by brut
 
 import heapq
 import logging
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -234,13 +235,15 @@ def search(
 
     Scores are exact, ties go to the smaller id, and the entry with the query's own id is left out. If there are
     fewer than ``k`` others, all are returned. Queries are usable by the rules of :func:`build_index`. Enough cells
-    are visited for ``recall`` on up to ``recall_sample`` of the queries. A task ranks about ``shard_rows`` entries for
+    are visited for ``recall`` on up to ``recall_sample`` of the queries. A task ranks up to ``shard_rows`` entries for
     about ``block_queries`` queries at a time, however many entries or queries are alike.
     """
     asking = stored(_usable(queries, key, vector))
     n_cells = cells_for_recall(index, asking.orderBy(F.hash("id"), "id").limit(recall_sample).toArrow(), k, recall)
     log.info("Visiting %d of %d cells gives the sampled queries a recall of %s", n_cells, len(index.cell_sizes), recall)
 
+    n_entries = max(1, index.cell_sizes.sum())
+    shard_rows = math.ceil(n_entries / math.ceil(n_entries / shard_rows))
     spread = asking.repartition(asking.sparkSession.sparkContext.defaultParallelism, "id")
     probes = stored(_probes(spread, index, n_cells, k, shard_rows))
     demand = stored(probes.groupBy("shard").count().withColumn("blocks", F.ceil(F.col("count") / block_queries)))
