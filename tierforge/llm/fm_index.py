@@ -85,9 +85,12 @@ class FMIndex:
         bounds = np.repeat([[0], [self._size]], len(searching), axis=1)
         while searching.size:
             matched += 1
-            previous = symbols[ends[searching] - matched]
+            previous, n_occurrences = symbols[ends[searching] - matched], bounds[1] - bounds[0]
             bounds = self._preceding.follow(previous, bounds) + self._shifts[previous]
-            holds = (bounds[0] < bounds[1]) & (self._owners.smallest(bounds) < readers[searching])
+            holds = bounds[0] < bounds[1]
+            # While every occurrence extends, the earliest document stays the same.
+            narrowed = np.flatnonzero(holds & (bounds[1] - bounds[0] < n_occurrences))
+            holds[narrowed] = self._owners.smallest(bounds.take(narrowed, axis=1)) < readers[searching[narrowed]]
             lengths[searching[holds]] = matched
             goes_on = holds & (ends[searching] - matched > starts[searching])
             searching, bounds = searching[goes_on], bounds.compress(goes_on, axis=1)

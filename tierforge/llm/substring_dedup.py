@@ -35,6 +35,29 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, offsets
 
 
+def _held_windows(
+    index: FMIndex, symbols: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, readers: np.ndarray, size: int
+) -> np.ndarray:
+    """For each window of each stretch, whether a document before its reader holds it.
+
+    The last and the first undecided window are searched in turn. A long match settles all windows inside it, and a
+    short one rules out all that hold it together with the word at which it failed.
+    """
+    offsets = offsets_of(n_windows)
+    held, firsts, ends, from_back = np.zeros(offsets[-1], bool), np.zeros_like(n_windows), n_windows.copy(), True
+    while (some := np.flatnonzero(firsts < ends)).size:
+        at, searched = starts[some], ends[some] - 1 if from_back else firsts[some]
+        lengths = index.matching_statistics(symbols, at + firsts[some], at + searched + size, readers[some])
+        match_starts = searched + size - lengths
+        held[ranges(offsets[some] + match_starts, np.maximum(lengths - size + 1, 0))] = True
+        if from_back:
+            ends[some] = np.minimum(match_starts, searched)
+        else:
+            firsts[some] = np.maximum(match_starts, searched + 1)
+        from_back = not from_back
+    return held
+
+
 def _match(shard: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Flag the windows that an earlier document of the shard holds, and those that none does."""
     texts = shard["text"].dictionary_encode()
@@ -45,17 +68,12 @@ def _match(shard: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     symbols, text_offsets = _symbols(texts.dictionary)
     index = FMIndex(symbols, np.repeat(first_readers, np.diff(text_offsets)))
 
-    segments, ends = np.arange(shard.num_rows), shard["size"].to_numpy()
-    window_offsets = offsets_of(ends - size + 1)
-    repeated = np.zeros(window_offsets[-1], bool)
-    while segments.size:
-        starts = text_offsets[which[segments]]
-        lengths = index.matching_statistics(symbols, starts, starts + ends, readers[segments])
-        n_windows = np.maximum(lengths - size + 1, 0)
-        repeated[ranges(window_offsets[segments] + ends - lengths, n_windows)] = True
-        # A match settles all windows inside it, so the next search is for the last window that starts before it.
-        ends = ends - np.maximum(n_windows, 1)
-        segments, ends = segments[ends >= size], ends[ends >= size]
+    # All later readers of a stretch find the same in it, so one of them is streamed for the others.
+    cases = 2 * which + (readers > first_readers[which])
+    _, streamed, stand_ins = np.unique(cases, return_index=True, return_inverse=True)
+    n_windows = shard["size"].to_numpy() - size + 1
+    held = _held_windows(index, symbols, text_offsets[which[streamed]], n_windows[streamed], readers[streamed], size)
+    repeated = held[ranges(offsets_of(n_windows[streamed])[stand_ins], n_windows)]
     return repeated, ~repeated
 
 
