@@ -1,6 +1,7 @@
 """The whole pipeline on planted cases, and the queries that SQL can state."""
 
 import random
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, passed_through, prose, with_clashing_columns
 from tests.support import assert_same_rows
-from tierforge.llm import queries, queries_sql
+from tierforge.llm import queries, queries_sql, stages
 from tierforge.llm.frames import stored
 from tierforge.session import small_frame
 
@@ -54,6 +55,27 @@ def test_every_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(s
     assert share_of_a == pytest.approx(1 / 6, abs=0.01) and passed_through(kept[4])
 
 
+def test_repeats_are_cut_from_51_words_or_400_bytes_and_shorter_ones_stay(spark):
+    draw = random.Random(2)
+
+    def words(n_words, n_letters):
+        return " ".join("".join(draw.choices(ascii_lowercase, k=n_letters)) for _ in range(n_words))
+
+    long, short, cases = [words(51, 1), words(60, 5), words(1, 400)], [words(50, 1), words(50, 6), words(1, 399)], []
+    for passage in long + short:
+        for left, right in ("<>", "[]"):
+            text = f"{left}{passage}{right}"
+            cases.append((text, left + right if passage in long else text))
+    # The words around these 50 end and begin alike, but are not shared.
+    fifty = words(50, 3)
+    cases += [(text, text) for text in (f"cats {fifty} then", f"dogs {fifty} that")]
+    passage, phrase = words(51, 2), words(30, 4)
+    cases += [(f"{passage}{mark}{phrase}", f"{mark}{phrase}") for mark in ".!"]
+    rows = [(key, text, None, None, len(text)) for key, (text, _) in enumerate(cases)]
+    cut = stages.cut_repeated_passages(spark, small_frame(spark, rows, DOCUMENTS), "").collect()
+    assert [(row.text, row.n_chars) for row in sorted(cut)] == [(kept, len(kept)) for _, kept in cases]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

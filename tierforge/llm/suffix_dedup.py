@@ -8,7 +8,7 @@ is checked on the bytes and redone with another base after a collision, so hashi
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +27,8 @@ _SHARD_BYTES = 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT = pa.struct([("removed", _SPANS), ("kept_bytes", pa.binary()), ("kept_text", pa.string())])
 
+RunFilter = Callable[[bytes, int, int], bool]
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     powers, known = np.ones(n, np.int64), 1
@@ -141,23 +143,33 @@ def _match(shard: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     return repeated, first
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    def cut(text: bytes, starts: list[int], ends: list[int]) -> tuple:
+def _cut_out(texts: pa.Array, repeats: pa.Array, only: RunFilter | None) -> pa.Array:
+    def cut(text: bytes, starts: list[int], ends: list[int]) -> tuple | None:
+        runs = [run for run in zip(starts, ends) if only is None or only(text, *run)]
+        if not runs:
+            return None
+        starts, ends = zip(*runs)
         kept = [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]
-        return list(zip(starts, ends)), b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+        return runs, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
 
     rows = zip(texts, repeats)
     return pa.array([cut(text.as_py(), *merged(found)) if found.is_valid else None for text, found in rows], _CUT)
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, key: str = "doc_id", text: str = "text", lane_documents: int = 512
+    docs: DataFrame,
+    min_bytes: int = 400,
+    key: str = "doc_id",
+    text: str = "text",
+    lane_documents: int = 512,
+    only: RunFilter | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any document or the same.
 
     Every occurrence goes, overlapping ones count, and no string reaches across documents. Adds ``removed``, the
     maximal runs as byte offsets ``start`` and ``end``; ``kept_bytes``, the rest end to end; and ``kept_text``, the
-    same without the characters that a cut went through.
+    same without the characters that a cut went through. If ``only`` is given, it gets a text's bytes and the start
+    and end of each maximal run, and the runs that it rejects stay.
 
     A null text is empty, and texts may be of any length. A repeated row is a copy like any other. Ids may be null
     or shared. At most about ``lane_documents`` documents with a common passage are compared in one place.
@@ -165,7 +177,7 @@ def remove_repeated_bytes(
     windows = Windows(min_bytes, False, min_bytes - min_bytes // 4, lane_documents, _SHARD_BYTES, _match)
     original = utf8(F.col("row")[text])
     # Untouched texts stay in the JVM. Declared deterministic, the cut would be made a second time for a later filter.
-    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_CUT)).asNondeterministic()
+    cut_out = F.arrow_udf(lambda texts, found: _cut_out(texts, found, only), from_arrow_type(_CUT)).asNondeterministic()
     cut = cut_out(F.when(F.col("repeats").isNotNull(), original), "repeats")
     return unpack(
         with_repeats(docs, key, text, windows).withColumn("cut", cut),
