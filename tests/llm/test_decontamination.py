@@ -71,6 +71,7 @@ def test_odd_documents_and_items_over_several_passes(spark):
         " ".join(item.split()[2:-1]): [(1, 3), (2, 3)],
         " ".join(long_item.split()[90:]): [(3, 0)],
         f"前面{unspaced}。": [(None, 0)],
+        "x": [(7, 0)],
     }
     texts = [*halves, *ODD_TEXTS, *leaking, *leaking]
     given = with_clashing_columns(small_frame(spark, [(None, text) for text in texts], "doc_id long, text string"))
@@ -79,6 +80,20 @@ def test_odd_documents_and_items_over_several_passes(spark):
     assert all(row.leaks == leaking.get(row.text, []) for row in rows)
 
 
+def test_short_items_leak_word_for_word_only(spark):
+    items = {size: [f"w{size}n{place}" for place in range(size)] for size in range(1, 9)}
+    cases = []
+    for size, words in items.items():
+        leaks = [(size, 0), (100 + size, 0)]
+        cases += [(" ".join(words), leaks), (f"Before {', '.join(words).upper()}. After", leaks)]
+        one_edit = [(8, 1), (108, 1)] if size == 8 else []
+        cases += [(" ".join(words) + "s", one_edit), (" ".join(words[:-1]), one_edit)]
+        cases += [(words[-1], leaks if size == 1 else [])]
+    rows = [(first + size, " ".join(words)) for size, words in items.items() for first in (0, 100)]
+    given = small_frame(spark, enumerate(text for text, _ in cases), "doc_id long, text string").coalesce(1)
+    assert [(row.text, row.leaks) for row in sorted(find_leaks(given, benchmark(spark, rows)).collect())] == cases
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, [(1, "text")]), benchmark(spark, []))) == [(1, "text", [])]
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "word " * 9)])).collect() == []

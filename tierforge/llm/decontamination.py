@@ -5,6 +5,7 @@ moves on or stays according to a coin that depends on the word and the step. The
 back into step after an edit, so a small edit distance becomes a small Hamming distance. Sampling a few positions of
 the embedding gives a hash that such texts are likely to share. This is repeated for items and for all item-sized
 windows of the documents until the target recall is met, and every collision is verified by its exact edit distance.
+Items too short to be allowed an edit are looked up word for word instead.
 """
 
 import re
@@ -28,6 +29,7 @@ _WALKS_AT_ONCE = 2**13
 _TRIALS = 1000
 _MOST_REPETITIONS = 4096
 _PAIR_BITS = 20
+_PHRASE_BITS = 22
 _FOREIGN, _PAST_THE_END = 0, 1
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 # Thai, kana and Chinese characters, which are written without spaces and count as a word each.
@@ -37,7 +39,7 @@ _UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
 class Tolerance(NamedTuple):
     """A leak has at most ``edit_rate`` edits per word, and one with just that many is found with ``recall``.
 
-    Items of fewer than ``min_words`` words would match by chance, and are no evidence of a leak.
+    Items of fewer than ``min_words`` words would match by chance if edited, so they leak only without edits.
     """
 
     edit_rate: float = 0.2
@@ -104,18 +106,30 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[..., :-1] * np.uint32(0x85EBCA6B) + words[..., 1:]) * np.uint32(0x9E3779B1) >> (32 - _PAIR_BITS)
 
 
+def _phrases(windows: np.ndarray) -> np.ndarray:
+    """A hash of each row of words."""
+    hashes = np.zeros(len(windows), np.uint32)
+    for words in windows.T:
+        hashes = (hashes + words) * np.uint32(0x9E3779B1)
+    return hashes >> (32 - _PHRASE_BITS)
+
+
 class BenchmarkIndex:
     """The signatures of a bounded number of items. A long item is divided into even passages, each a leak by itself."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: pa.Array, tolerance: Tolerance):
         self._edit_rate, self._vocabulary, self._item_ids, passages = tolerance.edit_rate, {}, {}, {}
+        self._short_items = {}
         for item_id, codes in zip(item_ids, folded(texts)):
             words = [self._vocabulary.setdefault(word, len(self._vocabulary) + 2) for word in _words(codes)]
             if len(words) >= tolerance.min_words:
                 for passage in np.array_split(np.array(words, np.uint32), -(-len(words) // _LONGEST_PASSAGE)):
                     passages.setdefault(len(passage), []).append(passage)
                     self._item_ids.setdefault(len(passage), []).append(item_id)
+            elif words:
+                self._short_items.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
         self._passages = {size: np.array(some) for size, some in passages.items()}
+        self._phrases = {size: _phrases(np.array(list(some), np.uint32)) for size, some in self._short_items.items()}
 
         self.repetitions = 32
         while self.measured_recall() < tolerance.recall:
@@ -174,6 +188,15 @@ class BenchmarkIndex:
         for first, end in pairwise(edges):
             yield found[first] >> 32, found[first] & 0xFFFFFFFF, found[end - 1] & 0xFFFFFFFF
 
+    def _short_leaks(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int | None]]:
+        """The row and the item wherever a short item stands word for word. ``edges`` divides the words into rows."""
+        for size, items in self._short_items.items():
+            if size <= len(words):
+                windows = np.lib.stride_tricks.sliding_window_view(words, size)
+                starts = np.flatnonzero(np.isin(_phrases(windows), self._phrases[size], kind="table"))
+                for row, start in zip(edges.searchsorted(starts, "right") - 1, starts):
+                    yield from zip(repeat(row), items.get(tuple(windows[start].tolist()), ()))
+
     def leaks(self, texts: pa.Array) -> Iterator[dict[int | None, int]]:
         """For each text, the items found in it and the fewest edits by which one of their passages differs."""
         sizes_by_pair = np.zeros(2**_PAIR_BITS, np.uint64)
@@ -186,6 +209,8 @@ class BenchmarkIndex:
             rows = [np.concatenate([margin, np.fromiter(words, np.uint32), margin, margin]) for words in known]
             words, edges = np.concatenate(rows), offsets_of([len(row) for row in rows])
             found = [{} for _ in rows]
+            for row, item_id in self._short_leaks(words, edges):
+                found[row][item_id] = 0
             for size, starts in self._possible_windows(words, sizes_by_pair):
                 for passage, first, last in self._collisions(words, size, starts):
                     row = edges.searchsorted(first, "right") - 1
@@ -225,7 +250,7 @@ def find_leaks(
     id, and repeated documents each get their result.
     """
     if not (0 <= tolerance.edit_rate <= 0.3 and tolerance.min_words >= 2):
-        raise ValueError("The edit rate must be from 0 to 0.3, and an item needs at least two words.")
+        raise ValueError("The edit rate must be from 0 to 0.3, and an edited item needs at least two words.")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
     n_passes = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // bytes_per_pass
     for number in range(n_passes):
