@@ -54,6 +54,17 @@ def test_templates_tell_articles_from_boilerplate(spark, monkeypatch, broadcast_
     assert all(main_text(read_page(source), {}) != expected for _, source, expected in pages[:60])
 
 
+def test_a_rare_layout_gets_its_template_and_a_rare_copied_article_stays(spark):
+    draw = random.Random(3)
+    pages = [unmarked_page(draw, number) for number in range(100)]
+    pages += [(f"https://plain.test/old/{number}", *table_page(draw, number)[1:]) for number in range(3)]
+    url, source, expected = unmarked_page(draw, 0)
+    quoting = source.replace("<p>Sign up", "<blockquote>Quoted</blockquote><p>Sign up")
+    pages += [(f"{url}?copy={number}", quoting, f"{expected}\nQuoted") for number in range(3)]
+    rows = extract_main_text(small_frame(spark, pages, PAGES)).collect()
+    assert len(rows) == len(pages) and [row.text for row in rows] == [row.expected for row in rows]
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [

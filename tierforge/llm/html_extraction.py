@@ -7,6 +7,9 @@ is the part of the template whose slots carry most of the host's running text.
 
 Vectors are never built. Each page has a random weight, and the weighted sum of a token's occurrences stands for its
 vector. Sums combine before the shuffle, so a host may hold any share of the pages.
+
+The pages of a host that have the same set of tags are a layout. Every class has an end tag, so it is on all pages of
+a layout or on none. A layout's template holds just its own classes, and so has no more tokens than one of its pages.
 """
 
 from collections import Counter
@@ -38,7 +41,8 @@ _RECORD_TAGS = frozenset({"article", "div", "li"})
 class Member(NamedTuple):
     """A token's class, its place in it, the class's size and pages, and whether the class can repeat on a page.
 
-    ``chars`` is the mean length of the running text directly inside the element that the token opens.
+    ``chars`` is the mean length of the running text directly inside the element that the token opens. A ``rare``
+    class is on only a small share of the host's pages.
     """
 
     vector: int
@@ -47,18 +51,19 @@ class Member(NamedTuple):
     pages: int
     repeats: int
     chars: int
+    rare: int = 0
 
 
 Template = dict[int, Member]
 
 
-def _templates(hosts: pa.Array, packed: pa.Array) -> Iterator[Template]:
+def _templates(layouts: pa.Array, packed: pa.Array) -> Iterator[Template]:
     known = {}
-    for host, numbers in zip(hosts.to_pylist(), packed):
-        if host not in known:
+    for layout, numbers in zip(layouts.to_pylist(), packed):
+        if layout not in known:
             rows = numbers.values.to_numpy().reshape(-1, 1 + len(Member._fields)).tolist() if numbers.is_valid else []
-            known[host] = {token: Member(*member) for token, *member in rows}
-        yield known[host]
+            known[layout] = {token: Member(*member) for token, *member in rows}
+        yield known[layout]
 
 
 def _own_chars(page: Page, blocks: Sequence[Block]) -> list[int]:
@@ -140,8 +145,7 @@ def _length(blocks: Sequence[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def main_text(page: Page, template: Template) -> str:
-    """The text in the slots of a page's article, a block per line."""
+def _article(page: Page, template: Template) -> list[Block]:
     elements = page.elements
 
     def is_menu(block: Block) -> bool:
@@ -170,7 +174,19 @@ def main_text(page: Page, template: Template) -> str:
     # Where a host's pages are copies of one article, that article passes for template but is still the text.
     usual = filter(None, (template.get(elements[number].role) for number in {block.element for block in blocks}))
     are_copies = _length(blocks) - _length(slots) > _COPIED_SHARE * max(_length(blocks), sum(it.chars for it in usual))
-    return "\n".join(block.text for block in (blocks if are_copies else slots))
+    return blocks if are_copies else slots
+
+
+def main_text(page: Page, template: Template) -> str:
+    """The text in the slots of a page's article, a block per line."""
+    rare = {token for token, member in template.items() if member.rare}
+    blocks = _article(page, {token: template[token] for token in template.keys() - rare} if rare else template)
+    if rare:
+        # Copies of an article with an unusual tag form a rare class too, but one that fills the host's usual slots.
+        filling = _length([it for it in blocks if it.token in rare and page.elements[it.element].role not in rare])
+        if filling <= _COPIED_SHARE * (filling + _length([it for it in blocks if it.token not in rare])):
+            blocks = _article(page, template)
+    return "\n".join(block.text for block in blocks)
 
 
 def _equivalence_classes(tokenised: DataFrame, hosts: DataFrame, min_pages: int, min_share: float) -> DataFrame:
@@ -186,37 +202,46 @@ def _equivalence_classes(tokenised: DataFrame, hosts: DataFrame, min_pages: int,
         F.expr("sum(place) AS place"),
         F.expr("sum(it.chars) div sum(it.n) AS chars"),
     )
-    # A host has at most 1 / min_share times as many frequent tokens as its average page has tokens.
     frequent = lookup(tokens.where(F.col("pages") >= min_pages), hosts, ["host"], "count")
     return (
-        frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host", "vector", "pages", "repeats")
+        frequent.withColumn("rare", F.col("pages") < min_share * F.col("host_pages"))
+        .groupBy("host", "vector", "pages", "repeats", "rare")
         .agg(F.expr("sort_array(collect_list(struct(place, token, chars))) AS members"))
         .where("exists(members, member -> member.token < 0)")
     )
 
 
-def _with_template(rows: DataFrame, classes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Give rows of a ``host`` and a ``weight`` the host's classes, as a token and a :class:`Member` after another."""
-    member = "array(it.token, vector, place, size(members), pages, bigint(repeats), it.chars)"
+def _with_tokens(rows: DataFrame, table: DataFrame, on: list[str], spread: str) -> DataFrame:
+    """Join on a table whose entries each hold ``tokens`` tokens and match ``count`` rows, in lanes if it is large."""
+    table = stored(table)
+    if (table.agg(F.sum("tokens")).first()[0] or 0) <= BROADCAST_TOKENS:
+        return rows.join(F.broadcast(table.drop("tokens", "count")), on, "left")
+    table = table.withColumn("lanes", F.expr(f"ceil(count / {_PAGES_PER_LANE})"))
+    copies = table.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("tokens", "count", "lanes")
+    laned = lookup(rows, table.select(*on, "count", "lanes"), on, "count").withColumn("lane", F.pmod(spread, "lanes"))
+    return laned.join(copies, [*on, "lane"], "left")
+
+
+def _with_template(rows: DataFrame, classes: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give rows of a ``layout`` and a ``weight`` its classes, as a token and a :class:`Member` after another."""
+    tags = layouts.selectExpr("host", "layout", "count", "explode(skeleton) AS tag")
+    tagged = classes.selectExpr("*", "array_min(members.token) AS tag", "size(members) AS tokens")
+    counted = tagged.join(tags.groupBy("host", "tag").count(), ["host", "tag"])
+    own = _with_tokens(tags, counted, ["host", "tag"], "layout").where("members IS NOT NULL")
+    member = "array(it.token, vector, place, size(members), pages, bigint(repeats), it.chars, bigint(rare))"
     numbers = F.expr(f"flatten(collect_list(flatten(transform(members, (it, place) -> {member})))) AS template")
-    templates = classes.groupBy("host").agg(numbers)
-    if (classes.agg(F.sum(F.size("members"))).first()[0] or 0) <= BROADCAST_TOKENS:
-        return rows.join(F.broadcast(templates), "host", "left")
-    lanes = hosts.selectExpr("host", "count", f"ceil(count / {_PAGES_PER_LANE}) AS lanes")
-    copies = templates.join(lanes, "host").selectExpr("host", "template", "explode(sequence(0, lanes - 1)) AS lane")
-    laned = lookup(rows, lanes, ["host"], "count").withColumn("lane", F.expr("pmod(weight, lanes)"))
-    return laned.join(copies, ["host", "lane"], "left")
+    templates = own.groupBy("layout", "count").agg(numbers, F.expr("sum(size(members)) AS tokens"))
+    return _with_tokens(rows, templates, ["layout"], "weight")
 
 
-def _valid_classes(tokenised: DataFrame, classes: DataFrame, hosts: DataFrame) -> DataFrame:
+def _valid_classes(tokenised: DataFrame, classes: DataFrame, layouts: DataFrame) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def broken(hosts: pa.Array, packed: pa.Array, sequences: pa.Array) -> pa.Array:
-        pages = zip(sequences, _templates(hosts, packed))
+    def broken(layouts: pa.Array, packed: pa.Array, sequences: pa.Array) -> pa.Array:
+        pages = zip(sequences, _templates(layouts, packed))
         found = [list(breaches(tokens.values.to_numpy().tolist(), template)) for tokens, template in pages]
         return pa.array(found, pa.list_(pa.int64()))
 
-    checked = _with_template(tokenised, classes, hosts)
+    checked = _with_template(tokenised, classes, layouts)
     faults = checked.select("host", F.explode_outer(broken("host", "template", "sequence")).alias("vector"))
     counted = classes.join(faults.groupBy("host", "vector").count(), ["host", "vector"], "left")
     return counted.where(F.coalesce("count", F.lit(0)) <= _TOLERATED_BREACHES * F.col("pages")).drop("count")
@@ -227,21 +252,27 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``: the article of each whole page, with a line per block and single spaces within a block.
 
-    A token can be part of a template if it is on ``min_pages`` pages of its host and on ``min_share`` of them. A page
+    A token can be part of a template if it is on ``min_pages`` pages of its host, however large the host is. Text
+    on less than ``min_share`` of them counts as a copied article where it fills the slots of the other pages. A page
     whose host has no template is judged by its own markup and text alone. Pages without a host count as one host.
     Null and empty pages, and those without an article, give an empty text. Repeated rows get equal texts.
     """
     rows = pack(pages, host=F.xxhash64(url_host(url)), weight=F.xxhash64(url, html))
     source = utf8(F.col("row")[html])
     tokenise = F.arrow_udf(_tokenise, "sequence array<long>, token array<long>, n array<long>, chars array<long>")
-    tokenised = stored(rows.select("host", "weight", tokenise(source).alias("page")).select("host", "weight", "page.*"))
+    tokenised = rows.select("host", "weight", tokenise(source).alias("page")).select("host", "weight", "page.*")
+    skeleton = F.expr("sort_array(filter(token, it -> it < 0))")
+    tokenised = stored(tokenised.withColumn("layout", F.xxhash64("host", skeleton)))
+    layouts = stored(tokenised.groupBy("host", "layout", skeleton.alias("skeleton")).count())
     hosts = stored(tokenised.groupBy("host").count().withColumn("host_pages", F.col("count")))
     classes = stored(_equivalence_classes(tokenised, hosts, min_pages, min_share))
-    valid = stored(_valid_classes(tokenised, classes, hosts))
+    valid = stored(_valid_classes(tokenised, classes, layouts))
+    by_page = stored(tokenised.groupBy("host", "weight").agg(F.expr("min(layout) layout"), F.expr("count(*) count")))
+    rows = lookup(rows, by_page, ["host", "weight"], "count")
 
     @F.arrow_udf("string")
-    def extract(hosts: pa.Array, packed: pa.Array, sources: pa.Array) -> pa.Array:
+    def extract(layouts: pa.Array, packed: pa.Array, sources: pa.Array) -> pa.Array:
         read = (read_page(source.as_py().decode(errors="replace")) for source in sources)
-        return pa.array(list(map(main_text, read, _templates(hosts, packed))), pa.string())
+        return pa.array(list(map(main_text, read, _templates(layouts, packed))), pa.string())
 
-    return unpack(_with_template(rows, valid, hosts), text=extract("host", "template", source))
+    return unpack(_with_template(rows, valid, layouts), text=extract("layout", "template", source))
