@@ -85,6 +85,13 @@ def test_a_page_without_a_template(source, expected):
     assert main_text(read_page(source), {}) == expected
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<b>", "<font>"])
+def test_furniture_is_recognised_at_any_depth(unclosed):
+    furniture = "<nav>no</nav><aside>no</aside><div class=advert><div>no</div>no</div><footer>no</footer>"
+    source = f"{unclosed * 5000}<p>One</p>{'</table></i>' * 5000}{furniture}<p>Two</p>"
+    assert main_text(read_page(source), {}) == "One\nTwo"
+
+
 def test_classes_must_be_ordered_and_nested():
     a, b, c, x, y, slot = range(0, 12, 2)
     strong = {token: Member(1, place, 3, 50, 0, 0) for place, token in enumerate([a, b, c])}

@@ -32,7 +32,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
-_DEEPEST = 512
 
 # Tags, and words in a class, id or role, by which a page itself says that something is not its article.
 _FURNITURE_TAGS = frozenset(
@@ -100,11 +99,14 @@ def _describe(tag: str, markup: str) -> tuple[str, bool, bool]:
 
 
 class _Reader:
-    """Keeps the open elements as (tag, number of the innermost block element, is furniture, is within a link)."""
+    """Keeps the open elements as (tag, number of the innermost block element, is furniture, is within a link).
+
+    Their depths are also kept by tag, so an end tag needs no search and elements can nest to any depth.
+    """
 
     def __init__(self):
         self.page = Page([Element("", 0, 0, False, False, False, False)], [], [0])
-        self._open = [("", 0, False, False)]
+        self._open, self._depths = [("", 0, False, False)], {"": [0]}
         self._pieces, self._linked = [], 0
 
     def text(self, raw: str) -> None:
@@ -119,7 +121,7 @@ class _Reader:
             closed = ("p", "head", *_CLOSES.get(tag, ()))
             while tag not in _VOID and (innermost := self.page.elements[self._open[-1][1]].tag) in closed:
                 self.end(innermost)
-        if tag in _VOID or markup.endswith((" /", '"/', "'/")) or markup == "/" or len(self._open) > _DEEPEST:
+        if tag in _VOID or markup.endswith((" /", '"/', "'/")) or markup == "/":
             return
         _, number, in_furniture, in_link = self._open[-1]
         name, is_furniture, is_header = _describe(tag, markup)
@@ -130,21 +132,21 @@ class _Reader:
             self.page.elements.append(Element(tag, _token(parent.role, name), number, is_furniture, *within))
             self.page.tokens.append(self.page.elements[-1].role)
             number = len(self.page.elements) - 1
+        self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, number, is_furniture, in_link or tag == "a"))
 
     def end(self, tag: str) -> None:
         """Close the innermost element of this name and all within it. An inline end tag closes no block."""
         if tag not in _INLINE:
             self._end_block()
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth][0] == tag:
-                for name, number, _, _ in reversed(self._open[depth:]):
-                    if name not in _INLINE:
-                        self.page.tokens.append(~self.page.elements[number].role)
-                del self._open[depth:]
-                return
-            if tag in _INLINE and self._open[depth][0] not in _INLINE:
-                return
+        depths = self._depths.get(tag)
+        if not depths or (tag in _INLINE and self._open[depths[-1]][1] != self._open[-1][1]):
+            return
+        for _ in range(len(self._open) - depths[-1]):
+            name, number, _, _ = self._open.pop()
+            self._depths[name].pop()
+            if name not in _INLINE:
+                self.page.tokens.append(~self.page.elements[number].role)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
