@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building input folders and comparing results."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,12 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, with doubles equal to nine digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
