@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents, passed_through, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tierforge.llm import simhash
 from tierforge.llm.components import smallest_reachable
 from tierforge.session import small_frame
@@ -92,3 +92,11 @@ def test_a_chain_and_a_hub_each_become_one_component(spark):
 
 def test_no_documents_have_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_components_reach_their_fingerprints_without_an_uncounted_broadcast(spark, monkeypatch):
+    plans, store = [], simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    prints = small_frame(spark, [(1, 0), (2, 7), (3, -1)], "id long, fingerprint long")
+    assert sorted(rows_of(simhash.fingerprint_components(prints))) == [(1, 0, 1), (2, 7, 1), (3, -1, 3)]
+    assert plans and not any("Broadcast" in plan for plan in plans)

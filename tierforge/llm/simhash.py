@@ -135,7 +135,7 @@ def fingerprint_components(prints: DataFrame, max_distance: int = 3, tile_size:
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, max_distance=max_distance), "node long, parent long")
     )
-    placed = nodes.join(smallest_reachable(links), "node", "left")
+    placed = nodes.join(smallest_reachable(links).hint("merge"), "node", "left")
     components = stored(placed.selectExpr("fingerprint", "count", "coalesce(parent, node) AS component"))
     return lookup(prints, components, ["fingerprint"], "count", read_twice=True)
 
