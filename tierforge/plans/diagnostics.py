@@ -1,15 +1,14 @@
 """Reports on the features themselves: their distributions, their overlap and what they say about the tiers."""
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.campus import BASE_FEATURES, BIN_COUNTS, RANKING_FEATURES, STAGES
 from tierforge.functions.arithmetic import ratio, steady_mean
 from tierforge.functions.sql_text import literal, literals
-from tierforge.operators.cells import NUMBER, as_array, as_filled_array, every_feature, exact_cells, melt, name_features
+from tierforge.operators.cells import NUMBER, as_filled_array, every_feature, exact_cells, melt, name_features
+from tierforge.operators.correlation import correlation_matrix
 from tierforge.operators.metrics import pair_share
 from tierforge.operators.ordering import running_totals
 from tierforge.operators.scaling import value_range, with_bin_rows
@@ -115,13 +114,8 @@ def correlated_feature_pruning(
     """
     names = sorted(RANKING_FEATURES)
     ranks = FeatureStore.open(spark, data_dir, work_dir).ranking()
-    # Ranks run from 1, so a column varies exactly if it goes above that.
-    above_one = melt(ranks, [], as_array(names)).where("value > 1")
-    varying = {index for (index,) in above_one.select("feature").distinct().collect()}
-    correlations = np.empty(0)
-    if len(varying) > 1:
-        vectors = ranks.select(array_to_vector(F.expr(as_array(names))).alias("ranks"))
-        correlations = Correlation.corr(vectors, "ranks").first()[0].toArray()
+    correlations = correlation_matrix(ranks, names)
+    varying = set(np.flatnonzero(~np.isnan(correlations.diagonal())))
 
     kept, verdicts = [], []
     for index, name in enumerate(names):
