@@ -23,3 +23,9 @@ def test_tasks_hold_a_bounded_number_of_rows_even_of_a_busy_holder(spark):
 
 def test_the_clean_ledger_is_the_same_in_lanes(spark, awkward_campus):
     assert_same_rows(ledger.ledger_clean(spark, awkward_campus), run_sql(awkward_campus, ledger_sql.LEDGER_CLEAN))
+
+
+def test_balance_bins_are_the_same_in_lanes(spark, awkward_campus):
+    bins = ledger.balance_equal_width_bins(spark, awkward_campus)
+    assert "Aggregate" not in plan_of(bins).rpartition("Exchange")[2]
+    assert_same_rows(bins, run_sql(awkward_campus, ledger_sql.BALANCE_EQUAL_WIDTH_BINS))
