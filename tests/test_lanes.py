@@ -29,3 +29,9 @@ def test_balance_bins_are_the_same_in_lanes(spark, awkward_campus):
     bins = ledger.balance_equal_width_bins(spark, awkward_campus)
     assert "Aggregate" not in plan_of(bins).rpartition("Exchange")[2]
     assert_same_rows(bins, run_sql(awkward_campus, ledger_sql.BALANCE_EQUAL_WIDTH_BINS))
+
+
+def test_repeats_and_sign_twins_meet_in_one_lane(spark, awkward_campus):
+    report = audits.ledger_quality_report(spark, awkward_campus)
+    assert "Aggregate" not in plan_of(report).rpartition("Exchange")[2]
+    assert_same_rows(report, run_sql(awkward_campus, audits_sql.LEDGER_QUALITY_REPORT))

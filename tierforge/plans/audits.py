@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierforge.campus import CARD_PROFILE, IS_LISTED, IS_PURCHASE, KNOWN_TYPES
 from tierforge.functions.arithmetic import ratio
 from tierforge.functions.sql_text import literal, literals
-from tierforge.operators.ledger import clean_ledger
+from tierforge.operators.ledger import clean_ledger, in_lanes
 from tierforge.operators.sketches import heavy_values
 from tierforge.sources.inputs import read_input
 from tierforge.sources.students import read_scores, read_students
@@ -45,9 +45,10 @@ def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ledger rows that the feature job drops, leaves uncategorised or counts twice once unsigned."""
     # A row and its twin of the other sign meet in one group, so one shuffle finds both repeats and twins.
+    alike = ["id", "txn_type", "location", "category", "ts", "size", "balance"]
     twins = (
-        read_input(spark, data_dir, "card_ledger")
-        .groupBy("id", "txn_type", "location", "category", "ts", F.expr("abs(amount) AS size"), "balance")
+        in_lanes(read_input(spark, data_dir, "card_ledger").withColumn("size", F.abs("amount")), alike)
+        .groupBy("_lane", *alike)
         .agg(F.expr("count(*) AS copies"), F.expr("count_if(amount < 0) AS negatives"))
         .selectExpr("*", "int(negatives > 0) + int(negatives < copies) AS variants")
     )
