@@ -9,7 +9,7 @@ from tierforge.functions.arithmetic import ratio
 from tierforge.functions.sql_text import literal
 from tierforge.functions.stages import Stage
 from tierforge.models.forest import ForestSettings
-from tierforge.operators.cells import as_filled_array
+from tierforge.operators.cells import as_doubles
 from tierforge.operators.sampling import assign_folds, balanced_draw
 from tierforge.plans.store import FeatureStore
 from tierforge.session import in_parallel, small_frame
@@ -31,7 +31,7 @@ def stage_training_sets(spark: SparkSession, data_dir: str, work_dir: str | None
         folder = f"{store.work_dir}/training_sets/{stage.name}"
         names = small_frame(spark, enumerate(stage.inputs), "position int, feature string")
         StoredTable(spark, f"{folder}/feature_names").replace(names.coalesce(1))
-        rows = _labelled_for(stage, train, f"{as_filled_array(stage.inputs)} AS features")
+        rows = _labelled_for(stage, train, f"{as_doubles(stage.inputs)} AS features")
         return StoredTable(spark, f"{folder}/rows").replace(rows)
 
     return reduce(DataFrame.union, in_parallel(spark, write, STAGES))
