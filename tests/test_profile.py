@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_rows import BATCHES, LEDGER, TOP_UP, txn
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tierforge.campus import CARD_PROFILE
 from tierforge.operators import ledger
 from tierforge.operators.profile import Block, Profile, block_totals, entity_profile, finish_profile, merge_totals
@@ -73,3 +73,10 @@ def test_first_arrivals_are_the_set_difference(spark, monkeypatch, broadcast_has
     arrived = rows_of(ledger.first_arrivals(offered, ledger.with_locators(history)))
     first_days = {row[:-1]: row[-1] for row in reversed(BATCHES) if row[0] is not None and row[:-1] not in LEDGER}
     assert set(arrived) == {(*row, day, None) for row, day in first_days.items()} and len(arrived) == len(first_days)
+
+
+def test_card_features_take_a_single_shuffle_after_cleaning(spark):
+    rows = small_frame(spark, LEDGER, LEDGER_SCHEMA).repartition(3)
+    features, clean = card_features(rows), ledger.clean_ledger(rows)
+    assert plan_of(features).count("Exchange") == plan_of(clean).count("Exchange") + 1
+    assert sorted(rows_of(features)) == sorted(rows_of(entity_profile(clean, CARD_PROFILE)))
