@@ -72,3 +72,20 @@ def stop_before_publishing(monkeypatch):
         monkeypatch.setattr(files, "create_empty_file", create_or_stop)
 
     return arm
+
+
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Returns a function that starts a list of the positional arguments of every call to a function or method."""
+
+    def record(owner: object, name: str) -> list[tuple]:
+        calls, original = [], getattr(owner, name)
+
+        def recorded(*args, **kwargs):
+            calls.append(args)
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+        return calls
+
+    return record
