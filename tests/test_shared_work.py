@@ -3,8 +3,9 @@
 import pytest
 
 from tests.support import rows_of
-from tierforge.campus import MATRIX_FEATURES, STAGES
+from tierforge.campus import CARD_FEATURES, MATRIX_FEATURES, SCORE_FEATURES, STAGES
 from tierforge.models.forest import ForestSettings
+from tierforge.plans import store as stores
 from tierforge.plans import validation
 from tierforge.plans.store import FeatureStore
 from tierforge.session import checkpoint_columns
@@ -36,3 +37,12 @@ def test_the_folds_of_a_stage_hold_only_its_inputs_and_no_decimals(store, calls_
     assert len(rows_of(validation.validate_stage(store, STAGES[0], FEW))) == 240
     assert set(dealt[0][0].columns) == {"money", "label", *STAGES[0].inputs}
     assert "DECIMAL" not in dealt[0][0].schema.toDDL()
+
+
+def test_a_later_stage_joins_only_the_features_of_its_own_students(store, matrix, calls_of, monkeypatch):
+    for table, columns in {"students": ["money"], "card": CARD_FEATURES, "score": SCORE_FEATURES}.items():
+        monkeypatch.setattr(store, table, lambda columns=columns: matrix.select("id", *columns))
+    joined = calls_of(stores, "base_features")
+    paid = sorted(rows_of(matrix.where("money > 0").select("id")))
+    assert sorted(rows_of(validation.validate_stage(store, STAGES[1], FEW).select("id"))) == paid
+    assert [table.count() for table in joined[0]] == [len(paid)] * 3
