@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -116,3 +117,11 @@ def test_a_stage_without_one_of_its_classes_is_an_error(accounts):
 def test_an_unknown_tier_is_an_error(accounts):
     with pytest.raises(ValueError, match="other than"):
         CASCADE.fit(accounts.withColumn("plan", F.expr("IF(account = 0, 6, plan)")))
+
+
+def test_stages_are_binned_in_one_pass_and_grow_as_they_do_alone(accounts, calls_of):
+    passes = calls_of(GroupedData, "applyInArrow")
+    fitted = CASCADE.fit(accounts)
+    assert len(passes) == 1
+    for stage, forest in zip(STAGES, fitted.forests):
+        assert forest.groves == CASCADE.stage_forest(stage).fit(accounts).groves
