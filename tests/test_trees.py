@@ -1,5 +1,7 @@
 """Single trees against the definition of their splits, and what growing a forest of them costs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -48,3 +50,15 @@ def test_deep_trees_take_no_more_spark_jobs_than_stumps(spark):
         assert max(model.tree_sizes())[0] == depth
         n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"depth {depth}")))
     assert n_jobs[0] == n_jobs[1]
+
+
+def test_a_level_is_counted_in_small_steps_whose_size_changes_no_split(monkeypatch):
+    random = np.random.default_rng(0)
+    codes, labels = random.integers(32, size=(50_000, 400), dtype=np.uint8).T, random.integers(2, size=50_000)
+    tracemalloc.start()
+    packed = grow_tree(codes, labels, np.random.default_rng(7), 3, 1)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(labels)
+    monkeypatch.setattr("tierforge.models.trees._CELLS_AT_ONCE", 999)
+    assert grow_tree(codes, labels, np.random.default_rng(7), 3, 1)[0] == packed
