@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tierforge.functions.stages import Stage
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeStore
@@ -125,3 +125,12 @@ def test_stages_are_binned_in_one_pass_and_grow_as_they_do_alone(accounts, calls
     assert len(passes) == 1
     for stage, forest in zip(STAGES, fitted.forests):
         assert forest.groves == CASCADE.stage_forest(stage).fit(accounts).groves
+
+
+def test_all_stages_score_from_one_array_of_inputs(accounts, model, calls_of):
+    functions = calls_of(F, "arrow_udf")
+    scored = model.transform(accounts)
+    assert len(functions) == plan_of(scored).count("ArrowEvalPython") == 1
+    for stage, forest in zip(STAGES, model.forests):
+        alone = forest.transform(accounts).selectExpr("probabilities[1]")
+        assert rows_of(scored.select(f"p_{stage.name}")) == rows_of(alone)
