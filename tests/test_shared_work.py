@@ -5,8 +5,9 @@ import pytest
 from tests.support import rows_of
 from tierforge.campus import CARD_FEATURES, MATRIX_FEATURES, SCORE_FEATURES, STAGES
 from tierforge.models.forest import ForestSettings
+from tierforge.models.holdout import Folds
+from tierforge.plans import prediction, validation
 from tierforge.plans import store as stores
-from tierforge.plans import validation
 from tierforge.plans.store import FeatureStore
 from tierforge.session import checkpoint_columns
 from tierforge.sources.students import CampusInputs
@@ -46,3 +47,11 @@ def test_a_later_stage_joins_only_the_features_of_its_own_students(store, matrix
     paid = sorted(rows_of(matrix.where("money > 0").select("id")))
     assert sorted(rows_of(validation.validate_stage(store, STAGES[1], FEW).select("id"))) == paid
     assert [table.count() for table in joined[0]] == [len(paid)] * 3
+
+
+def test_out_of_fold_tiers_from_doubles_are_those_from_decimals(spark, store, calls_of):
+    dealt, exact = calls_of(validation, "Folds"), Folds(store.train(), "id", "money")
+    tiers = validation.cascade_out_of_fold_predictions(spark, "", settings=FEW).where("fold = 1")
+    assert "DECIMAL" not in dealt[0][0].schema.toDDL()
+    expected = prediction.subsidy_cascade(FEW).fit(exact.training(1)).transform(exact.held_out(1))
+    assert dict(rows_of(tiers.select("id", "subsidy"))) == dict(rows_of(expected.select("id", "prediction")))
