@@ -134,3 +134,10 @@ def test_all_stages_score_from_one_array_of_inputs(accounts, model, calls_of):
     for stage, forest in zip(STAGES, model.forests):
         alone = forest.transform(accounts).selectExpr("probabilities[1]")
         assert rows_of(scored.select(f"p_{stage.name}")) == rows_of(alone)
+
+
+def test_a_sample_with_more_inputs_grows_the_same_forests(accounts, model):
+    stages = [Stage(stage.name, stage.tier, ("usage", "seats", "noise", "flat")) for stage in STAGES]
+    samples = Cascade(stages, 9, "plan", "account", CASCADE.settings).samples(accounts.where("account < 2000"))
+    for shared, alone in zip(CASCADE.fit_samples(samples).forests, model.forests, strict=True):
+        assert shared.groves == alone.groves

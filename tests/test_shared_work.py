@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows_of
 from tierforge.campus import CARD_FEATURES, MATRIX_FEATURES, SCORE_FEATURES, STAGES
+from tierforge.models import forest
 from tierforge.models.forest import ForestSettings
 from tierforge.models.holdout import Folds
 from tierforge.plans import prediction, validation
@@ -55,3 +56,9 @@ def test_out_of_fold_tiers_from_doubles_are_those_from_decimals(spark, store, ca
     assert "DECIMAL" not in dealt[0][0].schema.toDDL()
     expected = prediction.subsidy_cascade(FEW).fit(exact.training(1)).transform(exact.held_out(1))
     assert dict(rows_of(tiers.select("id", "subsidy"))) == dict(rows_of(expected.select("id", "prediction")))
+
+
+def test_pattern_setups_share_one_sample_per_stage_and_fold(spark, store, calls_of):
+    draws = calls_of(forest, "balanced_draw")
+    assert validation.cascade_pattern_trials(spark, "", settings=FEW).count() == 24
+    assert len(draws) == 2 * len(STAGES)
