@@ -62,3 +62,9 @@ def test_pattern_setups_share_one_sample_per_stage_and_fold(spark, store, calls_
     draws = calls_of(forest, "balanced_draw")
     assert validation.cascade_pattern_trials(spark, "", settings=FEW).count() == 24
     assert len(draws) == 2 * len(STAGES)
+
+
+def test_the_audit_scores_the_fitted_samples_without_drawing_them_again(spark, store, calls_of):
+    draws = calls_of(forest, "balanced_draw")
+    sizes = dict(rows_of(prediction.cascade_tree_audit(spark, "", settings=FEW).select("stage", "n_sample")))
+    assert sizes == {"0vsRest": 180, "1vs23": 60, "2vs3": 60} and len(draws) == len(STAGES)
