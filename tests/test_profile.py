@@ -80,3 +80,9 @@ def test_card_features_take_a_single_shuffle_after_cleaning(spark):
     features, clean = card_features(rows), ledger.clean_ledger(rows)
     assert plan_of(features).count("Exchange") == plan_of(clean).count("Exchange") + 1
     assert sorted(rows_of(features)) == sorted(rows_of(entity_profile(clean, CARD_PROFILE)))
+
+
+def test_totals_become_features_without_a_sorted_list_per_holder(spark):
+    totals = block_totals(ledger.clean_ledger(small_frame(spark, LEDGER, LEDGER_SCHEMA)), CARD_PROFILE)
+    plan = plan_of(finish_profile(totals, CARD_PROFILE))
+    assert "ObjectHashAggregate" not in plan and "Sort" not in plan
