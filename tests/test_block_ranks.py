@@ -33,3 +33,10 @@ def test_correlations_are_summed_over_tasks_and_undefined_for_a_constant(spark):
     found = correlation_matrix(rows, rows.columns)
     assert found[:2, :2] == pytest.approx(np.corrcoef(np.array(rows_of(rows)).T[:2]), abs=1e-12)
     assert np.isnan(found[2]).all() and np.isnan(found[:, 2]).all()
+
+
+def test_rows_without_residues_reach_python_without_null_arrays(spark, calls_of):
+    wide = spark.range(3).selectExpr("id", "IF(id = 0, 5, 9223372036854775807 - id) AS x")
+    sent = calls_of(type(wide), "mapInArrow")
+    assert sorted(rows_of(rank_features(wide, "id", ["x"]))) == [(0, 1), (1, 3), (2, 2)]
+    assert sent[0][0].where("residues IS NULL").isEmpty()

@@ -22,3 +22,11 @@ def test_a_store_keeps_generated_methods_short_unless_the_session_has_chosen(spa
     for session in (plain, chosen):
         FeatureStore(session, CampusInputs(), str(tmp_path))
     assert (plain.conf.get(limit), chosen.conf.get(limit)) == ("8000", "20000")
+
+
+def test_decimals_are_joined_last_and_keep_their_place_among_the_columns(spark, calls_of):
+    spent = spark.range(1).selectExpr("id", "CAST(id + 2 AS DECIMAL(29, 2)) AS spent")
+    ranks = spark.range(1).selectExpr("id", "id + 1 AS place")
+    joins = calls_of(type(spent), "join")
+    assert rows_of(join_features(spark.range(1), [spent, ranks])) == [(0, 2, 1)]
+    assert [call[1].columns for call in joins] == [ranks.columns, spent.columns]
