@@ -141,3 +141,12 @@ def test_a_sample_with_more_inputs_grows_the_same_forests(accounts, model):
     samples = Cascade(stages, 9, "plan", "account", CASCADE.settings).samples(accounts.where("account < 2000"))
     for shared, alone in zip(CASCADE.fit_samples(samples).forests, model.forests, strict=True):
         assert shared.groves == alone.groves
+
+
+def test_the_strongest_contributions_come_ordered_from_the_pass_that_finds_them(accounts):
+    rows, settings = accounts.selectExpr("*", "1 AS level"), ForestSettings(trees=3)
+    forest = BalancedForest("paying", ("flat", "noise", "level", "usage"), "int(plan > 1)", 2, "account", settings)
+    explained = with_contributions(rows, forest.fit(rows), 3).select("contributions", "strongest")
+    assert plan_of(explained).count("ArrowEvalPython") == 1
+    for parts, strongest in rows_of(explained):
+        assert strongest == [at for _, at in sorted((-abs(part), at) for at, part in enumerate(parts))[:3]]
