@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tierforge.models.forest import BalancedForest, ForestSettings
-from tierforge.models.trees import Tree, grow_tree
+from tierforge.models.trees import Tree, bin_codes, grow_tree
 
 
 def impurity(labels, weights):
@@ -62,3 +62,14 @@ def test_a_level_is_counted_in_small_steps_whose_size_changes_no_split(monkeypat
     assert peak < 80 * len(labels)
     monkeypatch.setattr("tierforge.models.trees._CELLS_AT_ONCE", 999)
     assert grow_tree(codes, labels, np.random.default_rng(7), 3, 1)[0] == packed
+
+
+@pytest.mark.parametrize("bins", [2, 256, 300])
+def test_a_row_finds_its_leaf_from_adjacent_codes_of_any_width(bins):
+    random = np.random.default_rng(bins)
+    values, labels = random.integers(bins, size=(400, 300)), random.integers(2, size=300)
+    codes = bin_codes(values, [np.arange(bins - 1)] * len(values))
+    assert (codes == values).all() and np.shares_memory(codes, codes.T.ravel())
+    drawn = np.random.default_rng(7).integers(300, size=300)
+    tree = Tree(grow_tree(codes, labels, np.random.default_rng(7), 300, 1)[0])
+    assert (tree.probabilities(codes)[1, drawn] == labels[drawn]).all()
