@@ -150,3 +150,11 @@ def test_the_strongest_contributions_come_ordered_from_the_pass_that_finds_them(
     assert plan_of(explained).count("ArrowEvalPython") == 1
     for parts, strongest in rows_of(explained):
         assert strongest == [at for _, at in sorted((-abs(part), at) for at, part in enumerate(parts))[:3]]
+
+
+def test_a_forest_is_fetched_in_parts(accounts, calls_of, monkeypatch):
+    monkeypatch.setattr("tierforge.models.forest._WORK_PER_GROVE", 1)
+    collected = calls_of(type(accounts), "collect")
+    forest = CASCADE.stage_forest(STAGES[0]).fit(accounts)
+    assert [grove.getNumTrees for grove in forest.groves] == [1] * 15
+    assert not any("trees" in rows.columns for (rows,) in collected)
