@@ -26,3 +26,16 @@ def test_ranks_are_frozen_as_stored_without_sorting_the_values_again(wide, calls
     assert not sorts and "Sort" not in plan_of(frozen)
     expected = ranking.value_ranks(exact_cells(wide, [], COLUMNS), ["feature"], NUMBER)
     assert frozen.dtypes == expected.dtypes and sorted(rows_of(frozen)) == sorted(rows_of(expected))
+
+
+def test_only_the_newcomers_values_go_through_a_window(wide, calls_of, many_partitions):
+    cells = exact_cells(wide, ["id"], COLUMNS)
+    frozen = ranking.value_ranks(cells.where("id >= 10"), ["feature"], NUMBER)
+    windows = calls_of(ranking, "running_totals")
+    placed = ranking.rank_against(cells.where("id < 10"), frozen).collect()
+    assert windows[0][0].count() <= len(placed) == 20
+    known = rows_of(frozen.select("feature", *NUMBER))
+    for cell in placed:
+        number = (cell.feature, cell.value, cell.residue)
+        assert cell.frozen_rank == 1 + sum(other[0] == cell.feature and other < number for other in known)
+        assert cell.seen == (number in known)
