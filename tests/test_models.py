@@ -10,6 +10,7 @@ from tierforge.functions.stages import Stage
 from tierforge.models.attribution import with_contributions
 from tierforge.models.cascade import Cascade, CascadeStore
 from tierforge.models.forest import BalancedForest, ForestSettings, MissingClassError
+from tierforge.models.panel import ForestPanel
 
 STAGES = (Stage("free or not", 1, ("noise", "usage")), Stage("basic or more", 5, ("flat", "seats")))
 CASCADE = Cascade(STAGES, top_tier=9, tier="plan", key="account", settings=ForestSettings(trees=15, max_depth=5))
@@ -158,3 +159,22 @@ def test_a_forest_is_fetched_in_parts(accounts, calls_of, monkeypatch):
     forest = CASCADE.stage_forest(STAGES[0]).fit(accounts)
     assert [grove.getNumTrees for grove in forest.groves] == [1] * 15
     assert not any("trees" in rows.columns for (rows,) in collected)
+
+
+def test_the_forests_of_a_panel_grow_and_score_as_they_do_alone(accounts):
+    trials = [
+        (["usage", "noise"], {}),
+        (["seats"], {"max_depth": 2}),
+        (["usage"], {"ratio": 3}),
+        (["noise"], {"bins": 4}),
+    ]
+    learners = [
+        BalancedForest("paying", inputs, "int(plan > 1)", 2, "account", ForestSettings(trees=2, **changes))
+        for inputs, changes in trials
+    ]
+    panel = ForestPanel(learners).fit(accounts)
+    chances = [row for (row,) in rows_of(panel.transform(accounts).select("chances"))]
+    for learner, forest, together in zip(learners, panel.forests, zip(*chances), strict=True):
+        alone = learner.fit(accounts)
+        assert forest.groves == alone.groves
+        assert list(zip(together)) == rows_of(alone.transform(accounts).selectExpr("probabilities[1]"))

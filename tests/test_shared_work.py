@@ -7,7 +7,7 @@ from tierforge.campus import CARD_FEATURES, MATRIX_FEATURES, SCORE_FEATURES, STA
 from tierforge.models import forest
 from tierforge.models.forest import ForestSettings
 from tierforge.models.holdout import Folds
-from tierforge.plans import prediction, validation
+from tierforge.plans import prediction, tuning, validation
 from tierforge.plans import store as stores
 from tierforge.plans.store import FeatureStore
 from tierforge.session import checkpoint_columns
@@ -68,3 +68,9 @@ def test_the_audit_scores_the_fitted_samples_without_drawing_them_again(spark, s
     draws = calls_of(forest, "balanced_draw")
     sizes = dict(rows_of(prediction.cascade_tree_audit(spark, "", settings=FEW).select("stage", "n_sample")))
     assert sizes == {"0vsRest": 180, "1vs23": 60, "2vs3": 60} and len(draws) == len(STAGES)
+
+
+def test_feature_families_are_compared_from_one_sample_and_one_scoring_pass_per_fold(spark, store, calls_of):
+    draws, passes = calls_of(forest, "balanced_draw"), calls_of(Folds, "score")
+    assert rows_of(tuning.feature_family_ablation(spark, "", settings=FEW).select("n_students")) == [(240,)] * 5
+    assert len(draws) == len(passes) == 2
