@@ -74,3 +74,9 @@ def test_feature_families_are_compared_from_one_sample_and_one_scoring_pass_per_
     draws, passes = calls_of(forest, "balanced_draw"), calls_of(Folds, "score")
     assert rows_of(tuning.feature_family_ablation(spark, "", settings=FEW).select("n_students")) == [(240,)] * 5
     assert len(draws) == len(passes) == 2
+
+
+def test_elimination_reads_each_half_once_for_all_its_fits(spark, store, calls_of):
+    draws, passes = calls_of(forest, "balanced_draw"), calls_of(Folds, "score")
+    assert tuning.recursive_feature_elimination(spark, "", settings=FEW).count() == 356
+    assert len(draws) == len(passes) == 1
