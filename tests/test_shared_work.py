@@ -80,3 +80,10 @@ def test_elimination_reads_each_half_once_for_all_its_fits(spark, store, calls_o
     draws, passes = calls_of(forest, "balanced_draw"), calls_of(Folds, "score")
     assert tuning.recursive_feature_elimination(spark, "", settings=FEW).count() == 356
     assert len(draws) == len(passes) == 1
+
+
+def test_the_search_draws_once_per_ratio_and_scores_once_per_fold(spark, store, calls_of):
+    draws, passes = calls_of(forest, "balanced_draw"), calls_of(Folds, "score")
+    found = tuning.forest_parameter_search(spark, "", trees=(1, 3))
+    assert rows_of(found.selectExpr("tp + fn", "fp + tn")) == [(90, 150)] * 8
+    assert (len(draws), len(passes)) == (4, 2)
