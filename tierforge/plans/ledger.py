@@ -8,7 +8,7 @@ from tierforge.functions.arithmetic import exact_mean, major_units, minor_units,
 from tierforge.operators.cells import fill_missing
 from tierforge.operators.ledger import clean_ledger, unsigned
 from tierforge.operators.ranking import with_column_ranks
-from tierforge.operators.scaling import value_range, with_bin_rows
+from tierforge.operators.scaling import joint_bin, value_range, with_bin_rows
 from tierforge.sources.inputs import read_input
 
 
@@ -65,23 +65,28 @@ def balance_equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mean purchase varies with the balance on the card, in equal-width bins at eleven resolutions."""
     ledger = read_input(spark, data_dir, "card_ledger").where("id IS NOT NULL AND balance IS NOT NULL")
     cents = minor_units("balance")
-    per_balance = (
+    bounds = value_range(ledger, cents)
+    # Distinct balances can be as many as the rows, whereas the stretches between neighbouring bin edges are few.
+    per_stretch = (
         clean_ledger(ledger)
-        .selectExpr("balance", f"IF({IS_PURCHASE}, {minor_units('amount')}, NULL) AS purchase")
-        .groupBy("balance")
+        .selectExpr("balance", f"{cents} AS cents", f"IF({IS_PURCHASE}, {minor_units('amount')}, NULL) AS purchase")
+        .groupBy(F.expr(joint_bin("cents", bounds, BIN_COUNTS)).alias("stretch"))
         .agg(
+            F.expr("min(cents) AS least_cents"),
             F.expr("count(*) AS n_rows"),
+            F.expr("min(balance) AS min_balance"),
+            F.expr("max(balance) AS max_balance"),
             F.expr("count(purchase) AS n_purchases"),
             F.expr(f"{money_sum('purchase')} AS spent"),
         )
     )
     return (
-        with_bin_rows(per_balance, cents, value_range(ledger, cents), BIN_COUNTS)
+        with_bin_rows(per_stretch, "least_cents", bounds, BIN_COUNTS)
         .groupBy("n_bins", "bin")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("min(balance) AS min_balance"),
-            F.expr("max(balance) AS max_balance"),
+            F.expr("min(min_balance) AS min_balance"),
+            F.expr("max(max_balance) AS max_balance"),
             F.expr(f"{exact_mean('sum(spent)', 'sum(n_purchases)')} AS avg_purchase"),
         )
     )
