@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.support import rows_of
 from tierforge.llm import queries, windows
 from tierforge.llm.fm_index import FMIndex, WaveletTree
 from tierforge.llm.substring_dedup import remove_copied_words
-from tierforge.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
+from tierforge.llm.suffix_dedup import _is_passage, remove_repeated_bytes, sort_suffixes
 
 
 def covered(units, size, is_repeat):
@@ -123,9 +124,30 @@ def test_byte_digests_of_a_whole_table(spark, data_root):
         (key, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for key, text, (spans, kept) in zip(ids, texts, repeated_bytes(texts, 400))
     ]
+    expected = [
+        (*row, sum(end - start for start, end in spans if _is_passage(text.encode(), start, end)))
+        for row, text, (spans, _) in zip(expected, texts, repeated_bytes(texts, 101))
+    ]
     assert sorted(rows_of(queries.repeated_bytes(spark, folder))) == sorted(expected)
 
 
+def test_passages_of_over_50_words_are_reported_also_below_400_bytes(spark, tmp_path):
+    draw = random.Random(5)
+
+    # The words are random letters, made up for the test.
+    def words(n_words, n_letters):
+        return " ".join("".join(draw.choices(ascii_lowercase, k=n_letters)) for _ in range(n_words))
+
+    passages = [(words(51, 1), 0, 101), (words(60, 5), 0, 359), (words(1, 400), 400, 400), (words(50, 6), 0, 0)]
+    cases = [(f"{left}{passage}{right}", *sizes) for passage, *sizes in passages for left, right in ("<>", "[]")]
+    cases += [(text, 0, 0) for text in (words(200, 5), *ODD_TEXTS)]
+    docs = documents(spark, [(key, text) for key, (text, *_) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.repeated_bytes(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in rows] == [n_removed for _, n_removed, _ in cases]
+    assert [row.n_passage_bytes for row in rows] == [n_passage_bytes for *_, n_passage_bytes in cases]
+
+
 def test_a_hash_collision_is_noticed_and_the_sort_redone():
     data = bytes(random.Random(3).choices(b"ab", k=300))
     starts = np.arange(len(data))

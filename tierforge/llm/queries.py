@@ -15,7 +15,7 @@ from tierforge.llm.mixing import plan_mix
 from tierforge.llm.neighbours import build_index, search
 from tierforge.llm.simhash import near_duplicate_groups
 from tierforge.llm.substring_dedup import remove_copied_words
-from tierforge.llm.suffix_dedup import remove_repeated_bytes
+from tierforge.llm.suffix_dedup import remove_repeated_bytes, remove_repeated_passages
 from tierforge.llm.toxicity import fit_toxicity, score_toxicity
 from tierforge.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tierforge.operators.lookup import lookup
@@ -96,13 +96,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once all strings of 400 bytes that occur twice are gone."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400).select(
+    """What is left of every document once all strings of 400 bytes that occur twice are gone.
+
+    A passage of over 50 words can be shorter than that, and then stays. ``n_passage_bytes`` is how many bytes would
+    go if those passages were cut as well, so it exceeds ``n_removed`` wherever one is left.
+    """
+    passages = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = passages.select("doc_id", "text", _n_removed().alias("n_passage_bytes"))
+    return remove_repeated_bytes(docs, 400).select(
         "doc_id",
         F.octet_length(utf8("text")).cast("long").alias("n_bytes"),
         _n_removed().alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_bytes",
     )
 
 

@@ -9,12 +9,7 @@ from tierforge.llm.language import LETTER, fit_languages, identify_languages
 from tierforge.llm.mixing import apply_mix, plan_mix
 from tierforge.llm.queries import SOURCE_WEIGHTS, read_table
 from tierforge.llm.simhash import drop_near_duplicates
-from tierforge.llm.suffix_dedup import remove_repeated_bytes
-
-_PASSAGE_WORDS = 51
-_PASSAGE_BYTES = 400
-# Words of one byte with one space between them make the shortest passage.
-_SHORTEST_PASSAGE_BYTES = 2 * _PASSAGE_WORDS - 1
+from tierforge.llm.suffix_dedup import remove_repeated_passages
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -39,17 +34,6 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def _is_passage(text: bytes, start: int, end: int) -> bool:
-    """Whether a run has enough bytes or words. The piece of a longer word at either end is no word."""
-    if end - start >= _PASSAGE_BYTES:
-        return True
-    run = text[start:end].decode(errors="ignore")
-    before, after = text[max(start - 4, 0) : start].decode(errors="ignore"), text[end : end + 4].decode(errors="ignore")
-    edges = (run[:1], before[-1:]), (run[-1:], after[:1])
-    n_pieces = sum(outside.isalnum() and not inside.isspace() for inside, outside in edges)
-    return len(run.split()) - n_pieces >= _PASSAGE_WORDS
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out every run of repeated text of over 50 words or at least 400 bytes. A document left blank goes.
 
@@ -57,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """
     # The text goes through the join once, outside the row.
     slim = _shielded(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
-    cut = remove_repeated_bytes(slim, _SHORTEST_PASSAGE_BYTES, only=_is_passage)
+    cut = remove_repeated_passages(slim)
     cut = cut.where(r"size(removed) = 0 OR kept_text RLIKE '\\S'")
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     n_chars = F.when(F.size("removed") > 0, F.length(text)).otherwise(F.col("row.n_chars"))

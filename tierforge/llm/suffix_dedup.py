@@ -27,6 +27,11 @@ _SHARD_BYTES = 2**20
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT = pa.struct([("removed", _SPANS), ("kept_bytes", pa.binary()), ("kept_text", pa.string())])
 
+_PASSAGE_WORDS = 51
+_PASSAGE_BYTES = 400
+# Words of one byte with one space between them make the shortest passage.
+_SHORTEST_PASSAGE_BYTES = 2 * _PASSAGE_WORDS - 1
+
 RunFilter = Callable[[bytes, int, int], bool]
 
 
@@ -185,3 +190,23 @@ def remove_repeated_bytes(
         kept_bytes=F.coalesce("cut.kept_bytes", original),
         kept_text=F.coalesce("cut.kept_text", original.cast("string")),
     )
+
+
+def _is_passage(text: bytes, start: int, end: int) -> bool:
+    """Whether a run has enough bytes or words. The piece of a longer word at either end is no word."""
+    if end - start >= _PASSAGE_BYTES:
+        return True
+    run = text[start:end].decode(errors="ignore")
+    before, after = text[max(start - 4, 0) : start].decode(errors="ignore"), text[end : end + 4].decode(errors="ignore")
+    edges = (run[:1], before[-1:]), (run[-1:], after[:1])
+    n_pieces = sum(outside.isalnum() and not inside.isspace() for inside, outside in edges)
+    return len(run.split()) - n_pieces >= _PASSAGE_WORDS
+
+
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Remove every run of repeated text of over 50 words or at least 400 bytes.
+
+    Repeats of 101 bytes or more that touch or overlap form one run, wherever their other copies are. The added
+    columns, and what becomes of nulls and repeated rows, are as in :func:`remove_repeated_bytes`.
+    """
+    return remove_repeated_bytes(docs, _SHORTEST_PASSAGE_BYTES, key, text, only=_is_passage)
